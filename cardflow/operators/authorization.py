@@ -1,6 +1,6 @@
 """Authorization: judge each transaction by four ordered rules against a running card balance."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from cardflow.operators.keyed import lookup
 from cardflow.operators.running_balance import with_balance_before
 from cardflow.operators.timelines import Timelines
 from cardflow.policy import DEFAULT_POLICY, Policy
-from cardflow.schemas import CARD_TRANSACTIONS
+from cardflow.schemas import CARD_TRANSACTIONS, MONEY
 
 LEDGER_COLUMNS = [*CARD_TRANSACTIONS.names, "status", "decline_reason", "pending_balance"]
 
@@ -30,15 +30,12 @@ def card_terms(cards: DataFrame, customers: DataFrame) -> DataFrame:
     return with_home_zip(terms, customers)
 
 
-def _complete(rows: DataFrame) -> DataFrame:
-    """Add `merchant_zip`, and count a missing limit or balance as 0."""
-    return rows.withColumns(
-        {
-            "credit_limit": or_zero("credit_limit"),
-            "current_balance": or_zero("current_balance"),
-            "merchant_zip": zip_code("location"),
-        }
-    )
+def _with_merchant_zip(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merchant_zip", zip_code("location"))
+
+
+def _missing_terms_as_zero(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: or_zero(name) for name in ("credit_limit", "current_balance")})
 
 
 def enrich(transactions: DataFrame, terms: DataFrame) -> DataFrame:
@@ -46,7 +43,7 @@ def enrich(transactions: DataFrame, terms: DataFrame) -> DataFrame:
 
     An unknown card has limit and balance 0, which is why it is always declined.
     """
-    return _complete(lookup(transactions, terms, "card_id"))
+    return _missing_terms_as_zero(_with_merchant_zip(lookup(transactions, terms, "card_id")))
 
 
 def screen(transactions: DataFrame, terms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -67,23 +64,31 @@ def judge(
     timelines: Timelines,
     policy: Policy = DEFAULT_POLICY,
     *,
-    scenario: Sequence[str] = (),
+    scenarios: Mapping[str, Column] | None = None,
     threshold_pct: Column | None = None,
 ) -> DataFrame:
     """Add `status`, `decline_reason` and `pending_balance` to transactions with attached terms.
 
-    `authorize` is the usual way in. What-if studies call this directly, after changing limits
-    row by row or repeating the rows for each value of the `scenario` columns.
+    `authorize` is the usual way in, and what-if studies call this directly.
+
+    Args:
+        rows: The result of `timelines.attach`. The limit may differ from row to row.
+        scenarios: Short arrays by column name. The rows are judged once for each element, which
+            that column then holds, and each such run keeps its own balances.
+        threshold_pct: The large-amount threshold, in place of the policy's.
     """
+    rows, scenarios = _with_merchant_zip(rows), scenarios or {}
+    for name, values in scenarios.items():
+        rows = rows.withColumn(name, F.explode(values))
     reason, amount, before = F.col("decline_reason"), F.col("amount"), F.col("balance_before")
     first_hit = rules.first_hit(rules.stateless_rules(policy, threshold_pct))
     walked = with_balance_before(
-        _complete(rows).withColumn("decline_reason", first_hit),
+        _missing_terms_as_zero(rows).withColumn("decline_reason", first_hit),
         timelines,
         opening=F.col("current_balance"),
         amount=or_zero(F.when(reason.isNull(), amount)),
         limit=F.col("credit_limit"),
-        scenario=scenario,
+        scenario=list(scenarios),
     )
     over_limit = F.when(rules.over_limit(before), rules.OVER_LIMIT)
     after = F.when(reason.isNull(), before + amount).otherwise(before)
@@ -92,7 +97,7 @@ def judge(
         .withColumns(
             {
                 "status": F.when(reason.isNull(), PENDING).otherwise(DECLINED),
-                "pending_balance": after.cast(CARD_TRANSACTIONS["amount"].dataType),
+                "pending_balance": after.cast(MONEY),
             }
         )
         .drop("balance_before")

@@ -37,3 +37,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's highest row by `order`. Copies are reduced before the shuffle."""
     return _one_per_key(rows, keys, order, F.max_by)
+
+
+def update_by_key(table: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Overwrite the columns that `updates` has in the rows it matches, and insert nothing.
+
+    `updates` holds at most one row per key. A null in it overwrites like any other value.
+    """
+    columns = [name for name in updates.columns if name not in keys]
+    update = F.col("_update")
+    packed = updates.select(*keys, F.struct(*columns).alias("_update"))
+    values = {c: F.when(update.isNotNull(), update[c]).otherwise(F.col(c)) for c in columns}
+    return table.join(packed, list(keys), "left").withColumns(values).select(*table.columns)
