@@ -1,7 +1,5 @@
 """Graph algorithms as repeated joins. Every pass is written to the shared working space."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -66,7 +66,7 @@ def sum_before(value: Column) -> Measure:
 
 def sum_overall(value: Column) -> Measure:
     """The sum over all of the key's rows, 0 if every value is null."""
-    return _aggregate(value, F.sum, _whole, _add)
+    return _aggregate(value, F.sum, _whole, lambda own, whole: F.coalesce(whole, own, F.lit(0)))
 
 
 def max_before(value: Column) -> Measure:
@@ -144,8 +144,8 @@ class Timelines:
         if not found.num_rows:
             return cls(tuple(keys), tuple(order))
         in_order = F.sort_array(F.collect_list("position")).alias(_CUTS)
-        cuts = spark.createDataFrame(found).coalesce(1).groupBy(*keys).agg(in_order)
-        return cls(tuple(keys), tuple(order), cuts, found.num_rows)
+        cuts = spark.createDataFrame(found, positions.schema).coalesce(1)
+        return cls(tuple(keys), tuple(order), cuts.groupBy(*keys).agg(in_order), found.num_rows)
 
     @property
     def has_busy_keys(self) -> bool:

@@ -4,7 +4,7 @@ The store's table `postings` lists the `seq` of every row that was posted, and i
 same transaction as the balances. Deliveries may therefore repeat, overlap or come out of order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import or_zero
@@ -27,7 +27,12 @@ def _stage_postings(delivery: DataFrame, changes: Transaction) -> DataFrame:
         first, last = rows.agg(F.min("seq"), F.max("seq")).first()
         posted = changes.store.read(POSTINGS).where(F.col("seq").between(first, last))
         rows = rows.join(posted.select("seq"), "seq", "left_anti")
-    return changes.append(POSTINGS, rows)
+    written = Observation()
+    unnumbered = F.count_if(F.col("seq").isNull()).alias("unnumbered")
+    new_rows = changes.append(POSTINGS, rows.observe(written, unnumbered))
+    if written.get["unnumbered"]:
+        raise ValueError("ledger rows need a seq to be posted exactly once")
+    return new_rows
 
 
 def post_delivery(delivery: DataFrame, store: Store) -> None:

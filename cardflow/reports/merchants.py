@@ -1,5 +1,7 @@
 """Where the money goes: figures by merchant and by region."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from cardflow.functions.predicates import has, has_merchant, is_accepted, is_dec
 from cardflow.functions.times import month_of
 from cardflow.operators.authorization import enrich
 from cardflow.operators.keyed import lookup
+from cardflow.operators.set_similarity import similar_sets
+from cardflow.sources.scratch import materialize
 
 
 def decline_rates(ledger: DataFrame) -> DataFrame:
@@ -62,3 +66,13 @@ def region_flows(transactions: DataFrame, terms: DataFrame) -> DataFrame:
             total("amount").alias("total_amount"),
         )
     )
+
+
+def with_similar_cards(
+    transactions: DataFrame, threshold: Fraction = Fraction(1, 4), min_cards: int = 5
+) -> DataFrame:
+    """The pairs of merchants that share at least `threshold` of the cards used at either."""
+    visits = transactions.where(has("card_id") & has_merchant())
+    members = visits.select(F.col("merchant_name").alias("set"), F.col("card_id").alias("member"))
+    pairs = similar_sets(materialize(members.distinct(), "merchant-cards"), threshold, min_cards)
+    return pairs.toDF("merchant_a", "merchant_b", "shared_cards", "similarity")

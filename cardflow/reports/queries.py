@@ -109,6 +109,11 @@ def zip_region_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchants.region_flows(data.card_transactions, _terms(data))
 
 
+def similar_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of merchants that are used by largely the same cards."""
+    return merchants.with_similar_cards(Dataset(spark, data_dir).card_transactions)
+
+
 def deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's first arrival, flagged if a resend contradicts it."""
     return quality.first_arrivals(Dataset(spark, data_dir).card_transactions)

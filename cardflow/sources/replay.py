@@ -38,6 +38,10 @@ class Replay:
         numbered.write.partitionBy("delivery").parquet(self._held.path)
         numbers = (name.partition("delivery=")[2] for name in self._held.names())
         self.waiting = deque(sorted(int(number) for number in numbers if number))
+        if not self.waiting:
+            # An empty table still makes one batch, in which the job creates its tables.
+            rows.write.parquet(f"{self._held.path}/delivery=0")
+            self.waiting.append(0)
         self._released.make_folder()
         self.stream = self._spark.readStream.schema(rows.schema).parquet(f"{self._released.path}/*")
 

@@ -73,7 +73,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observing(rows: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, dict]:
+def materialize_observing(
+    rows: DataFrame, label: str, /, **figures: Column
+) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return aggregates of the rows, taken in the same pass."""
     observation = Observation()
     named = (figure.alias(name) for name, figure in figures.items())

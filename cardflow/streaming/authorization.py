@@ -20,7 +20,7 @@ from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.session import run_together
 from cardflow.sources.scratch import materialize_observing
 from cardflow.sources.store import Store, TableSource, Transaction
-from cardflow.streaming.sink import Sink
+from cardflow.streaming.sink import BatchStep, Sink
 
 LEDGER = "ledger"
 BALANCES = "pending_balances"
@@ -32,84 +32,96 @@ log = logging.getLogger(__name__)
 
 
 def start_authorization(
-    transactions: DataFrame, masters: TableSource, sink: Sink, policy: Policy = DEFAULT_POLICY
+    transactions: DataFrame,
+    masters: TableSource,
+    sink: Sink,
+    policy: Policy = DEFAULT_POLICY,
+    live: bool = False,
 ) -> StreamingQuery:
     """Append a verdict for each streamed transaction to the sink's `ledger`.
 
     Cards and customers are read anew for every micro-batch, so a limit that is served meanwhile
     applies without a restart, and each ledger row records the `credit_limit` that it faced. The
     store's mark `processed_transactions` counts the verdicts so far.
+
+    Args:
+        live: Keep the running balances in the card table itself, as its `current_balance`, and
+            set its column `last_seq`, if it has one, to the card's last accepted row. The master
+            tables must be in the sink's store. Those balances then already hold the ledger's
+            amounts, so settling the ledger onto them would post it twice.
     """
-    return sink.start(transactions, partial(_authorize_batch, masters=masters, policy=policy))
+    return sink.start(transactions, _authorization_step(masters, sink, policy, live))
 
 
 def start_consumer(
-    messages: DataFrame, masters: TableSource, sink: Sink, policy: Policy = DEFAULT_POLICY
+    messages: DataFrame,
+    masters: TableSource,
+    sink: Sink,
+    policy: Policy = DEFAULT_POLICY,
+    live: bool = False,
 ) -> StreamingQuery:
     """Like `start_authorization`, for raw JSON messages.
 
     A message that can't be judged goes to the table `rejected_messages` and moves no balance. One
     that is delivered again under the same `seq`, in whichever batch, counts once.
     """
+    authorize_batch = _authorization_step(masters, sink, policy, live)
 
     def consume(batch: DataFrame, changes: Transaction) -> None:
-        decoded, places = materialize_observing(
-            decode(batch), "messages", first=F.min("seq"), last=F.max("seq")
-        )
-        if places["last"] is None:
-            return
-        newest = changes.store.mark(_NEWEST_MESSAGE)
-        if newest is not None and places["first"] <= newest:
-            decoded = _not_yet_stored(decoded, changes.store, places["first"])
-        if newest is None or places["last"] > newest:
-            changes.set_mark(_NEWEST_MESSAGE, places["last"])
+        decoded = _new_messages(batch, changes)
         run_together(
             batch.sparkSession,
             partial(changes.append, QUARANTINE, unusable(decoded)),
-            partial(_authorize_batch, usable(decoded), changes, masters, policy),
+            partial(authorize_batch, usable(decoded), changes),
         )
 
     return sink.start(messages, consume)
 
 
-def start_live_authorization(
-    transactions: DataFrame, sink: Sink, policy: Policy = DEFAULT_POLICY
-) -> StreamingQuery:
-    """Authorize against the sink's own `cards`, and keep their `current_balance` up to date.
-
-    The card table is then the stream's state. If it has a column `last_seq`, that is set to the
-    card's last accepted row. These balances already hold the ledger's amounts, so the ledger must
-    be settled onto the opening balances and not onto them.
-    """
+def _authorization_step(masters: TableSource, sink: Sink, policy: Policy, live: bool) -> BatchStep:
+    if live and masters is not sink.store:
+        raise ValueError("live balances need the master tables and the ledger in the same store")
 
-    def authorize_live(batch: DataFrame, changes: Transaction) -> None:
-        cards = sink.store.read("cards")
-        terms = card_terms(cards, sink.store.read("customers"))
-        closing = closing_balances(_append_verdicts(batch, terms, changes, policy))
-        stored_columns = (name for name in closing.columns if name in cards.columns)
-        changes.update("cards", closing.select(*stored_columns), ["card_id"])
+    def authorize_batch(batch: DataFrame, changes: Transaction) -> None:
+        cards = masters.read("cards")
+        terms = card_terms(cards, masters.read("customers"))
+        if not live and sink.store.has(BALANCES):
+            terms = update_by_key(terms, sink.store.read(BALANCES).drop("last_seq"), ["card_id"])
+        closing = closing_balances(_append_verdicts(authorize(batch, terms, policy), changes))
+        if live:
+            stored_columns = (name for name in closing.columns if name in cards.columns)
+            changes.update("cards", closing.select(*stored_columns), ["card_id"])
+        else:
+            changes.upsert(BALANCES, closing, ["card_id"])
 
-    return sink.start(transactions, authorize_live)
+    return authorize_batch
 
 
-def _authorize_batch(
-    batch: DataFrame, changes: Transaction, masters: TableSource, policy: Policy
-) -> None:
-    terms = card_terms(masters.read("cards"), masters.read("customers"))
-    if changes.store.has(BALANCES):
-        carried = changes.store.read(BALANCES).select("card_id", "current_balance")
-        terms = update_by_key(terms, carried, ["card_id"])
-    verdicts = _append_verdicts(batch, terms, changes, policy)
-    changes.upsert(BALANCES, closing_balances(verdicts), ["card_id"])
-
-
-def _append_verdicts(
-    batch: DataFrame, terms: DataFrame, changes: Transaction, policy: Policy
-) -> DataFrame:
+def _append_verdicts(judged: DataFrame, changes: Transaction) -> DataFrame:
     written = Observation()
-    verdicts = authorize(batch, terms, policy).select(*LEDGER_COLUMNS, "credit_limit")
+    verdicts = judged.select(*LEDGER_COLUMNS, "credit_limit")
     appended = changes.append(LEDGER, verdicts.observe(written, F.count("*").alias("rows")))
     processed = (changes.store.mark(PROCESSED) or 0) + written.get["rows"]
     changes.set_mark(PROCESSED, processed)
     log.info("Processed %d transactions, %d in all", written.get["rows"], processed)
     return appended
+
+
+def _new_messages(batch: DataFrame, changes: Transaction) -> DataFrame:
+    """Decode a batch. Only if it reaches back before the newest stored message can it repeat any."""
+    decoded, places = materialize_observing(
+        decode(batch), "messages", first=F.min("seq"), last=F.max("seq")
+    )
+    first, last, newest = places["first"], places["last"], changes.store.mark(_NEWEST_MESSAGE)
+    if last is None:
+        return decoded
+    if newest is None or last > newest:
+        changes.set_mark(_NEWEST_MESSAGE, last)
+    if newest is None or first > newest:
+        return decoded
+    return decoded.join(_stored_messages(changes.store, since=first), "seq", "left_anti")
+
+
+def _stored_messages(store: Store, since: int) -> DataFrame:
+    stored = store.read(LEDGER).select("seq").union(store.read(QUARANTINE).select("seq"))
+    return stored.where(F.col("seq") >= since)

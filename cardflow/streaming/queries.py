@@ -24,11 +24,6 @@ _VERDICT = ["status", "decline_reason", "pending_balance"]
 _JUDGED = ["seq", "transaction_id", "card_id", "amount", *_VERDICT]
 
 
-def _scratch_sink(spark: SparkSession) -> Sink:
-    store = FolderStore.scratch(spark)
-    return Sink(store, f"{store.folder.path}/checkpoint")
-
-
 def _replay(
     rows: DataFrame,
     sink: Sink,
@@ -49,7 +44,7 @@ def _replay(
 
 def stream_authorize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that the consumer builds from the raw message topic."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     _replay(
         data.transaction_messages,
         sink,
@@ -60,7 +55,7 @@ def stream_authorize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_authorize_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a stream that stops after each delivery and is started again for the next."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     replay = Replay(data.card_transactions)
     while replay.waiting:
         replay.release()
@@ -70,7 +65,7 @@ def stream_authorize_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card table after a stream has kept its balances current."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     cards = data.cards.withColumn("last_seq", F.lit(None).cast(ID))
     sink.store.refresh(cards=cards, customers=data.customers)
     _replay(data.card_transactions, sink, authorization.start_live_authorization)
@@ -84,7 +79,7 @@ def stream_authorize_during_serving(spark: SparkSession, data_dir: str) -> DataF
     up to its first message's time of receipt are served. A card that the stream has already
     accepted something on keeps its running balance and takes only the new limit.
     """
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     masters = FolderStore.scratch(spark).refresh(cards=data.cards, customers=data.customers)
 
     def serve_due_results(delivery: DataFrame) -> None:
@@ -103,35 +98,35 @@ def stream_authorize_during_serving(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_hourly_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's row count, charges and credits per clock hour."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     monitors.start_merchant_totals(data.stream("card_transactions"), sink).awaitTermination()
     return sink.store.read(monitors.MERCHANT_TOTALS)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which a card was used five times or more."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     monitors.start_velocity_alerts(data.stream("card_transactions"), sink).awaitTermination()
     return sink.store.read(monitors.VELOCITY_ALERTS)
 
 
 def stream_decline_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed counts and the decline rate per clock hour and card type."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     monitors.start_decline_rates(data.stream("stream_ledger"), data, sink).awaitTermination()
     return sink.store.read(monitors.DECLINE_RATES)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's spending sessions: runs of transactions at most 30 minutes apart."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     sessions.start_sessions(data.stream("card_transactions"), sink).awaitTermination()
     return sink.store.read(sessions.SESSIONS)
 
 
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction once, from its first usable message."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     _replay(data.transaction_messages, sink, matching.start_deduplication)
     arrivals = sink.store.read(matching.FIRST_ARRIVALS)
     return arrivals.select("transaction_id", "seq", "received_at", "card_id", "amount")
@@ -139,14 +134,14 @@ def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds and cancellations paired with the purchases of the 30 days before them."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     matching.start_refund_pairing(data.stream("card_transactions"), sink).awaitTermination()
     return sink.store.read(matching.REFUND_PAIRS)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that arrived over ten minutes behind a newer one of their card."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     times = data.card_transactions.select("seq", "card_id", "timestamp")
     _replay(times, sink, alerts.start_late_arrivals)
     return sink.store.read(alerts.LATE_ARRIVALS)
@@ -154,7 +149,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_utilization_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows that took a customer's usage above 70 percent, or back below."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     _replay(
         data.stream_ledger.select("seq", "card_id", "amount", "status"),
         sink,
@@ -165,7 +160,7 @@ def stream_utilization_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after the stream of changes has been merged into it."""
-    data, sink = Dataset(spark, data_dir), _scratch_sink(spark)
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     sink.store.refresh(customers=versioned(data.customers))
     changes.start_merge(data.stream("customer_updates"), "customers", sink).awaitTermination()
     return sink.store.read("customers").select(*CUSTOMERS.names, "updated_at")

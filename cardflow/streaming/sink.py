@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.sources import scratch
+from cardflow.sources.folder_store import FolderStore
 from cardflow.sources.store import CommitConflict, Store, Transaction
 
 COMMIT_ATTEMPTS = 3
@@ -32,6 +33,12 @@ class Sink:
     checkpoint: str
     every: str | None = None
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Sink":
+        """A sink for a one-off run, with store and checkpoint in the shared working space."""
+        store = FolderStore.scratch(spark)
+        return cls(store, f"{store.folder.path}/checkpoint")
+
     def start(self, stream: DataFrame, step: BatchStep) -> StreamingQuery:
         """Run `step(batch, transaction)` on each micro-batch of a stream without aggregation."""
         return self._start(stream, step, "append")
