@@ -30,7 +30,8 @@ def unusual_behavior(
     Four aspects are compared: time of day, region, merchant and size of amount. For each, the
     recent mix is set against the card's own past and against the past of its peers, the cards of
     the same type and home region, by Kullback-Leibler divergence. A few rows always look unusual,
-    so a divergence is measured in standard deviations among cards that were about as active.
+    so a divergence is measured in standard deviations among cards that were about as active, and
+    is believed only to the extent that it rests on enough rows.
 
     Returns:
         One row per recently used card: its `recent_rows` and `past_rows`; `own_shift` and
@@ -48,7 +49,8 @@ def unusual_behavior(
 
     def departure(name: str) -> Column:
         spread = F.greatest(f"{name}s.spread", F.lit(0.05))
-        return (F.col(name) - F.col(f"{name}s.mean")) / spread
+        belief = F.col("recent_rows") / (F.col("recent_rows") + _PEER_WEIGHT)
+        return belief * (F.col(name) - F.col(f"{name}s.mean")) / spread
 
     own, peer = departure("own"), departure("peer")
     excess = (F.greatest(own, F.lit(0)) + F.greatest(peer, F.lit(0))) / 2

@@ -1,15 +1,17 @@
-"""Merchants to offer each customer: the favorites of customers who shop in the same region."""
+"""Merchants to offer each customer: the favorites of the customers who are most like them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions.places import region_of
+from cardflow.functions.places import zip_code
 from cardflow.functions.predicates import has, has_merchant, is_paid_purchase
 from cardflow.operators.keyed import lookup
 from cardflow.operators.timelines import Timelines, sum_before
-from cardflow.sources.scratch import materialize
+from cardflow.sources.scratch import materialize, materialize_observing
 
-_EVERYONE = "all"
+_EVERYONE = "everyone"
+# Each circle is padded with this many average customers, so that small ones can't mislead.
+_AVERAGE_MEMBERS = 10
 
 
 def visits(transactions: DataFrame, cards: DataFrame) -> DataFrame:
@@ -19,26 +21,31 @@ def visits(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     return lookup(purchases, owners, "card_id", "inner")
 
 
-def recommend(past_visits: DataFrame, offers: int = 5, regional_weight: float = 0.8) -> DataFrame:
+def recommend(past_visits: DataFrame, offers: int = 5) -> DataFrame:
     """For each customer, the best `offers` merchants that they haven't visited yet.
 
-    A customer belongs to two circles: everyone, and those who shop mostly in the same region. A
-    merchant's `score` is the weighted share of the two circles that visit it. Someone who knows n
-    merchants needs only the first n + `offers` of each circle's chart, so the work grows with the
-    visits and not with customers times merchants.
+    A customer is in up to three circles: everyone, those who shop mostly in the same ZIP area, and
+    those with the same haunt, a merchant visited often that few others visit. Each circle
+    nominates its favorites, and a merchant's `score` sums the shares of the nominating circles
+    that visit it. For someone who knows n merchants, a circle's first n + `offers` are certain to
+    hold enough new ones, so the work grows with the visits and not with customers times merchants.
     """
-    known = past_visits.groupBy("customer_id", "merchant_name")
-    known = materialize(known.agg(region_of(F.min("location")).alias("region")), "known-merchants")
-    circles = materialize(_circles(known), "circles")
-    charts = _charts(known, circles)
+    known = past_visits.groupBy("customer_id", "merchant_name").agg(
+        F.count("*").alias("visits"), F.left(zip_code(F.min("location")), F.lit(3)).alias("area")
+    )
+    known = materialize(known, "known-merchants")
+    fame = known.groupBy("merchant_name").agg(F.count("*").alias("fame"))
+    circles, counts = materialize_observing(
+        _circles(known, fame), "circles", customers=F.count_if(F.col("circle") == _EVERYONE)
+    )
+    charts = _charts(known, circles, fame, max(counts["customers"], 1))
 
     place = F.explode(F.sequence(F.lit(0), F.col("known") + offers - 1)).alias("place")
-    weight = F.when(F.col("circle") == _EVERYONE, 1 - regional_weight).otherwise(regional_weight)
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "merchant_name")
     return (
         lookup(circles.select("customer_id", "circle", place), charts, ["circle", "place"], "inner")
         .groupBy("customer_id", "merchant_name")
-        .agg(F.sum(weight * F.col("share")).alias("score"))
+        .agg(F.round(F.sum("share"), 12).alias("score"))
         .join(known, ["customer_id", "merchant_name"], "left_anti")
         .withColumn("offer_rank", F.row_number().over(ranking))
         .where(F.col("offer_rank") <= offers)
@@ -46,30 +53,38 @@ def recommend(past_visits: DataFrame, offers: int = 5, regional_weight: float =
     )
 
 
-def _circles(known: DataFrame) -> DataFrame:
+def _circles(known: DataFrame, fame: DataFrame) -> DataFrame:
     """One row per customer and `circle`, with the number of merchants `known` to the customer."""
-    usual_region = F.max_by("region", F.when(has("region"), F.struct("count", "region")))
+
+    def strongest(name: str, strength: str) -> Column:
+        best = F.max_by(name, F.when(has(name), F.struct(strength, name)))
+        return F.concat(F.lit(f"{name} "), best)
+
+    # A merchant that nobody else visits makes no circle.
+    devotion = F.col("visits") * (1 - 1 / F.col("fame")) / F.sqrt(F.col("fame") + 20)
+    all_circles = F.array(F.lit(_EVERYONE), strongest("area", "known"), strongest("haunt", "devotion"))
     return (
-        known.groupBy("customer_id", "region")
-        .count()
+        lookup(known, fame, "merchant_name")
+        .groupBy("customer_id", "area")
+        .agg(
+            F.count("*").alias("known"),
+            F.max(devotion).alias("devotion"),
+            F.max_by("merchant_name", F.struct(devotion, "merchant_name")).alias("haunt"),
+        )
         .groupBy("customer_id")
-        .agg(F.sum("count").alias("known"), usual_region.alias("region"))
-        .withColumn("circle", F.explode(F.array(F.lit(_EVERYONE), "region")))
-        .where(has("circle"))
-        .drop("region")
+        .agg(all_circles.alias("circle"), F.sum("known").alias("known"))
+        .withColumn("circle", F.explode(F.array_compact("circle")))
     )
 
 
-def _charts(known: DataFrame, circles: DataFrame) -> DataFrame:
+def _charts(known: DataFrame, circles: DataFrame, fame: DataFrame, customers: int) -> DataFrame:
     """Each circle's merchants by `place`, from 0, with the `share` of the circle that visits."""
-    followings = (
-        known.join(circles, "customer_id")
-        .groupBy("circle", "merchant_name")
-        .agg((-F.count("*")).alias("negated_visitors"))
-    )
-    followings = materialize(followings, "followings")
-    timelines = Timelines.of(followings, ["circle"], ["negated_visitors", "merchant_name"])
+    padded_visitors = F.col("count") + _AVERAGE_MEMBERS * F.col("fame") / customers
+    followings = known.join(circles, "customer_id").groupBy("circle", "merchant_name").count()
+    followings = lookup(followings, fame, "merchant_name").withColumn("negated", -padded_visitors)
+    followings = materialize(followings.drop("count", "fame"), "followings")
+    timelines = Timelines.of(followings, ["circle"], ["negated", "merchant_name"])
     sized = timelines.attach(followings, circles.groupBy("circle").count())
-    share = (-F.col("negated_visitors") / F.col("count")).alias("share")
+    share = -F.col("negated") / (F.col("count") + _AVERAGE_MEMBERS)
     placed = timelines.scan(sized, place=sum_before(F.lit(1)))
-    return placed.select("circle", "place", "merchant_name", share)
+    return placed.select("circle", "place", "merchant_name", share.alias("share"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.barriers import computed_once
 from cardflow.functions.csv_fields import field_text
 from cardflow.functions.json_members import text_members
 from cardflow.functions.text_forms import empty_as_null, typed
@@ -28,10 +29,8 @@ def encode(lines: DataFrame) -> DataFrame:
 
 def with_members(messages: DataFrame) -> DataFrame:
     """Add `members`: the eight transaction fields as text, or null without a JSON object."""
-    # Behind a generator the payload is parsed once. In a plain projection, every later filter
-    # would be pushed down with a copy of the parse.
     members = text_members(F.col("payload"), TRANSACTIONS.names)
-    return messages.withColumn("members", F.explode_outer(F.array(members)))
+    return messages.withColumn("members", computed_once(members))
 
 
 def parse(messages: DataFrame) -> DataFrame:

@@ -5,16 +5,26 @@ every step depends on all earlier ones: with limit 1000 and balance 400, the amo
 200 are taken, refused and taken. Spark shuffles and sorts the rows, and a small Arrow function
 walks over four columns of whole cents while the other columns stay in the JVM.
 
-The slices of a busy card are walked in parallel too, once their opening balances are known. These
-are found by speculation. Every slice is walked from a guess and reports how far off that guess may
-be before any of its steps would change. A pass over those reports confirms what it can and gives
-the other slices a better guess. Far below the limit a slice tolerates a wide range of guesses, and
-at the limit it soon forgets where it started, so a few passes usually confirm any number of
-slices. Each pass confirms at least one more, and nothing unconfirmed is ever used.
+The slices of a busy card are walked in parallel too, once their opening balances are known:
+
+1. Each slice is sorted and packed into one row that holds nothing but its amounts and limits.
+2. One task relays the balance through a stretch of packed slices, of about
+   `spark.cardflow.stretchRows` rows. For a card with a single stretch, that is all.
+3. Further stretches are relayed at the same time, from a guessed opening. Every slice reports how
+   far off its opening may be before any of its steps would change. A pass over those reports
+   confirms what it can, and the other stretches are relayed again from a better guess.
+
+Far below the limit a stretch tolerates a wide range of guesses, and at the limit it forgets where
+it started within about a million rows, so a few passes confirm any number of stretches. Each pass
+confirms at least one more, and nothing unconfirmed is ever used.
+
+The functions that run in tasks are nested ones, which Spark ships by value, so executors don't
+need this package installed.
 """
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +34,12 @@ from cardflow.functions.money import from_cents, to_cents
 from cardflow.operators.timelines import SLICE, Timelines
 from cardflow.sources.scratch import materialize, materialize_observing
 
+STRETCH_ROWS_SETTING = "spark.cardflow.stretchRows"
+DEFAULT_STRETCH_ROWS = 5_000_000
+
 # In cents, more than any two balances can differ by.
 _UNBOUNDED = 2**62
+_REPORTED = ["opening", "offered", "taken", "refusals", "may_rise", "may_fall"]
 
 
 def with_balance_before(
@@ -47,14 +61,15 @@ def with_balance_before(
         limit: The limit in force for the row, never null.
         scenario: Columns whose few values each keep separate balances.
     """
-    account = [*timelines.keys, *scenario]
     unit = [*timelines.unit, *scenario]
     cents = {"_opening": to_cents(opening), "_amount": to_cents(amount), "_limit": to_cents(limit)}
     rows = rows.withColumns(cents)
     if timelines.has_busy_keys:
         busy = rows.where(F.col(SLICE) > 0).select(*unit, *timelines.order, *cents)
-        openings = _slice_openings(materialize(busy, "busy-cards"), account, timelines.order)
-        rows = _open_at(rows, openings, unit, "left")
+        # One row per slice and scenario, and `timelines` bounds the number of slices.
+        openings = _slice_openings(busy, timelines, scenario).select(*unit, "opening")
+        rows = rows.join(F.broadcast(openings), unit, "left")
+        rows = rows.withColumn("_opening", F.coalesce("opening", "_opening")).drop("opening")
     walked = _walk(rows, unit, timelines.order)
     balance = from_cents(F.col("_before"))
     return walked.withColumn("balance_before", balance).drop(*cents, "_before", SLICE)
@@ -67,7 +82,7 @@ def _walk(rows: DataFrame, unit: Sequence[str], order: Sequence[str]) -> DataFra
     def balances(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         balance = 0
         for batch in batches:
-            columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch)
+            columns = (column.to_numpy().tolist() for column in batch)
             before = []
             for position, opening, amount, limit in zip(*columns):
                 if position == 1:
@@ -84,67 +99,93 @@ def _walk(rows: DataFrame, unit: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.withColumn("_position", position).withColumn("_before", before).drop("_position")
 
 
-def _open_at(rows: DataFrame, reports: DataFrame, unit: Sequence[str], how: str) -> DataFrame:
-    """Give each reported slice its `opening`. The number of slices is bounded by the cuts."""
-    openings = F.broadcast(reports.select(*unit, F.col("opening").alias("_slice_opening")))
-    joined = rows.join(openings, list(unit), how)
-    opening = F.coalesce("_slice_opening", "_opening")
-    return joined.withColumn("_opening", opening).drop("_slice_opening")
+def _slice_openings(busy: DataFrame, timelines: Timelines, scenario: Sequence[str]) -> DataFrame:
+    """The true `opening` of every slice. The first guess is the card's own opening balance."""
+    account = [*timelines.keys, *scenario]
+    setting = busy.sparkSession.conf.get(STRETCH_ROWS_SETTING, str(DEFAULT_STRETCH_ROWS))
+    slices_per_stretch = max(1, int(setting) // timelines.slice_rows)
+    packed = _pack(busy, [*account, SLICE], timelines.order)
+    packed = packed.withColumn("stretch", F.floor((F.col(SLICE) - 1) / slices_per_stretch))
+    stretch = [*account, "stretch"]
+    if timelines.most_slices <= slices_per_stretch:
+        return _relay(packed, stretch)
+
+    packed = materialize(packed, "packed-slices")
+    reports = _relay(packed, stretch)
+    while True:
+        reports, figures = materialize_observing(
+            _confirm(reports, account), "slice-reports", doubtful=F.count_if("doubtful")
+        )
+        if not figures["doubtful"]:
+            return reports
+        guesses = F.broadcast(reports.where("doubtful").select(*account, SLICE, "opening"))
+        again = _relay(packed.drop("opening").join(guesses, [*account, SLICE]), stretch)
+        reports = reports.where(~F.col("doubtful")).drop("doubtful").unionByName(again)
+
+
+def _pack(busy: DataFrame, unit: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per slice, with its nonzero amounts and their limits, in order, as `steps`."""
 
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in order])
+        steps = np.array([rows["_amount"].to_numpy(), rows["_limit"].to_numpy()])
+        first = rows.slice(0, 1).select([*unit, "_opening"]).rename_columns([*unit, "opening"])
+        return first.append_column("steps", pa.array([steps[:, steps[0] != 0].tobytes()]))
 
-def _report(walked: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """One row per slice: what it added, and the range of openings for which that holds."""
-    amount = F.col("_amount")
-    room = F.col("_limit") - F.col("_before") - amount
-    return walked.groupBy(*unit).agg(
-        F.min("_opening").alias("opening"),
-        F.sum(amount).alias("offered"),
-        F.sum(F.when(room >= 0, amount).otherwise(0)).alias("taken"),
-        F.min(F.when((room >= 0) & (amount != 0), room).otherwise(_UNBOUNDED)).alias("may_rise"),
-        F.min(F.when((room < 0) & (amount != 0), -room - 1).otherwise(_UNBOUNDED)).alias(
-            "may_fall"
-        ),
-        F.lit(False).alias("confirmed"),
-    )
+    schema = busy.select(*unit, F.col("_opening").alias("opening"), F.lit(b"").alias("steps")).schema
+    return busy.groupBy(*unit).applyInArrow(pack, schema)
 
 
-def _chain(reports: DataFrame, account: Sequence[str]) -> DataFrame:
-    """Open each slice where the one before closes, and check its report against that."""
+def _relay(packed: DataFrame, stretch: Sequence[str]) -> DataFrame:
+    """Carry the `opening` of each stretch's first slice through it, and report on every slice."""
+
+    def report(opening: int, steps: bytes) -> tuple[int, ...]:
+        amounts, limits = np.frombuffer(steps, np.int64).reshape(2, -1)
+        balance, rooms = opening, []
+        for amount, ceiling in zip(amounts.tolist(), (limits - amounts).tolist()):
+            rooms.append(ceiling - balance)
+            if balance <= ceiling:
+                balance += amount
+        room = np.array(rooms, np.int64)
+        may_rise = room[room >= 0].min(initial=_UNBOUNDED)
+        may_fall = (-1 - room[room < 0]).min(initial=_UNBOUNDED)
+        return opening, amounts.sum(), balance - opening, (room < 0).sum(), may_rise, may_fall
+
+    def relay(slices: pd.DataFrame) -> pd.DataFrame:
+        slices = slices.sort_values(SLICE, ignore_index=True)
+        balance, reports = int(slices["opening"][0]), []
+        for steps in slices["steps"]:
+            reports.append(dict(zip(_REPORTED, report(balance, steps))))
+            balance += reports[-1]["taken"]
+        return slices[[*stretch, SLICE]].join(pd.DataFrame(reports))
+
+    schema = packed.select(*stretch, SLICE, *(F.col("opening").alias(n) for n in _REPORTED)).schema
+    return packed.groupBy(*stretch).applyInPandas(relay, schema)
+
+
+def _confirm(reports: DataFrame, account: Sequence[str]) -> DataFrame:
+    """Open each slice where the one before closes, and mark the stretches that are `doubtful`."""
 
     def follow(slices: pd.DataFrame) -> pd.DataFrame:
-        slices = slices.sort_values(SLICE)
-        balance = slices["opening"].iloc[0]
-        openings, confirmed = [], []
+        slices = slices.sort_values(SLICE, ignore_index=True)
+        balance, openings, doubtful = int(slices["opening"][0]), [], set()
         for report in slices.itertuples():
-            holds = -report.may_fall <= balance - report.opening <= report.may_rise
             openings.append(balance)
-            confirmed.append(holds)
-            if holds:
+            if -report.may_fall <= balance - report.opening <= report.may_rise:
                 balance += report.taken
-            else:
-                # Guess that the slice takes everything, unless it ends up at the limit again.
-                at_limit = max(report.opening + report.taken, balance * (report.may_fall > 2**61))
-                balance = min(balance + report.offered, at_limit)
+                continue
+            doubtful.add(report.stretch)
+            # Guess that the slice takes all it is offered, short of where the limit stops it.
+            closing = report.opening + report.taken
+            at_limit = closing if report.refusals else max(closing, balance)
+            balance = min(balance + report.offered, at_limit)
         shift = openings - slices["opening"]
         return slices.assign(
             opening=openings,
             may_rise=slices["may_rise"] - shift,
             may_fall=slices["may_fall"] + shift,
-            confirmed=confirmed,
+            doubtful=slices["stretch"].isin(doubtful),
         )
 
-    return reports.groupBy(*account).applyInPandas(follow, reports.schema)
-
-
-def _slice_openings(busy: DataFrame, account: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The true `opening` of every slice. The first guess is the card's own opening balance."""
-    unit = [*account, SLICE]
-    reports = _report(_walk(busy, unit, order), unit)
-    while True:
-        reports, figures = materialize_observing(
-            _chain(reports, account), "slice-reports", unconfirmed=F.count_if(~F.col("confirmed"))
-        )
-        if not figures["unconfirmed"]:
-            return reports
-        retried = _open_at(busy, reports.where(~F.col("confirmed")), unit, "inner")
-        reports = reports.where("confirmed").unionByName(_report(_walk(retried, unit, order), unit))
+    schema = reports.withColumn("doubtful", F.lit(False)).schema
+    return reports.groupBy(*account).applyInPandas(follow, schema)

@@ -8,11 +8,13 @@ busy, the plan is the plain window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardflow.functions.barriers import computed_once
+
 SLICE_ROWS_SETTING = "spark.cardflow.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 SAMPLES_PER_SLICE = 32
@@ -120,12 +122,18 @@ class Timelines:
     """Rows grouped by `keys` and sorted by `order`, with the busy keys cut into slices.
 
     Rows that tie in `order` stay in one slice, in no defined order among themselves.
+
+    Attributes:
+        cuts: One row per busy key, with the positions at which its slices begin.
+        most_slices: The number of slices of the busiest key.
+        slice_rows: The number of rows that a slice is meant to hold.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame | None = None
-    cut_count: int = 0
+    most_slices: int = 1
+    slice_rows: int = DEFAULT_SLICE_ROWS
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timelines":
@@ -144,8 +152,9 @@ class Timelines:
         if not found.num_rows:
             return cls(tuple(keys), tuple(order))
         in_order = F.sort_array(F.collect_list("position")).alias(_CUTS)
-        cuts = spark.createDataFrame(found, positions.schema).coalesce(1)
-        return cls(tuple(keys), tuple(order), cuts.groupBy(*keys).agg(in_order), found.num_rows)
+        cuts = spark.createDataFrame(found, positions.schema).coalesce(1).groupBy(*keys)
+        most_cuts = max(found.group_by(keys).aggregate([([], "count_all")])["count_all"].to_pylist())
+        return cls(tuple(keys), tuple(order), cuts.agg(in_order), most_cuts + 1, slice_rows)
 
     @property
     def has_busy_keys(self) -> bool:
@@ -158,7 +167,7 @@ class Timelines:
 
     def uncut(self) -> "Timelines":
         """The same keys and order without slices, for rows known to be of quiet keys."""
-        return replace(self, cuts=None, cut_count=0)
+        return Timelines(self.keys, self.order)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the `SLICE` column, if any key is busy, by binary search in the key's cuts."""
@@ -167,10 +176,10 @@ class Timelines:
         number, position = F.col(SLICE), F.struct(*self.order)
         rows = _join_bounded(rows, self.cuts, self.keys)
         rows = rows.withColumn(SLICE, F.col(_CUTS).isNotNull().cast("int"))
-        for power in reversed(range(self.cut_count.bit_length())):
+        for power in reversed(range((self.most_slices - 1).bit_length())):
             is_past = F.try_element_at(_CUTS, number + (2**power - 1)) <= position
             rows = rows.withColumn(SLICE, F.when(is_past, number + 2**power).otherwise(number))
-        return rows.drop(_CUTS)
+        return rows.drop(_CUTS).withColumn(SLICE, computed_once(number))
 
     def attach(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
         """Slice `rows` and left-join a table that has one row per key.
@@ -188,7 +197,7 @@ class Timelines:
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, computed along each key's timeline.
 
-        `rows` may come from `attach`. With busy keys they are read twice, so materialize them
+        Rows that come sliced stay so. With busy keys the rows are read twice, so materialize them
         first if they are costly to compute.
         """
         in_slice = Window.partitionBy(*self.unit).orderBy(*self.order)
@@ -198,7 +207,8 @@ class Timelines:
                 {name: m.merge(local[name], F.lit(None)) for name, m in measures.items()}
             )
 
-        rows = rows if SLICE in rows.columns else self.sliced(rows)
+        if SLICE not in rows.columns:
+            return self.scan(self.sliced(rows), **measures).drop(SLICE)
         position = F.struct(*self.order)
         summaries = (
             rows.where(F.col(SLICE) > 0)
@@ -210,4 +220,4 @@ class Timelines:
         carries = summaries.select(*self.unit, carry.alias("_carry"))
         merged = {name: m.merge(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
         with_carry = _join_bounded(rows.withColumns(local), carries, self.unit)
-        return with_carry.withColumns(merged).drop("_carry", SLICE)
+        return with_carry.withColumns(merged).drop("_carry")

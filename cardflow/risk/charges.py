@@ -1,5 +1,7 @@
 """Single charges and credits that deserve a second look."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from cardflow.functions.predicates import (
 )
 from cardflow.functions.times import day_of, seconds_between, span
 from cardflow.operators.keyed import first_per_key, lookup
-from cardflow.operators.timelines import Timelines, previous_row, sum_before, sum_overall
+from cardflow.operators.timelines import SLICE, Timelines, previous_row, sum_before, sum_overall
 from cardflow.schemas import MONEY_TOTAL
 from cardflow.sources.scratch import materialize
 
@@ -94,12 +96,14 @@ def amount_outliers(transactions: DataFrame, deviations: int = 10, at_least: int
 
 def _with_median(rows: DataFrame, timelines: Timelines, name: str) -> DataFrame:
     """Add each key's `size` and the median of the column that its timeline is sorted by."""
-    ranked = timelines.scan(rows, below=sum_before(F.lit(1)), size=sum_overall(F.lit(1)))
+    one = F.lit(1)
+    ranked = timelines.scan(timelines.sliced(rows), below=sum_before(one), size=sum_overall(one))
     # The middle row of an odd number counts twice, each of an even number's two once.
     weight = 2 - F.abs(2 * F.col("below") + 1 - F.col("size"))
     share = F.when(weight > 0, F.col(timelines.order[0]) * weight.cast("byte"))
     summed = timelines.scan(ranked, twice=sum_overall(share))
-    return summed.withColumn(name, (F.col("twice") / 2).cast("decimal(22,4)")).drop("twice")
+    median = (F.col("twice") * F.lit(Decimal("0.5"))).cast("decimal(22,4)")
+    return summed.withColumn(name, median).drop("below", "twice", SLICE)
 
 
 def matched_credits(transactions: DataFrame) -> DataFrame:

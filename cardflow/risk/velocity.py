@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.barriers import computed_once
 from cardflow.functions.places import region_of
 from cardflow.functions.predicates import has, is_purchase
 from cardflow.functions.times import seconds_between, span
@@ -84,10 +85,12 @@ def region_changes(transactions: DataFrame, within_seconds: int = 3600) -> DataF
     """
     purchases = transactions.where(is_purchase() & has("card_id", "timestamp"))
     timelines = Timelines.of(purchases, ["card_id"], ["timestamp", "seq"])
-    placed = purchases.withColumn("region", region_of("location")).where(has("region"))
+    placed = purchases.withColumn("region", computed_once(region_of("location")))
     previous, time = F.col("previous"), F.col("timestamp")
     return (
-        timelines.scan(placed, previous=previous_row("seq", "region", "timestamp"))
+        timelines.scan(
+            placed.where(has("region")), previous=previous_row("seq", "region", "timestamp")
+        )
         .where(F.col("region") != previous.region)
         .where(time - previous.timestamp <= span(seconds=within_seconds))
         .select(

@@ -54,8 +54,9 @@ class FolderTopic:
         written, draft = Observation(), self.folder / f"drafts/{uuid.uuid4().hex}"
         in_order = stamped.select(*KEYED_MESSAGES.names).sortWithinPartitions("seq")
         in_order.observe(written, F.max("seq").alias("last")).write.parquet(draft.path)
-        if written.get["last"] is not None:
-            draft.move_to(self._published / str(written.get["last"]))
+        # An empty first publication is kept, so that consumers get a batch and create their tables.
+        if written.get["last"] is not None or last is None:
+            draft.move_to(self._published / str(written.get["last"] or 0))
 
     def read(self) -> DataFrame:
         self._published.make_folder()

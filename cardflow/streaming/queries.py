@@ -48,7 +48,7 @@ def stream_authorize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay(
         data.transaction_messages,
         sink,
-        lambda stream, running: authorization.start_consumer(stream, data, running),
+        lambda stream, to: authorization.start_consumer(stream, data, to),
     )
     return sink.store.read(authorization.LEDGER).select(*_JUDGED)
 
@@ -68,7 +68,11 @@ def stream_live_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     cards = data.cards.withColumn("last_seq", F.lit(None).cast(ID))
     sink.store.refresh(cards=cards, customers=data.customers)
-    _replay(data.card_transactions, sink, authorization.start_live_authorization)
+    _replay(
+        data.card_transactions,
+        sink,
+        lambda stream, to: authorization.start_authorization(stream, to.store, to, live=True),
+    )
     return sink.store.read("cards").select("card_id", "credit_limit", "current_balance", "last_seq")
 
 
@@ -90,7 +94,7 @@ def stream_authorize_during_serving(spark: SparkSession, data_dir: str) -> DataF
     _replay(
         data.transaction_messages,
         sink,
-        lambda stream, running: authorization.start_consumer(stream, masters, running),
+        lambda stream, to: authorization.start_consumer(stream, masters, to),
         serve_due_results,
     )
     return sink.store.read(authorization.LEDGER).select(*_JUDGED, "credit_limit")
@@ -153,7 +157,7 @@ def stream_utilization_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay(
         data.stream_ledger.select("seq", "card_id", "amount", "status"),
         sink,
-        lambda stream, running: alerts.start_usage_alerts(stream, data, running),
+        lambda stream, to: alerts.start_usage_alerts(stream, data, to),
     )
     return sink.store.read(alerts.USAGE_ALERTS)
 

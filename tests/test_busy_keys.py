@@ -1,7 +1,8 @@
 """A key with a third of the rows is split across tasks, and the results stay exact."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cardflow.operators import running_balance, timelines
 from cardflow.operators.authorization import authorize, card_terms
 from cardflow.operators.keyed import lookup
+from cardflow.operators.running_balance import STRETCH_ROWS_SETTING
 from cardflow.operators.timelines import SLICE, Timelines
 from cardflow.schemas import CARD_TRANSACTIONS, CARDS, CUSTOMERS
 from tests import plain_model
@@ -57,7 +59,7 @@ def test_every_measure_is_exact_across_slices(spark):
     numbers, value = table(spark, NUMBERS, "key place value", *rows), F.col("value")
     with small_slices(spark, 20):
         sliced = Timelines.of(numbers, ["key"], ["place"])
-    assert sliced.cut_count > 10
+    assert sliced.most_slices > 4
     for lines in (sliced, sliced.uncut()):
         scanned = lines.scan(
             numbers,
@@ -84,7 +86,16 @@ def test_slices_are_about_the_set_size_and_quiet_keys_stay_whole(spark):
 def test_slices_grow_until_the_cuts_fit_the_broadcast_bound(spark, monkeypatch):
     monkeypatch.setattr(timelines, "MAX_CUTS", 10)
     with small_slices(spark, 500):
-        assert 0 < Timelines.of(skewed(spark, 90_000), ["key"], ["place"]).cut_count <= 10
+        assert 1 < Timelines.of(skewed(spark, 90_000), ["key"], ["place"]).most_slices <= 11
+
+
+def test_a_key_may_have_thousands_of_slices(spark):
+    rows = spark.range(20_000).select(F.lit(0).alias("key"), F.col("id").alias("place"))
+    with small_slices(spark, 1):
+        lines = Timelines.of(rows, ["key"], ["place"])
+    assert lines.most_slices > 10_000
+    scanned = lines.scan(rows, before=timelines.sum_before(F.lit(1)))
+    assert scanned.where("before = place").count() == 20_000
 
 
 def test_a_lookup_in_a_grouped_table_splits_the_busy_key(spark, capsys):
@@ -113,24 +124,24 @@ def one_busy_card(spark, amounts: list[float], limit: int):
 def test_a_busy_card_is_judged_exactly_in_few_passes(
     spark, monkeypatch, choices, limit, count, most_passes
 ):
-    passes, chain = Counter(), running_balance._chain
-    monkeypatch.setattr(running_balance, "_chain", lambda *a: passes.update("p") or chain(*a))
+    confirm = Mock(wraps=running_balance._confirm)
+    monkeypatch.setattr(running_balance, "_confirm", confirm)
     amounts = random.Random(2).choices(choices, k=count)
     transactions, cards, customers = tables = one_busy_card(spark, amounts, limit)
     columns = ["seq", "decline_reason", "pending_balance"]
     expected = plain_model.verdicts(*map(records, tables))
 
-    small_batches = SHUFFLED_JOINS | {"spark.sql.execution.arrow.maxRecordsPerBatch": 97}
-    with small_slices(spark, 500), settings(spark, small_batches):
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": 97, STRETCH_ROWS_SETTING: 500}
+    with small_slices(spark, 125), settings(spark, SHUFFLED_JOINS | small):
         judged = authorize(transactions, card_terms(cards, customers))
         assert_rows(judged.select(*columns), ([row[n] for n in columns] for row in expected))
-    assert 1 <= passes.total() <= most_passes
+    assert 1 <= confirm.call_count <= most_passes
 
 
 def test_authorization_shuffles_the_transactions_once(spark, capsys):
     transactions, cards, _ = one_busy_card(spark, [1] * 3000, 10**6)
     terms = cards.withColumn("customer_zip", F.col("card_number"))
-    with small_slices(spark, 500), settings(spark, SHUFFLED_JOINS):
+    with small_slices(spark, 500), settings(spark, SHUFFLED_JOINS | {STRETCH_ROWS_SETTING: 1000}):
         plan = final_plan(authorize(transactions, terms), capsys)
     # One shuffle of the transactions and one of the cards, both salted by the slice.
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
