@@ -171,7 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     command("cycle", _cycle, "transactions", "store", "work", "base")
     query, queries = command("query", _query, "data", "save"), catalog.queries()
     query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
-    query.epilog = "\n".join(f"{name}\n    {queries[name].__doc__.splitlines()[0]}" for name in queries)
+    purposes = (f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
+    query.epilog = "\n".join(purposes)
     return parser
 
 

@@ -8,7 +8,7 @@ UNKNOWN = "unknown"
 # Five decimal digits of any script that touch no letter, digit or underscore. The literal
 # character beyond U+FFFF, itself a letter, makes Java look behind by whole code points.
 _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00020000]"
-_ZIP = rf"(?=\p{{Nd}})(?<!{_WORD_CHARACTER})\p{{Nd}}{{5}}(?!{_WORD_CHARACTER})"
+_ZIP = rf"\p{{Nd}}(?<!{_WORD_CHARACTER}.)\p{{Nd}}{{4}}(?!{_WORD_CHARACTER})"
 
 
 def zip_code(text: Column | str) -> Column:
@@ -19,6 +19,11 @@ def zip_code(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(_ZIP))
 
 
+def last_zip_code(text: Column | str) -> Column:
+    """The last standalone five-digit run, which is where a postal address has its real ZIP."""
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(_ZIP), 0), F.lit(-1))
+
+
 def region(zip_text: Column | str) -> Column:
     """The region of a ZIP: its first character."""
     return F.substring(zip_text, 1, 1)

@@ -23,10 +23,9 @@ def large_amount(threshold_pct: Column | int) -> Column:
     return F.abs("amount") * 100 >= F.col("credit_limit") * threshold_pct
 
 
-def far_merchant() -> Column:
+def far_merchant(home: str = "customer_zip", merchant: str = "merchant_zip") -> Column:
     """Rule 3: home and merchant lie in different regions. A missing ZIP passes."""
-    close = zip_is_close(F.col("customer_zip"), F.col("merchant_zip"))
-    return has("customer_zip", "merchant_zip") & ~close
+    return has(home, merchant) & ~zip_is_close(F.col(home), F.col(merchant))
 
 
 def over_limit(balance: Column) -> Column:

@@ -14,6 +14,8 @@ from cardflow.sources.scratch import materialize
 
 # How many of a card's own rows it takes to outweigh what its peers do.
 _PEER_WEIGHT = 5
+# Keeps tiny differences among nearly identical cards from counting as large.
+_LEAST_SPREAD = 0.05
 
 
 def recent_start(transactions: DataFrame, days: int = 14) -> date | None:
@@ -41,16 +43,14 @@ def unusual_behavior(
     divergences = materialize(_divergences(_mixes(transactions, cards, customers, since)), "shifts")
     alike = ["aspect", "activity"]
     norms = divergences.groupBy(*alike).agg(
-        *(
-            F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(f"{name}s")
-            for name in ("own", "peer")
-        )
+        *(F.avg(name).alias(f"{name}_mean") for name in ("own", "peer")),
+        *(F.stddev_pop(name).alias(f"{name}_spread") for name in ("own", "peer")),
     )
 
     def departure(name: str) -> Column:
-        spread = F.greatest(f"{name}s.spread", F.lit(0.05))
+        spread = F.greatest(f"{name}_spread", F.lit(_LEAST_SPREAD))
         belief = F.col("recent_rows") / (F.col("recent_rows") + _PEER_WEIGHT)
-        return belief * (F.col(name) - F.col(f"{name}s.mean")) / spread
+        return belief * (F.col(name) - F.col(f"{name}_mean")) / spread
 
     own, peer = departure("own"), departure("peer")
     excess = (F.greatest(own, F.lit(0)) + F.greatest(peer, F.lit(0))) / 2
@@ -79,16 +79,17 @@ def _mixes(
         "amount": F.floor(F.log(3.0, F.abs("amount") + 1)),
     }
     values = F.map_from_arrays(F.lit(list(aspects)), F.array(*map(or_unknown, aspects.values())))
-    recent = F.col("day") >= since
+    recent = day_of("timestamp") >= since
     counts = (
         transactions.where(has("card_id", "timestamp"))
-        .select("card_id", day_of("timestamp").alias("day"), F.explode(values).alias("aspect", "value"))
+        .select("card_id", "timestamp", F.explode(values).alias("aspect", "value"))
         .groupBy("card_id", "aspect", "value")
         .agg(F.count_if(recent).alias("recent"), F.count_if(~recent).alias("past"))
     )
     peers = F.concat_ws("/", or_unknown(F.col("card_type_id")), or_unknown(region("customer_zip")))
     groups = with_home_zip(cards, customers).select("card_id", peers.alias("peers"))
-    return materialize(lookup(counts, groups, "card_id").fillna({"peers": "unknown cards"}), "mixes")
+    mixes = lookup(counts, groups, "card_id").fillna({"peers": "unknown cards"})
+    return materialize(mixes, "mixes")
 
 
 def _divergences(mixes: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from cardflow.sources.scratch import materialize
 _HALF_CREDIBLE = 2_000
 
 
-def purchase_forecast(transactions: DataFrame, first: date, last: date, days: int = 14) -> DataFrame:
+def purchase_forecast(
+    transactions: DataFrame, first: date, last: date, days: int = 14
+) -> DataFrame:
     """Learn from the dates `first` through `last`, and forecast each region's next `days`.
 
     The total follows a weekly pattern times a linear trend. A region gets its share of that total,
@@ -24,7 +26,8 @@ def purchase_forecast(transactions: DataFrame, first: date, last: date, days: in
     end = last + timedelta(days)
     counts = (
         transactions.where(is_purchase() & day_of("timestamp").between(first, end))
-        .groupBy(or_unknown(region_of("location")).alias("region"), day_of("timestamp").alias("day"))
+        .withColumn("region", or_unknown(region_of("location")))
+        .groupBy("region", day_of("timestamp").alias("day"))
         .agg(F.count("*").alias("actual"))
     )
     # From here on there is at most one row per region and day.

@@ -11,7 +11,7 @@ from cardflow.functions.rules import far_merchant
 from cardflow.functions.times import day_of
 from cardflow.models import scorecard
 from cardflow.models.scorecard import Scorecard, steps
-from cardflow.operators.authorization import card_terms, enrich
+from cardflow.operators.authorization import enrich, terms_for
 from cardflow.operators.keyed import lookup
 from cardflow.risk.labels import findings
 from cardflow.risk.velocity import with_velocity
@@ -98,7 +98,7 @@ def start_scoring(
     model = Scorecard.load(model_path)
 
     def score(batch: DataFrame, changes: Transaction) -> None:
-        terms = card_terms(masters.read("cards"), masters.read("customers"))
+        terms = terms_for(batch, masters.read("cards"), masters.read("customers"))
         changes.append(SCORES, score_rows(model, batch, terms))
 
     return sink.start(transactions, score)

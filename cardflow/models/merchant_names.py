@@ -25,7 +25,7 @@ def name_key(name: Column) -> Column:
     key = F.regexp_replace(key, r'(?s)^\s*"([^"]+)"\s*\P{IsLatin}*$', "$1")
     key = F.regexp_replace(key, r"(?s)\s\*\s.*", "")
     key = F.regexp_replace(key, r"(?:#|\b(?:no\.|store))\s*[0-9]+\s*$", "")
-    key = F.regexp_replace(key, r"['’̀-ͯ]", "")
+    key = F.regexp_replace(key, r"['’\u0300-\u036f]", "")
     words = F.trim(F.regexp_replace(key, r"[^\p{L}\p{M}\p{N}]+", " "))
     return F.coalesce(empty_as_null(words), name)
 
@@ -43,11 +43,12 @@ def resolve_names(transactions: DataFrame) -> DataFrame:
     names = sightings.groupBy("key", "merchant_name").agg(F.sum("count").alias("row_count"))
     names = lookup(names, completed, "key").withColumn("key", F.coalesce("end", "key"))
 
-    preference = F.struct(has("end"), -F.col("row_count"), F.length("merchant_name"), "merchant_name")
-    merchants = names.groupBy("key").agg(F.min_by("merchant_name", preference).alias("merchant"))
+    name = F.col("merchant_name")
+    preference = F.struct(has("end"), -F.col("row_count"), F.length(name), name)
+    merchants = names.groupBy("key").agg(F.min_by(name, preference).alias("merchant"))
     match = (
         F.when(has("end"), "cut_off")
-        .when(F.col("merchant_name") == F.col("merchant"), "canonical")
+        .when(name == F.col("merchant"), "canonical")
         .otherwise("variant")
     )
     resolved = lookup(names, merchants, "key")

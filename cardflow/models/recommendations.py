@@ -62,7 +62,7 @@ def _circles(known: DataFrame, fame: DataFrame) -> DataFrame:
 
     # A merchant that nobody else visits makes no circle.
     devotion = F.col("visits") * (1 - 1 / F.col("fame")) / F.sqrt(F.col("fame") + 20)
-    all_circles = F.array(F.lit(_EVERYONE), strongest("area", "known"), strongest("haunt", "devotion"))
+    area, haunt = strongest("area", "known"), strongest("haunt", "devotion")
     return (
         lookup(known, fame, "merchant_name")
         .groupBy("customer_id", "area")
@@ -72,7 +72,7 @@ def _circles(known: DataFrame, fame: DataFrame) -> DataFrame:
             F.max_by("merchant_name", F.struct(devotion, "merchant_name")).alias("haunt"),
         )
         .groupBy("customer_id")
-        .agg(all_circles.alias("circle"), F.sum("known").alias("known"))
+        .agg(F.array(F.lit(_EVERYONE), area, haunt).alias("circle"), F.sum("known").alias("known"))
         .withColumn("circle", F.explode(F.array_compact("circle")))
     )
 

@@ -23,12 +23,13 @@ def steps(value: Column, *edges: float) -> list[Column]:
 
 def as_vector(features: Sequence[Column]) -> Column:
     """The features as one vector, in which true counts as 1, and false and null as 0."""
-    return array_to_vector(F.array(*(F.nvl(value.cast("double"), F.lit(0.0)) for value in features)))
+    numbers = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in features)
+    return array_to_vector(F.array(*numbers))
 
 
 def fit(rows: DataFrame, features: Sequence[Column], label: Column) -> Scorecard:
     """Learn the chance that `label` is true."""
-    examples = rows.select(as_vector(features).alias("features"), label.cast("double").alias("label"))
+    examples = rows.select(as_vector(features), label.cast("double")).toDF("features", "label")
     # Laplace's rule: one blank example of each kind keeps the fit defined if either is missing.
     blank = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
     prior = rows.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
@@ -38,7 +39,9 @@ def fit(rows: DataFrame, features: Sequence[Column], label: Column) -> Scorecard
     return learner.fit(materialize(examples.union(prior), "examples"))
 
 
-def with_score(model: Scorecard, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
+def with_score(
+    model: Scorecard, rows: DataFrame, features: Sequence[Column], name: str
+) -> DataFrame:
     """Add the model's score, between 0 and 1, as the column `name`."""
     scored = model.transform(rows.withColumn("features", as_vector(features)))
     return scored.withColumnRenamed("score", name).drop("features")

@@ -9,7 +9,7 @@ from cardflow.functions import rules
 from cardflow.functions.money import or_zero
 from cardflow.functions.places import zip_code
 from cardflow.functions.predicates import DECLINED, PENDING, can_be_judged
-from cardflow.operators.keyed import lookup
+from cardflow.operators.keyed import lookup, named_in
 from cardflow.operators.running_balance import with_balance_before
 from cardflow.operators.timelines import Timelines
 from cardflow.policy import DEFAULT_POLICY, Policy
@@ -30,6 +30,12 @@ def card_terms(cards: DataFrame, customers: DataFrame) -> DataFrame:
     return with_home_zip(terms, customers)
 
 
+def terms_for(transactions: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
+    """The `card_terms` of only those cards that a micro-batch of transactions uses."""
+    used = named_in(cards, transactions, "card_id")
+    return card_terms(used, named_in(customers, used, "customer_id"))
+
+
 def _with_merchant_zip(rows: DataFrame) -> DataFrame:
     return rows.withColumn("merchant_zip", zip_code("location"))
 

@@ -21,6 +21,15 @@ def lookup(
     return rows.join(table.select(F.inline(F.array(F.struct(*keys))), *values), keys, how)
 
 
+def named_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of `table` whose key occurs in `rows`.
+
+    A stream cuts large tables down like this before it joins them, so that a small micro-batch
+    costs a scan of them and no shuffle.
+    """
+    return lookup(table, rows.select(key).distinct(), key, "left_semi").select(*table.columns)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:

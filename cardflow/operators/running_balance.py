@@ -132,7 +132,7 @@ def _pack(busy: DataFrame, unit: Sequence[str], order: Sequence[str]) -> DataFra
         first = rows.slice(0, 1).select([*unit, "_opening"]).rename_columns([*unit, "opening"])
         return first.append_column("steps", pa.array([steps[:, steps[0] != 0].tobytes()]))
 
-    schema = busy.select(*unit, F.col("_opening").alias("opening"), F.lit(b"").alias("steps")).schema
+    schema = busy.select(*unit, "_opening", F.lit(b"")).toDF(*unit, "opening", "steps").schema
     return busy.groupBy(*unit).applyInArrow(pack, schema)
 
 

@@ -153,8 +153,8 @@ class Timelines:
             return cls(tuple(keys), tuple(order))
         in_order = F.sort_array(F.collect_list("position")).alias(_CUTS)
         cuts = spark.createDataFrame(found, positions.schema).coalesce(1).groupBy(*keys)
-        most_cuts = max(found.group_by(keys).aggregate([([], "count_all")])["count_all"].to_pylist())
-        return cls(tuple(keys), tuple(order), cuts.agg(in_order), most_cuts + 1, slice_rows)
+        cuts_per_key = found.group_by(keys).aggregate([([], "count_all")])["count_all"].to_pylist()
+        return cls(tuple(keys), tuple(order), cuts.agg(in_order), max(cuts_per_key) + 1, slice_rows)
 
     @property
     def has_busy_keys(self) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators import authorization, changes, csv_records, messages, settlement
-from cardflow.plans import authorize, cycle, load, publish, serve, settle
+from cardflow.plans import authorize, cycle, load, posting, publish, serve, settle
 from cardflow.reports.ledger import verdict_counts
 from cardflow.schemas import CARDS, CUSTOMERS, LEDGER_FILE, MASTER_TABLES
 from cardflow.session import run_together
@@ -166,6 +166,14 @@ def settle_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def settle_ledger_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served cards after the ledger is settled straight into the stored master tables."""
+    data = Dataset(spark, data_dir)
+    store = FolderStore.scratch(spark).refresh(cards=data.cards, customers=data.customers)
+    posting.settle_in_place(data.stream_ledger, store)
+    return serve.served_accounts(store)
+
+
 def upsert_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored card table after the nightly results are merged in, newest version winning."""
     data = Dataset(spark, data_dir)

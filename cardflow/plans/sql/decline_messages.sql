@@ -4,7 +4,8 @@ SELECT seq, transaction_id, card_id,
            WHEN 'large_amount'
                THEN 'Amount ' || abs(amount) || ' is >= 50% of credit limit ' || credit_limit
            WHEN 'far_merchant'
-               THEN 'Merchant location ' || merchant_zip || ' too far from customer ' || customer_zip
+               THEN 'Merchant location ' || merchant_zip
+                    || ' too far from customer ' || customer_zip
            ELSE 'Pending balance ' || (balance + amount) || ' exceeds credit limit ' || credit_limit
        END AS message
 FROM {judged_transactions}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import or_zero, total
-from cardflow.functions.predicates import DECLINED, is_accepted, is_declined
+from cardflow.functions.predicates import DECLINED, has, is_accepted, is_declined
 from cardflow.operators.keyed import lookup
 from cardflow.operators.settlement import approve_pending
 from cardflow.operators.timelines import Timelines, previous_row
@@ -68,6 +68,20 @@ def balance_breaks(ledger: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def repeated_postings(ledger: DataFrame) -> DataFrame:
+    """The transactions that a card accepted more than once, and what the repeats added to it.
+
+    Authorization judges a resent transaction again, so this is what support has to reverse.
+    """
+    excess = (total("amount") - F.min_by("amount", "seq")).cast(MONEY_TOTAL)
+    return (
+        ledger.where(is_accepted() & has("transaction_id"))
+        .groupBy("card_id", "transaction_id")
+        .agg(F.count("*").alias("postings"), excess.alias("excess_amount"))
+        .where(F.col("postings") > 1)
+    )
+
+
 def audit_sample(
     ledger: DataFrame, seed: int = 0, declined_weight: int = 10, other_weight: int = 100
 ) -> DataFrame:

@@ -106,7 +106,6 @@ def type_offers(customers: DataFrame, cards: DataFrame, card_types: DataFrame) -
         .join(held, "customer_id", "left")
         .withColumn("catalog", catalog)
         .select("customer_id", "credit_score", F.posexplode(F.filter("catalog", suits)))
-        .select(
-            "customer_id", "col.card_type_id", "credit_score", (F.col("pos") + 1).alias("offer_rank")
-        )
+        .withColumn("offer_rank", F.col("pos") + 1)
+        .select("customer_id", "col.card_type_id", "credit_score", "offer_rank")
     )

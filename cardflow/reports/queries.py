@@ -44,6 +44,11 @@ def ledger_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.balance_breaks(data.stream_ledger, data.cards)
 
 
+def resent_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resent transactions that were accepted, and so posted, more than once."""
+    return ledger.repeated_postings(Dataset(spark, data_dir).stream_ledger)
+
+
 def ledger_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable sample of a tenth of the declines and a hundredth of the other rows."""
     return ledger.audit_sample(Dataset(spark, data_dir).stream_ledger, seed)
@@ -185,6 +190,19 @@ def limit_cut_decline_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.limit_cut_impact(data.card_transactions, data.cards, settled, data.customers)
 
 
+def misread_zip_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that the distance rule misjudges because of a five-digit house number."""
+    data = Dataset(spark, data_dir)
+    return verdicts.misread_zips(data.card_transactions, data.cards, data.customers)
+
+
+def limits_cut_below_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that a limit cut alone leaves over their limit."""
+    data = Dataset(spark, data_dir)
+    settled = settle(data.stream_ledger, data.cards, data.customers).cards
+    return reviews.cut_below_balance(data.cards, settled)
+
+
 def double_posting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose score and limits come out wrong if amounts are posted twice."""
     data = Dataset(spark, data_dir)

@@ -20,7 +20,7 @@ from cardflow.operators.settlement import (
 from cardflow.operators.timelines import SLICE, Timelines, sum_overall
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.reports.ledger import verdict_counts
-from cardflow.schemas import MONEY_TOTAL
+from cardflow.schemas import MONEY, MONEY_TOTAL
 from cardflow.sources.scratch import ScratchFolder, materialize
 
 
@@ -48,14 +48,28 @@ def double_posting(
         .where("change_once != change_twice")
         .join(customers, "customer_id", "left_semi")
     )
-    limits = (
-        total(new_limit(F.col("credit_limit"), F.col(f"change_{how}"), policy)).alias(f"limit_{how}")
-        for how in postings
-    )
+    limit = F.col("credit_limit")
+    cut = {how: new_limit(limit, F.col(f"change_{how}"), policy) for how in postings}
+    limits = (total(cut[how]).alias(f"limit_{how}") for how in postings)
     their_cards = lookup(cards, affected, "customer_id", "inner")
     return their_cards.groupBy("customer_id", *balances, *changes).agg(*limits)
 
 
+def cut_below_balance(cards: DataFrame, settled_cards: DataFrame) -> DataFrame:
+    """The cards that are over their limit only because settlement cut it.
+
+    Every charge on such a card is declined until its `shortfall` is paid off.
+    """
+    old_limits = cards.select("card_id", F.col("credit_limit").alias("old_limit"))
+    shortfall = (F.col("current_balance") - F.col("new_limit")).cast(MONEY).alias("shortfall")
+    return (
+        settled_cards.withColumnRenamed("credit_limit", "new_limit")
+        .join(old_limits, "card_id")
+        .where("new_limit < current_balance AND current_balance <= old_limit")
+        .select("card_id", "customer_id", "current_balance", "old_limit", "new_limit", shortfall)
+    )
+
+
 def repeated_reviews(
     cards: DataFrame, customers: DataFrame, reviews: int = 12, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

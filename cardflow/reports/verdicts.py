@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.functions.barriers import computed_once
 from cardflow.functions.money import total
+from cardflow.functions.places import last_zip_code, zip_code
 from cardflow.functions.predicates import can_be_judged, has
-from cardflow.functions.rules import outcome
+from cardflow.functions.rules import far_merchant, outcome
 from cardflow.functions.times import day_of
 from cardflow.operators.authorization import arrival_order, card_terms, judge
 from cardflow.operators.keyed import lookup
@@ -135,3 +137,32 @@ def limit_cut_impact(
         )
         .where("old_outcome != new_outcome")
     )
+
+
+def misread_zips(transactions: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
+    """The transactions that the distance rule misjudges by taking a house number for the ZIP.
+
+    The rule reads the first five-digit run of an address, but the real ZIP is the last. A row is
+    `wrongly_far` if only that misreading breaks the rule, and `wrongly_near` if it hides a breach.
+    """
+
+    def readings(text: str) -> Column:
+        both = F.struct(zip_code(text).alias("read"), last_zip_code(text).alias("real"))
+        return computed_once(both)
+
+    homes = customers.select("customer_id", readings("address").alias("home"))
+    homes = cards.join(homes, "customer_id").select("card_id", "home")
+    rows = transactions.where(can_be_judged()).withColumn("merchant", readings("location"))
+    read_as_far, is_far = (far_merchant(f"home.{n}", f"merchant.{n}") for n in ("read", "real"))
+    return (
+        lookup(rows, homes, "card_id", "inner")
+        .where(read_as_far != is_far)
+        .select(
+            "seq",
+            "card_id",
+            "amount",
+            F.when(read_as_far, "wrongly_far").otherwise("wrongly_near").alias("finding"),
+            F.col("home.real").alias("customer_zip"),
+            F.col("merchant.real").alias("merchant_zip"),
+        )
+    )

@@ -26,7 +26,8 @@ def doubled(transactions: DataFrame, within_seconds: int = 120) -> DataFrame:
     columns = ["transaction_id", "seq", "timestamp", "transaction_type", *_SAME_CHARGE]
     identified = transactions.where(has("transaction_id")).select(*columns)
     counts = is_paid_purchase() & has("timestamp", *_SAME_CHARGE)
-    timelines = Timelines.of(identified.where(counts), _SAME_CHARGE, ["timestamp", "transaction_id"])
+    order = ["timestamp", "transaction_id"]
+    timelines = Timelines.of(identified.where(counts), _SAME_CHARGE, order)
     purchases = first_per_key(identified, ["transaction_id"], ["seq"]).where(counts)
     previous, time = F.col("previous"), F.col("timestamp")
     return (
@@ -114,8 +115,10 @@ def matched_credits(transactions: DataFrame) -> DataFrame:
     related = "related_transaction_id"
     credits = transactions.where(is_credit() & has("amount"))
     credits = credits.select("seq", related, "card_id", "amount")
-    named = transactions.where(has("transaction_id")).select(
-        F.col("transaction_id").alias(related), "seq", "card_id", "amount", is_purchase().alias("sale")
+    named = (
+        transactions.where(has("transaction_id"))
+        .withColumns({related: F.col("transaction_id"), "sale": is_purchase()})
+        .select(*credits.columns, "sale")
     )
     originals = first_per_key(named, [related], ["seq"])
     originals = originals.select(related, F.struct("card_id", "amount", "sale").alias("original"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardflow.operators.authorization import LEDGER_COLUMNS, authorize, card_terms, closing_balances
-from cardflow.operators.keyed import update_by_key
+from cardflow.operators.authorization import LEDGER_COLUMNS, authorize, closing_balances, terms_for
+from cardflow.operators.keyed import named_in, update_by_key
 from cardflow.operators.messages import decode, unusable, usable
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.session import run_together
@@ -84,9 +84,10 @@ def _authorization_step(masters: TableSource, sink: Sink, policy: Policy, live:
 
     def authorize_batch(batch: DataFrame, changes: Transaction) -> None:
         cards = masters.read("cards")
-        terms = card_terms(cards, masters.read("customers"))
+        terms = terms_for(batch, cards, masters.read("customers"))
         if not live and sink.store.has(BALANCES):
-            terms = update_by_key(terms, sink.store.read(BALANCES).drop("last_seq"), ["card_id"])
+            carried = named_in(sink.store.read(BALANCES), batch, "card_id")
+            terms = update_by_key(terms, carried.drop("last_seq"), ["card_id"])
         closing = closing_balances(_append_verdicts(authorize(batch, terms, policy), changes))
         if live:
             stored_columns = (name for name in closing.columns if name in cards.columns)
@@ -108,7 +109,7 @@ def _append_verdicts(judged: DataFrame, changes: Transaction) -> DataFrame:
 
 
 def _new_messages(batch: DataFrame, changes: Transaction) -> DataFrame:
-    """Decode a batch. Only if it reaches back before the newest stored message can it repeat any."""
+    """Decode a batch. It can repeat stored messages only if it reaches back to the newest one."""
     decoded, places = materialize_observing(
         decode(batch), "messages", first=F.min("seq"), last=F.max("seq")
     )

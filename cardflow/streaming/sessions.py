@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardflow.functions.money import total
 from cardflow.functions.predicates import has
 from cardflow.functions.times import period_number, span
+from cardflow.operators.keyed import named_in
 from cardflow.sources.store import Transaction
 from cardflow.streaming.sink import Sink
 
@@ -27,7 +28,7 @@ def start_sessions(transactions: DataFrame, sink: Sink, gap_minutes: int = 30) -
         period = period_number(F.col("session_start"), minutes=gap_minutes).alias("period")
         pieces = _combined(batch.groupBy("card_id", period)).drop("period")
         stored = changes.store.read_or_empty(SESSIONS, like=pieces)
-        touched = stored.join(batch.select("card_id").distinct(), "card_id", "left_semi")
+        touched = named_in(stored, batch, "card_id")
         changes.upsert(SESSIONS, _merge(pieces.unionByName(touched), gap_minutes), ["card_id"])
 
     single_rows = transactions.where(has("card_id", "timestamp", "amount")).select(

@@ -136,6 +136,10 @@ def tables(seed: int = 0, size: int = 600) -> dict[str, list[dict]]:
             lines.append(pick([*[line] * 20, "", " ", line.rpartition('"')[0]]))
         return [{"table_name": table, "file_name": name, "line": line} for line in lines]
 
+    def label(is_fraud: bool) -> dict:
+        labeled = rng.randint(0, size + 9)
+        return {"transaction_id": labeled, "is_fraud": is_fraud, "reviewed_at": time()}
+
     def updates(make, key) -> list[dict]:
         rows = [make(sometimes(key())) | {"updated_at": time()} for _ in range(size // 3)]
         return in_arrival_order(rows)
@@ -170,10 +174,7 @@ def tables(seed: int = 0, size: int = 600) -> dict[str, list[dict]]:
         "card_updates": updates(card, card_id),
         "customer_updates": updates(customer, card_id),
         "csv_lines": [line | {"line_id": 3 * number} for number, line in enumerate(lines)],
-        "fraud_labels": [
-            {"transaction_id": rng.randint(0, size + 9), "is_fraud": not n % 9, "reviewed_at": time()}
-            for n in range(size // 3)
-        ],
+        "fraud_labels": [label(is_fraud=number % 9 == 0) for number in range(size // 3)],
     }
 
 

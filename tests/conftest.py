@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -43,3 +44,27 @@ def data_root() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """A dataset folder with the tables of `tests.awkward`."""
     return awkward.write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Runs `check(name)` for a test that is parametrized by `name`.
+
+    Small Spark jobs leave most cores idle. So the first case runs all selected cases of the test
+    in threads, and each case then reports its own outcome.
+    """
+
+    def run(check) -> None:
+        if request.node not in outcomes:
+            cases = (case for case in request.session.items if case.function is request.function)
+            with ThreadPoolExecutor(6) as pool:
+                for case in cases:
+                    outcomes[case] = pool.submit(check, case.callspec.params["name"])
+        outcomes[request.node].result()
+
+    return run

@@ -28,10 +28,11 @@ def verdicts(
         limit = card.get("credit_limit") or 0
         balance = balances.get(row["card_id"], card.get("current_balance") or 0)
         pays_back = row["transaction_type"] in ("refund", "cancellation")
+        home = address_of.get(card.get("customer_id"))
         checks = {
             "negative_amount": amount < 0 and not pays_back,
             "large_amount": 2 * abs(amount) >= limit,
-            "far_merchant": len(_regions(row["location"], address_of.get(card.get("customer_id")))) > 1,
+            "far_merchant": len(_regions(row["location"], home)) > 1,
             "over_limit": balance + amount > limit,
         }
         reason = next((name for name, hit in checks.items() if hit), None)
@@ -43,7 +44,8 @@ def verdicts(
 
 
 def score_change(cards: list[dict]) -> int:
-    balance, limit = (sum(card[n] or 0 for card in cards) for n in ("current_balance", "credit_limit"))
+    balance = sum(card["current_balance"] or 0 for card in cards)
+    limit = sum(card["credit_limit"] or 0 for card in cards)
     usage = 100 * Fraction(balance) / Fraction(limit) if limit > 0 else 0
     return [15, 10, 5, -5, -15, -25][bisect_left([10, 20, 30, 50, 70], usage)] if usage >= 0 else 0
 

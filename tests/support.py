@@ -57,15 +57,18 @@ def tuples(rows: DataFrame, columns: str = "*") -> list[tuple]:
     return _ordered(tuple(row.values()) for row in records(rows.select(*columns.split())))
 
 
+def _same(one: object, other: object) -> bool:
+    if isinstance(one, float) and other is not None:
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
+    return one == other
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows in any order. Only floating-point values may differ, in their last digits."""
     found, wanted = tuples(actual), _ordered(map(tuple, expected))
     for found_row, wanted_row in zip(found, wanted):
         for one, other in zip(found_row, wanted_row, strict=True):
-            if isinstance(one, float) and other is not None:
-                assert math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12), (found_row, wanted_row)
-            else:
-                assert one == other, (found_row, wanted_row)
+            assert _same(one, other), (found_row, wanted_row)
     assert len(found) == len(wanted)
 
 

@@ -21,7 +21,8 @@ from tests.support import assert_matches_sql, assert_rows, records, small_slices
 
 
 def owner_score(card: dict, customers: list[dict]) -> int | None:
-    return next((c["credit_score"] for c in customers if c["customer_id"] == card["customer_id"]), None)
+    scores = {customer["customer_id"]: customer["credit_score"] for customer in customers}
+    return scores.get(card["customer_id"])
 
 
 @pytest.mark.parametrize("slice_rows", [1000, 4])
@@ -33,7 +34,8 @@ def test_repeated_reviews(spark, awkward_dir, slice_rows):
     for number in range(1, 13):
         before = [card["credit_limit"] for card in cards]
         plain_model.settle([], cards, customers)
-        changed_in |= {c["card_id"]: number for c, old in zip(cards, before) if c["credit_limit"] != old}
+        changed = (card for card, limit in zip(cards, before) if card["credit_limit"] != limit)
+        changed_in |= {card["card_id"]: number for card in changed}
     expected = (
         (c["card_id"], c["customer_id"], c["credit_limit"], owner_score(c, customers))
         + (changed_in.get(c["card_id"]),)
@@ -86,7 +88,8 @@ def test_long_chains_loops_and_dangling_links(spark):
     parents = {0: None, 1000: 999_999, 2000: 2000, 3000: 3002, 3001: 3000, 3002: 3001}
     parents |= {n: n - 1 for n in [*range(1, 300), 1001, 1002, 2001, *range(3003, 3040)]}
     rows = [(n, n, parent) for n, parent in parents.items()] + [(9000, 0, 2000)]
-    transactions = table(spark, CARD_TRANSACTIONS, "seq transaction_id related_transaction_id", *rows)
+    columns = "seq transaction_id related_transaction_id"
+    transactions = table(spark, CARD_TRANSACTIONS, columns, *rows)
     expected = [(n, 0, n, "complete") for n in range(300)]
     expected += [(n, 1000, n - 1000, "dangling") for n in (1000, 1001, 1002)]
     expected += [(n, None, None, "loop") for n in parents if n >= 2000]
@@ -157,4 +160,4 @@ def test_retries_where_one_card_hammers_one_merchant(spark, tmp_path):
     folder = awkward.write_dataset(tmp_path, {"stream_ledger": ledger})
     with small_slices(spark, 50):
         found = risk.retries_after_decline(spark, folder)
-        assert assert_matches_sql(found, catalog.expected_sql("retries_after_decline"), folder) > 600
+    assert assert_matches_sql(found, catalog.expected_sql("retries_after_decline"), folder) > 600

@@ -71,7 +71,8 @@ def test_every_measure_is_exact_across_slices(spark):
             previous=timelines.previous_row("place"),
             next=timelines.next_row("place"),
         )
-        assert_rows(scanned.withColumns({n: F.col(n).place for n in ("previous", "next")}), expected)
+        neighbors = {name: F.col(name).place for name in ("previous", "next")}
+        assert_rows(scanned.withColumns(neighbors), expected)
 
 
 def test_slices_are_about_the_set_size_and_quiet_keys_stay_whole(spark):

@@ -65,7 +65,8 @@ def test_the_audit_sample_has_the_planned_sizes_and_is_repeatable(spark, folder)
     ledger = Dataset(spark, folder).stream_ledger
     sample = tuples(queries.ledger_audit_sample(spark, folder))
     declined = ledger.where("status = 'declined'").count()
-    for stratum, rows in {("declined", 10): declined, ("other", 100): ledger.count() - declined}.items():
+    strata = {("declined", 10): declined, ("other", 100): ledger.count() - declined}
+    for stratum, rows in strata.items():
         target = rows / stratum[1]
         assert abs(sum(row[-2:] == stratum for row in sample) - target) <= 5 * math.sqrt(target)
     assert tuples(audit_sample(ledger.repartition(5).sortWithinPartitions(F.desc("seq")))) == sample

@@ -55,10 +55,10 @@ def test_an_export_replaces_the_last_one_only_when_it_is_complete(spark, tmp_pat
 
 def test_result_files_bind_by_name_and_refuse_unfit_values(spark, tmp_path):
     header = ",".join(reversed(CARDS.names))
-    (tmp_path / "good.csv").write_bytes(f"{header}\r\n,3405.1800000000003,7500.0,,,,,4\r\n".encode())
+    (tmp_path / "good.csv").write_text(f"{header}\r\n,120.30000000000001,900.0,,,,,4\r\n")
     (tmp_path / "bad.csv").write_text(f"{header}\n,1.00,n/a,,,,,4\n")
     good = read_csv(spark, str(tmp_path / "good.csv"), CARDS)
-    assert str(tuples(good, "card_id current_balance")[0][1]) == "3405.18"
+    assert str(tuples(good, "card_id current_balance")[0][1]) == "120.30"
     with pytest.raises(SparkRuntimeException, match="unfit value in column credit_limit: n/a"):
         read_csv(spark, str(tmp_path / "bad.csv"), CARDS).collect()
 
@@ -66,9 +66,10 @@ def test_result_files_bind_by_name_and_refuse_unfit_values(spark, tmp_path):
 def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path):
     lines = [f"line {number}" if number % 50 else "" for number in range(1, 3001)]
     (tmp_path / "cards").mkdir()
-    (tmp_path / "cards.csv").write_text("﻿" + "\r\n".join(lines[:2000]) + "\r\n")
+    (tmp_path / "cards.csv").write_text("\ufeff" + "\r\n".join(lines[:2000]) + "\r\n")
     (tmp_path / "cards" / "more.csv").write_text("\n".join(lines[2000:2500]) + "\n")
-    (tmp_path / "cards_02.csv.gz").write_bytes(gzip.compress("\n".join([*lines[2500:], ""]).encode()))
+    with gzip.open(tmp_path / "cards_02.csv.gz", "wt") as compressed:
+        compressed.write("\n".join(lines[2500:]) + "\n")
     (tmp_path / "cards_updated.csv").write_text("not part of a drop")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         found = tuples(read_drop(spark, str(tmp_path)), "line_id line table_name")

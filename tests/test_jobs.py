@@ -28,7 +28,8 @@ def data(spark, awkward_dir):
 
 @pytest.fixture
 def masters(spark, data, tmp_path):
-    return FolderStore(spark, tmp_path / "masters").refresh(cards=data.cards, customers=data.customers)
+    store = FolderStore(spark, tmp_path / "masters")
+    return store.refresh(cards=data.cards, customers=data.customers)
 
 
 @pytest.fixture
@@ -63,7 +64,8 @@ def fail_once(monkeypatch, owner, name: str) -> None:
 def test_authorization_stores_every_row_in_the_ledger_or_the_quarantine(spark, data, tmp_path):
     store = FolderStore(spark, tmp_path)
     processed = authorize.run_authorization(data.card_transactions, data, store)
-    ledger, rejected = (tuples(store.read(t), "seq") for t in (authorize.LEDGER, authorize.QUARANTINE))
+    ledger = tuples(store.read(authorize.LEDGER), "seq")
+    rejected = tuples(store.read(authorize.QUARANTINE), "seq")
     assert processed == len(ledger) and rejected
     assert sorted(ledger + rejected) == tuples(data.card_transactions, "seq")
 
@@ -112,16 +114,18 @@ def test_merging_the_same_updates_again_changes_nothing(spark, data, tmp_path):
 
 
 def test_deliveries_may_repeat_overlap_and_come_out_of_order(data, masters, awkward_dir):
-    for delivery in ["seq >= 4000", "seq < 2000", "seq BETWEEN 1000 AND 5000", "seq < 2000", "false"]:
+    deliveries = ["seq >= 4000", "seq < 2000", "seq BETWEEN 1000 AND 5000", "seq < 2000", "false"]
+    for delivery in deliveries:
         posting.post_delivery(data.stream_ledger.where(delivery), masters)
     expected = catalog.expand_sql(
         "SELECT card_id, closing_balance::DECIMAL(18, 2) AS current_balance, posted_rows"
         " FROM {post_card_balances}"
     )
-    assert_matches_sql(posting.posting_status(masters).drop("last_posted_seq"), expected, awkward_dir)
+    status = posting.posting_status(masters).drop("last_posted_seq")
+    assert_matches_sql(status, expected, awkward_dir)
 
 
-def test_settling_in_place_happens_once_even_after_a_failure(data, masters, awkward_dir, monkeypatch):
+def test_settling_in_place_happens_once_despite_a_failure(data, masters, awkward_dir, monkeypatch):
     fail_once(monkeypatch, masters, "_try_commit")
     with pytest.raises(InterruptedError):
         posting.settle_in_place(data.stream_ledger, masters)

@@ -45,7 +45,8 @@ def test_fraud_scores_separate_later_fraud(spark, sample_dir):
 
 def test_fraud_scores_ignore_later_labels_and_later_rows(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    terms, early = card_terms(data.cards, data.customers), "timestamp < TIMESTAMP_NTZ '2025-03-09 02:00'"
+    terms = card_terms(data.cards, data.customers)
+    early = "timestamp < TIMESTAMP_NTZ '2025-03-09 02:00'"
     flipped = F.col("is_fraud") != (F.col("reviewed_at").cast("date") >= MARCH)
 
     def scores(transactions, labels):
@@ -215,4 +216,4 @@ def test_spellings_and_cut_off_forms_resolve_to_one_merchant(spark):
     ]
     rows = [case[:2] for case in cases for _ in range(case[2])] + [("", "1 Quay"), (None, None)]
     resolved = resolve_names(table(spark, CARD_TRANSACTIONS, "merchant_name location", *rows))
-    assert_rows(resolved, [(name, merchant, match, count) for name, _, count, merchant, match in cases])
+    assert_rows(resolved, [(name, *expected, count) for name, _, count, *expected in cases])

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB does."""
 
+from functools import partial
+
 import pytest
 
 from cardflow import catalog
@@ -9,14 +11,17 @@ QUERIES = catalog.queries()
 WITH_SQL = [name for name in QUERIES if name in catalog.sql_files()]
 
 
+def compare(spark, folder: str, name: str) -> None:
+    rows = assert_matches_sql(QUERIES[name](spark, folder), catalog.expected_sql(name), folder)
+    assert rows > 0
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, data_root, name):
-    folder = f"{data_root}/sf0.01"
-    assert_matches_sql(QUERIES[name](spark, folder), catalog.expected_sql(name), folder)
+def test_on_sample_data(spark, data_root, side_by_side, name):
+    side_by_side(partial(compare, spark, f"{data_root}/sf0.01"))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_data_with_busy_keys_sliced(spark, awkward_dir, name):
+def test_on_awkward_data_with_busy_keys_sliced(spark, awkward_dir, side_by_side, name):
     with small_slices(spark, 60):
-        result = QUERIES[name](spark, awkward_dir)
-        assert assert_matches_sql(result, catalog.expected_sql(name), awkward_dir) > 0
+        side_by_side(partial(compare, spark, awkward_dir))

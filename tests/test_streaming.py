@@ -1,6 +1,7 @@
 """Streams give the whole table's result across batches, restarts and failures."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from cardflow.sources.dataset import Dataset
 from cardflow.sources.folder_store import FolderStore
 from cardflow.sources.jdbc_store import JdbcStore
 from cardflow.sources.replay import Replay
+from cardflow.sources.scratch import ScratchFolder
 from cardflow.streaming import alerts, authorization, changes, matching, monitors, sessions
 from cardflow.streaming.queries import stream_authorize_during_serving
 from cardflow.streaming.sink import Sink
@@ -97,12 +99,17 @@ class UnreliableStore(FolderStore):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_failures_around_a_commit_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, name):
+def test_failures_around_a_commit_lose_and_repeat_nothing(spark, awkward_dir, side_by_side, name):
+    side_by_side(partial(run_with_failures, spark, awkward_dir))
+
+
+def run_with_failures(spark, awkward_dir: str, name: str) -> None:
+    folder = ScratchFolder(spark, "unreliable").path
     source, start, result = JOBS[name]
-    data, store = Dataset(spark, awkward_dir), UnreliableStore(spark, tmp_path / "store")
+    data, store = Dataset(spark, awkward_dir), UnreliableStore(spark, f"{folder}/store")
     cards = data.cards.withColumn("last_seq", F.lit(None).cast("long"))
     store.refresh(cards=cards, customers=versioned(data.customers))
-    sink, replay = Sink(store, str(tmp_path / "checkpoint")), Replay(data.read(source), at_least=3)
+    sink, replay = Sink(store, f"{folder}/checkpoint"), Replay(data.read(source), at_least=3)
 
     for failures in ([], ["before", "after"], []):
         replay.release()
@@ -184,7 +191,7 @@ def test_each_delivery_faces_the_results_served_before_it(spark, data_root):
     cards = {card["card_id"]: card for card in records(data.cards)}
     middle = sum(bound(message["seq"] for message in messages) for bound in (min, max)) // 2
 
-    expected, balances = [], {}
+    customers, expected, balances = records(data.customers), [], {}
     for is_second in (False, True):
         due_by = min(m["received_at"] for m in messages if (m["seq"] > middle) == is_second)
         for update in records(data.card_updates.orderBy("seq")):
@@ -192,7 +199,7 @@ def test_each_delivery_faces_the_results_served_before_it(spark, data_root):
                 served = {name: update[name] for name in ("credit_limit", "current_balance")}
                 cards[update["card_id"]] |= served
         delivery = [row for row in decoded if (row["seq"] > middle) == is_second]
-        expected += plain_model.verdicts(delivery, cards.values(), records(data.customers), balances)
+        expected += plain_model.verdicts(delivery, cards.values(), customers, balances)
 
     ledger = stream_authorize_during_serving(spark, folder)
     assert_rows(ledger, ([row[name] for name in ledger.columns] for row in expected))

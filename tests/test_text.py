@@ -104,7 +104,8 @@ def test_json_members_keep_their_exact_text(spark):
 
 def test_only_one_whole_json_object_is_accepted(spark):
     broken = [None, "", "null", "7", '"a"', "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', "{'a': 1}"]
-    broken += ['{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 1}', '{"a": NaN}', '{"a": 07}', '{"a": 1,}']
+    broken += ['{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 1}', '{"a": 1,}']
+    broken += ['{"a": NaN}', '{"a": 07}']
     assert not any(evaluate(spark, lambda payload: text_members(payload, ["a"]), broken))
 
 
@@ -117,7 +118,7 @@ def test_json_values_survive_a_round_trip(spark, values):
 
 
 def test_the_zip_is_the_first_standalone_run_of_five_digits(spark):
-    pieces = ["", "12345", "0", "１２３４５", "𝟏𝟐𝟑𝟒𝟓", " ", "-", "_", "é", "𠀀", "😀", "²", "́"]
+    pieces = ["", "12345", "0", "１２３４５", "𝟏𝟐𝟑𝟒𝟓", " ", "-", "_", "é", "𠀀", "😀", "²", "\u0301"]
     texts = ["".join(parts) for parts in itertools.product(pieces, repeat=3)]
     expected = [next(iter(re.findall(r"(?<!\w)\d{5}(?!\w)", text)), None) for text in texts]
     assert evaluate(spark, zip_code, texts) == expected
