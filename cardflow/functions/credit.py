@@ -1,12 +1,18 @@
-"""Credit usage and what follows from it: score changes and limit cuts."""
+"""Balances, credit usage, and what follows from them: score changes and limit cuts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardflow.functions.money import or_zero
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.schemas import MONEY
 
 
+def posted_balance(balance: Column, net: Column) -> Column:
+    """A balance after `net` is posted. A null one counts as 0, but stays null if `net` is null."""
+    return F.coalesce(or_zero(balance) + net, balance)
+
+
 def usage_pct(balance: Column, limit: Column) -> Column:
     """The balance as a percentage of the limit, or 0 if there is no credit to use.
 

@@ -1,5 +1,7 @@
 """Graph algorithms as repeated joins. Every pass is written to the shared working space."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,15 +64,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         One row per node, except for the lowest of each component.
     """
-    while True:
-        edges, counts = materialize_observing(
-            _large_star(edges), "large-star", moved=F.count_if("moved")
-        )
-        edges, forks = materialize_observing(
-            _small_star(edges), "small-star", moved=F.count_if("moved")
-        )
-        if not counts["moved"] and not forks["moved"]:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    steps, steps_without_change = cycle([_small_star, _large_star]), 0
+    while steps_without_change < 2:
+        edges, found = materialize_observing(next(steps)(edges), "stars", moved=F.count_if("moved"))
+        steps_without_change = 0 if found["moved"] else steps_without_change + 1
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _lowest_neighbors(edges: DataFrame) -> DataFrame:

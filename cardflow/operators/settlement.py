@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.credit import new_limit, score_change, usage_pct
+from cardflow.functions.credit import new_limit, posted_balance, score_change, usage_pct
 from cardflow.functions.money import or_zero, total
 from cardflow.functions.predicates import APPROVED, PENDING, has, is_accepted
 from cardflow.operators.keyed import lookup
@@ -37,12 +37,12 @@ def with_postings(cards: DataFrame, net: DataFrame, base: DataFrame | None = Non
         base: Balances to post onto, as `card_id` and `current_balance`, in place of those in
             `cards`. A card without postings keeps its balance in `cards` either way, null too.
     """
-    posted, start = cards.join(net, "card_id", "left"), "current_balance"
+    posted, start = cards.join(net, "card_id", "left"), F.col("current_balance")
     if base is not None:
-        start = "_base"
-        starts = base.select("card_id", F.col("current_balance").alias(start))
+        starts = base.select("card_id", F.col("current_balance").alias("_base"))
         posted = posted.join(starts, "card_id", "left")
-    closing = F.coalesce(or_zero(start) + F.col("net_amount"), "current_balance")
+        start = F.when(has("net_amount"), F.col("_base")).otherwise(start)
+    closing = posted_balance(start, F.col("net_amount"))
     return posted.select(
         *cards.columns,
         F.coalesce("posted_rows", F.lit(0)).alias("posted_rows"),

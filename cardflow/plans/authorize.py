@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.predicates import can_be_judged
 from cardflow.operators.authorization import authorize, card_terms, to_ledger
 from cardflow.policy import DEFAULT_POLICY, Policy
+from cardflow.session import observed
 from cardflow.sources.store import Store, TableSource
 
 LEDGER = "ledger"
@@ -24,13 +25,7 @@ def run_authorization(
     Rows without a transaction id, card id or amount go to the table `rejected_transactions`.
     """
     terms = card_terms(masters.read("cards"), masters.read("customers"))
-    written = Observation()
-    ledger = to_ledger(authorize(transactions, terms, policy))
-    target.refresh(
-        **{
-            LEDGER: ledger.observe(written, F.count("*").alias("rows")),
-            QUARANTINE: transactions.where(~can_be_judged()),
-        }
-    )
+    ledger, written = observed(to_ledger(authorize(transactions, terms, policy)), rows=F.count("*"))
+    target.refresh(**{LEDGER: ledger, QUARANTINE: transactions.where(~can_be_judged())})
     log.info("Processed %d transactions", written.get["rows"])
     return written.get["rows"]

@@ -15,7 +15,7 @@ from cardflow.plans.authorize import LEDGER, run_authorization
 from cardflow.plans.load import run_load
 from cardflow.plans.publish import run_publish
 from cardflow.plans.serve import serve
-from cardflow.plans.settle import STREAM_LEDGER_FILES, export_settlement, prepare_settlement
+from cardflow.plans.settle import LEDGER_FILES, export_settlement, prepare_settlement
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.schemas import LEDGER_FILE
 from cardflow.session import run_together
@@ -107,7 +107,7 @@ def run_system(
     result = _settle_stage(work, target, "opening", policy)
     run_together(
         spark,
-        partial(write_csv, work.read(LEDGER), output, STREAM_LEDGER_FILES, LEDGER_FILE),
+        partial(write_csv, work.read(LEDGER), output, LEDGER_FILES, LEDGER_FILE),
         partial(export_settlement, result, output),
         partial(serve, target, cards=result.cards, customers=result.customers),
     )

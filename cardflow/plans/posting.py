@@ -4,44 +4,48 @@ The store's table `postings` lists the `seq` of every row that was posted, and i
 same transaction as the balances. Deliveries may therefore repeat, overlap or come out of order.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.money import or_zero
+from cardflow.functions.credit import posted_balance
 from cardflow.functions.predicates import is_accepted
 from cardflow.operators.settlement import net_by_card
 from cardflow.plans.serve import stage_results
 from cardflow.plans.settle import prepare_settlement
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.schemas import MONEY
+from cardflow.session import observed
 from cardflow.sources.store import Store, Transaction
 
 POSTINGS = "postings"
 
 
-def _stage_postings(delivery: DataFrame, changes: Transaction) -> DataFrame:
-    """Record and return the delivery's accepted rows that haven't been posted yet."""
+def _stage_postings(delivery: DataFrame, changes: Transaction) -> DataFrame | None:
+    """Record and return the delivery's accepted rows that haven't been posted yet, if any."""
     rows = delivery.where(is_accepted()).select("seq", "card_id", "amount", "status")
     if changes.store.has(POSTINGS):
         # Confining the search to the delivery's range lets the scan skip older postings.
         first, last = rows.agg(F.min("seq"), F.max("seq")).first()
         posted = changes.store.read(POSTINGS).where(F.col("seq").between(first, last))
         rows = rows.join(posted.select("seq"), "seq", "left_anti")
-    written = Observation()
-    unnumbered = F.count_if(F.col("seq").isNull()).alias("unnumbered")
-    new_rows = changes.append(POSTINGS, rows.observe(written, unnumbered))
-    if written.get["unnumbered"]:
+    rows, written = observed(rows, rows=F.count("*"), numbered=F.count("seq"))
+    new_rows = changes.append(POSTINGS, rows)
+    if written.get["numbered"] < written.get["rows"]:
         raise ValueError("ledger rows need a seq to be posted exactly once")
-    return new_rows
+    return new_rows if written.get["rows"] else None
 
 
-def post_delivery(delivery: DataFrame, store: Store) -> None:
-    """Add a delivery's new accepted amounts to the store's `cards`; unknown cards are skipped."""
+def post_delivery(delivery: DataFrame, store: Store) -> bool:
+    """Add a delivery's new accepted amounts to the store's `cards`; false if none were new."""
     with store.transaction() as changes:
-        net = net_by_card(_stage_postings(delivery, changes))
-        balance = (or_zero("current_balance") + F.col("net_amount")).cast(MONEY)
-        moved = store.read("cards").join(net, "card_id").withColumn("current_balance", balance)
-        changes.update("cards", moved.select("card_id", "current_balance"), ["card_id"])
+        new_rows = _stage_postings(delivery, changes)
+        if new_rows is None:
+            return False
+        balance = posted_balance(F.col("current_balance"), F.col("net_amount")).cast(MONEY)
+        moved = store.read("cards").join(net_by_card(new_rows), "card_id")
+        moved = moved.select("card_id", balance.alias("current_balance"))
+        changes.update("cards", moved, ["card_id"])
+    return True
 
 
 def settle_in_place(ledger: DataFrame, store: Store, policy: Policy = DEFAULT_POLICY) -> bool:
@@ -52,7 +56,7 @@ def settle_in_place(ledger: DataFrame, store: Store, policy: Policy = DEFAULT_PO
     """
     with store.transaction() as changes:
         new_rows = _stage_postings(ledger, changes)
-        if new_rows.isEmpty():
+        if new_rows is None:
             return False
         result = prepare_settlement(new_rows, store, policy)
         stage_results(changes, cards=result.cards, customers=result.customers)

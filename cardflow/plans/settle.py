@@ -20,10 +20,10 @@ from cardflow.sources.scratch import materialize
 from cardflow.sources.store import TableSource
 
 # The names of the exported result files.
-STREAM_LEDGER_FILES = "stream_transactions"
-SETTLED_LEDGER_FILES = "batch_transactions"
-CARD_FILES = "cards_updated"
-CUSTOMER_FILES = "customers_updated"
+LEDGER_FILES = "ledger"
+SETTLED_LEDGER_FILES = "settled_ledger"
+CARD_FILES = "settled_cards"
+CUSTOMER_FILES = "settled_customers"
 
 
 def prepare_settlement(

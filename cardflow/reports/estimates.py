@@ -47,21 +47,23 @@ def heavy_hitters(transactions: DataFrame, share: float = 0.002) -> DataFrame:
     anything that grows with the number of cards.
     """
     items = transactions.select(
-        F.col("card_id").alias("card"), empty_as_null(F.col("merchant_name")).alias("merchant")
+        F.col("card_id").cast("string").alias("card"),
+        empty_as_null(F.col("merchant_name")).alias("merchant"),
     )
-    candidates = items.freqItems(items.columns, share / 2).first()
-
-    def tally(kind: str) -> Column:
-        value = F.col(kind)
-        found = [item for item in candidates[f"{kind}_freqItems"] if item is not None]
-        item = F.when(value.isin(found), value.cast("string")).alias("item")
-        return F.struct(F.when(value.isNotNull(), kind).alias("kind"), item)
-
-    # The row without an item counts everything that is no candidate, which completes the total.
+    kinds = items.columns
+    candidates = (
+        items.freqItems(kinds, share / 2)
+        .toDF(*kinds)
+        .unpivot([], kinds, "kind", "items")
+        .select("kind", F.explode("items").alias("item"), F.lit(True).alias("is_candidate"))
+    )
+    # The group without an item counts everything that is no candidate, which completes the total.
     all_rows = F.sum("approx_rows").over(Window.partitionBy("kind"))
     return (
-        items.select(F.inline(F.array(*map(tally, items.columns))))
-        .groupBy("kind", "item")
+        items.unpivot([], kinds, "kind", "item")
+        .where(has("item"))
+        .join(F.broadcast(candidates), ["kind", "item"], "left")
+        .groupBy("kind", F.when(F.col("is_candidate"), F.col("item")).alias("item"))
         .agg(F.count("*").alias("approx_rows"))
         .withColumn("share", F.col("approx_rows") / all_rows)
         .where(has("item") & (F.col("share") >= share))

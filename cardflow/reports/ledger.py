@@ -1,6 +1,6 @@
 """Control totals, listings and audits of the ledger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import or_zero, total
@@ -24,11 +24,15 @@ def control_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def verdict_tallies() -> list[Column]:
+    """Aggregates: the numbers of `approved` and of `declined` ledger rows."""
+    approved, declined = F.count_if(is_accepted()), F.count_if(is_declined())
+    return [approved.alias("approved"), declined.alias("declined")]
+
+
 def verdict_counts(cards: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add each card's numbers of `approved` and `declined` ledger rows."""
-    counts = ledger.groupBy("card_id").agg(
-        F.count_if(is_accepted()).alias("approved"), F.count_if(is_declined()).alias("declined")
-    )
+    """Add each card's `verdict_tallies`."""
+    counts = ledger.groupBy("card_id").agg(*verdict_tallies())
     return cards.join(counts, "card_id", "left").fillna(0, ["approved", "declined"])
 
 

@@ -1,28 +1,28 @@
 """What the review of scores and limits does when it is repeated, or fed the wrong balances."""
 
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardflow.functions.credit import new_limit, score_change
+from cardflow.functions.credit import new_limit, posted_balance, score_change
 from cardflow.functions.money import total
-from cardflow.functions.predicates import can_be_judged, has
+from cardflow.functions.predicates import can_be_judged, has, is_accepted
 from cardflow.functions.times import month_of
 from cardflow.operators.authorization import authorize, card_terms
 from cardflow.operators.keyed import lookup
-from cardflow.operators.settlement import (
-    cut_limits,
-    net_by_card,
-    post_balances,
-    with_new_scores,
-)
+from cardflow.operators.settlement import cut_limits, net_by_card, with_new_scores
 from cardflow.operators.timelines import SLICE, Timelines, sum_overall
 from cardflow.policy import DEFAULT_POLICY, Policy
-from cardflow.reports.ledger import verdict_counts
+from cardflow.reports.ledger import verdict_tallies
 from cardflow.schemas import MONEY, MONEY_TOTAL
+from cardflow.session import empty_table
 from cardflow.sources.scratch import ScratchFolder, materialize
 
+_BACKTEST_COLUMNS = """month date, card_id bigint, approved bigint, declined bigint,
+    current_balance decimal(18, 2), credit_limit decimal(18, 2), credit_score int"""
+
 
 def double_posting(
     ledger: DataFrame, cards: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY
@@ -120,34 +120,41 @@ def _review(cards: DataFrame, timelines: Timelines, number: int, policy: Policy)
 def monthly_backtest(
     transactions: DataFrame, cards: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Authorize and settle month after month, each facing what the month before left.
-
-    The transactions are laid out by month once, so that each cycle reads only its own.
-    """
-    spark = transactions.sparkSession
+    """Authorize and settle month after month, each facing what the month before left."""
     judged_on = ["seq", "transaction_id", "card_id", "amount", "location", "transaction_type"]
     dated = transactions.where(can_be_judged() & has("timestamp"))
-    by_month = ScratchFolder(spark, "months") / "transactions"
-    layout = dated.select(*judged_on, month_of("timestamp").alias("month"))
-    layout.write.partitionBy("month").parquet(by_month.path)
-    months = [name.removeprefix("month=") for name in by_month.names() if name.startswith("month=")]
+    months = _by_month(dated.select(*judged_on, month_of("timestamp").alias("month")))
+    cards = cards.select("card_id", "customer_id", "credit_limit", "current_balance")
+    customers = customers.select("customer_id", "address", "credit_score")
 
-    def cycle(month: str | None, rows: DataFrame) -> DataFrame:
-        nonlocal cards, customers
+    results = empty_table(cards.sparkSession, StructType.fromDDL(_BACKTEST_COLUMNS))
+    for month, rows in months.items():
         ledger = authorize(rows, card_terms(cards, customers), policy)
-        ledger = materialize(ledger.select("card_id", "amount", "status"), "month-ledger")
-        posted = verdict_counts(post_balances(cards, ledger), ledger)
-        posted = materialize(posted, "month-balances")
+        posted = materialize(_post_and_count(cards, ledger), "month-balances")
         rescored = materialize(with_new_scores(customers, posted, policy), "month-scores")
-        settled = cut_limits(posted, rescored, policy)
+        settled = cut_limits(posted, rescored, policy).withColumn("month", F.lit(month))
         cards, customers = settled.select(*cards.columns), rescored.select(*customers.columns)
-        results = ["approved", "declined", "current_balance", "credit_limit", "credit_score"]
-        return settled.select(F.lit(month).cast("date").alias("month"), "card_id", *results)
+        results = results.union(settled.select(*results.columns))
+    return results
+
+
+def _by_month(rows: DataFrame) -> dict[date, DataFrame]:
+    """Lay the rows out by `month` in one pass, so that each cycle reads only its own."""
+    folder = ScratchFolder(rows.sparkSession, "months")
+    rows.write.partitionBy("month").mode("append").parquet(folder.path)
+    reader = rows.sparkSession.read.schema(rows.drop("month").schema)
+    return {
+        date.fromisoformat(name.removeprefix("month=")): reader.parquet(f"{folder.path}/{name}")
+        for name in folder.names()
+        if name.startswith("month=")
+    }
 
-    cards = cards.select("card_id", "customer_id", "credit_limit", "current_balance")
-    customers = customers.select("customer_id", "address", "credit_score")
-    if not months:
-        return cycle(None, dated).limit(0)
-    reader = spark.read.schema(dated.select(*judged_on).schema)
-    cycles = [cycle(month, reader.parquet(f"{by_month.path}/month={month}")) for month in months]
-    return reduce(DataFrame.union, cycles)
+
+def _post_and_count(cards: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Post a ledger and count each card's verdicts in one aggregation, so it needn't be stored."""
+    activity = ledger.groupBy("card_id").agg(
+        F.sum(F.when(is_accepted(), F.col("amount"))).alias("net_amount"), *verdict_tallies()
+    )
+    balance = posted_balance(F.col("current_balance"), F.col("net_amount")).cast(MONEY)
+    posted = cards.join(activity, "card_id", "left").withColumn("current_balance", balance)
+    return posted.fillna(0, ["approved", "declined"])

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent jobs in it side by side."""
+"""Starting a Spark session, and small helpers for running jobs in it."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every column expression triples the time to build a plan.
+    # Streams keep state without a watermark, which would outgrow the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,12 +41,19 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds the named aggregates once they are written."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return rows.observe(observation, *named), observation
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 
     Returns their results in order. A failure is raised only after every job has ended.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         started = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]

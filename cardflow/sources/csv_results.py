@@ -9,8 +9,9 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from cardflow.functions.text_forms import typed
 from cardflow.sources.files import Location
 
-# RFC 4180: a quote is escaped by another quote. Spark's default is a backslash.
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
+# RFC 4180: a quote is escaped by another quote and nothing else is special. By default Spark
+# would escape with a backslash, and then with a NUL character.
+_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, schema: StructType) -> str:

@@ -10,8 +10,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from cardflow.session import observed
 from cardflow.sources.files import Location
 
 _short_lived: ContextVar[list["ScratchFolder"] | None] = ContextVar("short_lived", default=None)
@@ -77,6 +78,5 @@ def materialize_observing(
     rows: DataFrame, label: str, /, **figures: Column
 ) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return aggregates of the rows, taken in the same pass."""
-    observation = Observation()
-    named = (figure.alias(name) for name, figure in figures.items())
-    return materialize(rows.observe(observation, *named), label), observation.get
+    rows, observation = observed(rows, **figures)
+    return materialize(rows, label), observation.get

@@ -4,10 +4,11 @@ import uuid
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.schemas import KEYED_MESSAGES, TIME
+from cardflow.session import observed
 from cardflow.sources.files import Location
 
 MAX_KAFKA_PARTITIONS = 2**16
@@ -51,9 +52,10 @@ class FolderTopic:
         stamped = messages.withColumns(
             {"seq": seq, "received_at": _on_utc_clock(F.current_timestamp())}
         )
-        written, draft = Observation(), self.folder / f"drafts/{uuid.uuid4().hex}"
         in_order = stamped.select(*KEYED_MESSAGES.names).sortWithinPartitions("seq")
-        in_order.observe(written, F.max("seq").alias("last")).write.parquet(draft.path)
+        in_order, written = observed(in_order, last=F.max("seq"))
+        draft = self.folder / f"drafts/{uuid.uuid4().hex}"
+        in_order.write.parquet(draft.path)
         # An empty first publication is kept, so that consumers get a batch and create their tables.
         if written.get["last"] is not None or last is None:
             draft.move_to(self._published / str(written.get["last"] or 0))

@@ -9,20 +9,20 @@ ledger rows that explain them.
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.operators.authorization import LEDGER_COLUMNS, authorize, closing_balances, terms_for
 from cardflow.operators.keyed import named_in, update_by_key
 from cardflow.operators.messages import decode, unusable, usable
+from cardflow.plans.authorize import LEDGER
 from cardflow.policy import DEFAULT_POLICY, Policy
-from cardflow.session import run_together
+from cardflow.session import observed, run_together
 from cardflow.sources.scratch import materialize_observing
 from cardflow.sources.store import Store, TableSource, Transaction
 from cardflow.streaming.sink import BatchStep, Sink
 
-LEDGER = "ledger"
 BALANCES = "pending_balances"
 QUARANTINE = "rejected_messages"
 PROCESSED = "processed_transactions"
@@ -99,9 +99,8 @@ def _authorization_step(masters: TableSource, sink: Sink, policy: Policy, live:
 
 
 def _append_verdicts(judged: DataFrame, changes: Transaction) -> DataFrame:
-    written = Observation()
-    verdicts = judged.select(*LEDGER_COLUMNS, "credit_limit")
-    appended = changes.append(LEDGER, verdicts.observe(written, F.count("*").alias("rows")))
+    verdicts, written = observed(judged.select(*LEDGER_COLUMNS, "credit_limit"), rows=F.count("*"))
+    appended = changes.append(LEDGER, verdicts)
     processed = (changes.store.mark(PROCESSED) or 0) + written.get["rows"]
     changes.set_mark(PROCESSED, processed)
     log.info("Processed %d transactions, %d in all", written.get["rows"], processed)

@@ -1,12 +1,13 @@
 """Relating streamed rows to earlier ones: first arrivals, and refunds with their purchases."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.functions.predicates import has, is_credit, is_purchase
 from cardflow.functions.times import day_of, span
 from cardflow.operators.messages import parse, usable
+from cardflow.session import observed
 from cardflow.sources.store import Transaction
 from cardflow.streaming.sink import Sink
 
@@ -46,9 +47,9 @@ def start_refund_pairing(transactions: DataFrame, sink: Sink, days: int = 30) ->
     """
 
     def pair(batch: DataFrame, changes: Transaction) -> None:
-        history, dates = changes.store.read_or_empty(_REFUND_SIDES, like=batch), Observation()
-        bounds = F.min("day").alias("first"), F.max("day").alias("last")
-        new = changes.append(_REFUND_SIDES, batch.observe(dates, *bounds))
+        history = changes.store.read_or_empty(_REFUND_SIDES, like=batch)
+        batch, dates = observed(batch, first=F.min("day"), last=F.max("day"))
+        new = changes.append(_REFUND_SIDES, batch)
         first, last = (F.lit(dates.get[end]).cast("date") for end in ("first", "last"))
         old = history.where(F.col("day").between(F.date_sub(first, days), F.date_add(last, days)))
         pairs = _pairs(new.unionByName(old), new, days).union(_pairs(new, old, days))

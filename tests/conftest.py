@@ -9,6 +9,7 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that gives a failed task a second attempt, as a cluster would."""
     folder = tmp_path_factory.mktemp("spark")
     java_options = [
         f"-Dderby.stream.error.file={folder}/derby.log",
@@ -19,7 +20,7 @@ def spark(tmp_path_factory):
     ]
     session = build_session(
         "tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -26,7 +26,7 @@ from tests.support import assert_rows, records, settings, table, tuples
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    characters = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "😀"]
+    characters = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "\0", "\ufeff", "😀"]
     texts = ["".join(text) for n in range(5) for text in itertools.product(characters, repeat=n)]
     rows = [(n, text, -0.5) for n, text in enumerate([*texts, "NULL", "long " * 50_000])]
     customers = table(spark, CUSTOMERS, "customer_id name annual_income", *rows)
@@ -70,7 +70,7 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_pat
     (tmp_path / "cards" / "more.csv").write_text("\n".join(lines[2000:2500]) + "\n")
     with gzip.open(tmp_path / "cards_02.csv.gz", "wt") as compressed:
         compressed.write("\n".join(lines[2500:]) + "\n")
-    (tmp_path / "cards_updated.csv").write_text("not part of a drop")
+    (tmp_path / "cards_lost.csv").write_text("not part of a drop")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         found = tuples(read_drop(spark, str(tmp_path)), "line_id line table_name")
     assert found == [(number, line, "cards") for number, line in enumerate(lines, 1)]

@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cardflow import catalog, cli
@@ -14,7 +15,7 @@ from cardflow.sources.csv_results import write_csv
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.folder_store import FolderStore
 from cardflow.sources.jdbc_store import JdbcStore
-from tests.support import assert_matches_sql, records, table, tuples
+from tests.support import assert_matches_sql, records, small_slices, table, tuples
 
 ACCOUNT = "card_id, customer_id, current_balance, credit_limit, credit_score"
 # The served card after the drop below: 400 + 400 + 200, and a usage of 100 percent.
@@ -70,6 +71,25 @@ def test_authorization_stores_every_row_in_the_ledger_or_the_quarantine(spark, d
     assert sorted(ledger + rejected) == tuples(data.card_transactions, "seq")
 
 
+def test_tasks_that_die_midway_change_neither_ledger_nor_count(spark, data, awkward_dir, tmp_path):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    class FailingStore(FolderStore):
+        def refresh(self, **tables):
+            frail = {n: t.mapInArrow(die_on_first_attempt, t.schema) for n, t in tables.items()}
+            return super().refresh(**frail)
+
+    store = FailingStore(spark, tmp_path)
+    with small_slices(spark, 40):
+        processed = authorize.run_authorization(data.card_transactions, data, store)
+    expected = catalog.expected_sql("authorize_transactions")
+    assert processed == assert_matches_sql(store.read(authorize.LEDGER), expected, awkward_dir)
+
+
 def test_settling_again_replaces_the_result_files(data, awkward_dir, tmp_path):
     for _ in range(2):
         result = settle.run_settlement(data.stream_ledger, data, str(tmp_path))
@@ -164,7 +184,7 @@ def test_the_whole_system_resumes_between_stages(spark, drop, tmp_path, monkeypa
     for _ in range(2):
         cli.main(arguments)
         assert tuples(serve.served_accounts(store)) == SERVED
-    for name, accepted in [("stream_transactions", "pending"), ("batch_transactions", "approved")]:
+    for name, accepted in [("ledger", "pending"), ("settled_ledger", "approved")]:
         statuses = {row["transaction_id"]: row["status"] for row in exported(output / name)}
         assert statuses == {"9": accepted, "8": "declined", "7": accepted}
     rejected = FolderStore(spark, output / "work/tables").read("rejected_messages")
@@ -179,14 +199,38 @@ def test_the_commands_run_one_by_one_against_a_database(spark, drop, tmp_path, c
         f"consume --topic {tmp_path}/topic --store {database} --work {tmp_path}/work"
         f" --checkpoint {tmp_path}/checkpoint",
         f"settle --ledger {tmp_path}/work --store {database} --output {tmp_path}/results",
-        f"serve --store {database} --cards {tmp_path}/results/cards_updated"
-        f" --customers {tmp_path}/results/customers_updated",
+        f"serve --store {database} --cards {tmp_path}/results/settled_cards"
+        f" --customers {tmp_path}/results/settled_customers",
     ]:
         cli.main(command.split())
     assert "Processed 3 transactions" in capsys.readouterr().out
     assert tuples(serve.served_accounts(JdbcStore(spark, database))) == SERVED
 
 
+@pytest.mark.parametrize(
+    "commands",
+    [
+        ["cycle --transactions {rows} --work {work}"],
+        ["authorize --transactions {rows} --work {work}", "settle-in-place --ledger {work}"],
+    ],
+    ids=["cycle", "authorize and settle in place"],
+)
+def test_the_commands_for_a_table_of_transactions(masters, awkward_dir, tmp_path, commands):
+    paths = {"rows": f"{awkward_dir}/card_transactions.parquet", "work": tmp_path / "work"}
+    for command in commands:
+        cli.main([*command.format(**paths).split(), "--store", masters.folder.path])
+    expected = f"SELECT {ACCOUNT} FROM {{authorize_settle_serve}} WHERE base = 'opening'"
+    assert_matches_sql(serve.served_accounts(masters), catalog.expand_sql(expected), awkward_dir)
+
+
+def test_a_ledger_in_one_csv_file_is_settled(masters, tmp_path):
+    ledger = tmp_path / "ledger.csv"
+    ledger.write_text(",".join(LEDGER_FILE.names) + "\r\n1,1,Shop,,5.5,,purchase,,pending,5.5\r\n")
+    cli.main(f"settle --ledger {ledger} --store {masters.folder.path} --output {tmp_path}".split())
+    (row,) = exported(tmp_path / settle.SETTLED_LEDGER_FILES)
+    assert (row["amount"], row["status"]) == ("5.50", "approved")
+
+
 def test_a_query_runs_from_the_command_line(spark, awkward_dir, tmp_path):
     cli.main(["query", "processed_counts", "--data", awkward_dir, "--save", f"{tmp_path}/counts"])
     assert tuples(spark.read.parquet(f"{tmp_path}/counts"), "processed") == [(600,)]

@@ -1,6 +1,7 @@
 """Both kinds of store behave alike. The database is Derby, embedded in the test's own JVM."""
 
 import uuid
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -100,6 +101,18 @@ def test_master_tables_come_back_unchanged_from_a_database(spark, awkward_dir):
     assert_matches_sql(result, catalog.expected_sql("refresh_and_scan_store"), awkward_dir)
 
 
+def test_a_table_made_by_others_keeps_its_own_column_types_and_spelling(spark):
+    store = embedded_database(spark)
+    theirs = "CARD_ID int, CREDIT_LIMIT double, CURRENT_BALANCE double"
+    spark.createDataFrame([(1, 500.0, 0.1 + 0.2)], theirs).write.jdbc(store.url, "cards")
+    assert tuples(store.read("cards")) == [(1, 500, Decimal("0.30"))]
+    with store.transaction() as changes:
+        limits = cards(spark, (1, "", 400)).select("card_id", "credit_limit")
+        changes.update("cards", limits, ["card_id"])
+    assert store.read("cards").columns == ["card_id", "credit_limit", "current_balance"]
+    assert tuples(spark.read.jdbc(store.url, "cards")) == [(1, 400.0, 0.1 + 0.2)]
+
+
 def test_patches_are_folded_in_and_earlier_readers_keep_their_version(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folder_store, "MAX_PATCHES", 2)
     store = FolderStore(spark, tmp_path).refresh(cards=cards(spark, (0, "a", 0)))
