@@ -1,13 +1,23 @@
-"""Keeping the optimizer from repeating a costly expression."""
+"""Columns that the optimizer can't see through, made by a generator of exactly one row.
 
-from pyspark.sql import Column
+Catalyst pushes a filter below a projection by copying the projected expression into it, once for
+every mention, and it fuses neighboring projections into one Java method, which the JVM stops
+compiling at 8 KB. It does neither across a generator.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """The same value, for `select` or `withColumn`, behind a generator of exactly one row.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    for every mention. It can't push one below the generator that makes the column.
-    """
+    """The same value, for use in `select` or `withColumn`."""
     return F.explode_outer(F.array(value))
+
+
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns` with each column `computed_once`. The new columns come first."""
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    others = (name for name in rows.columns if name not in columns)
+    return rows.select(F.inline(F.array(computed)), *others)

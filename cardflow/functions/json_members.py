@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MAY_HOLD_NUMBER = r'"\s*:\s*-?[0-9]'
+_MAY_HOLD_FRACTION = r":\s*+-?[0-9]++[.eE]"
 _UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])"
 
 
 def _quote_numbers(payload: Column) -> Column:
-    """Put bare numbers in quotes, because `from_json` would pass them through a double."""
+    """Put bare numbers in quotes, because `from_json` would pass fractions through a double."""
     quoted = F.regexp_replace(payload, _UP_TO_NUMBER + _NUMBER, '$1"$2"')
-    return F.when(payload.rlike(_MAY_HOLD_NUMBER), quoted).otherwise(payload)
+    return F.when(payload.rlike(_MAY_HOLD_FRACTION), quoted).otherwise(payload)
 
 
 def text_members(payload: Column, names: Sequence[str]) -> Column:

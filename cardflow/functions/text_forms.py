@@ -16,20 +16,16 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-_INTEGER = r"([+-]?[0-9]+)(?:\.0*)?"
+_INTEGER = r"[+-]?[0-9]+(?:\.0*)?"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-# Spark's decimal cast fails outright on an enormous exponent, so those never reach it: they
-# stand either for zero or for a number out of range.
-_NUMBER = rf"({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?)"
-_VANISHING_NUMBER = rf"^ *(?:[+-]?(?:0++\.?0*+|\.0++)[eE]\+?|{_MANTISSA}[eE]-)[0-9]+ *\z"
+# Spark's decimal cast rejects `0e99` and fails outright on an enormous exponent, so neither reaches
+# it. Such a number is zero or else out of range.
+_VANISHING_NUMBER = rf"(?=[+-]?[0.]+[eE]|[^eE]*+[eE]-){_MANTISSA}[eE][+-]?[0-9]+"
+_NUMBER = rf"(?![+-]?[0.]+[eE]){_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def _cast_if(text: Column, form: str, kind: DataType) -> Column:
-    return F.regexp_extract(text, rf"^ *{form} *\z", 1).try_cast(kind)
-
-
 def typed(text: Column, kind: DataType) -> Column:
     """Read `text` as a value of type `kind`, or null if it doesn't fit.
 
@@ -37,20 +33,26 @@ def typed(text: Column, kind: DataType) -> Column:
     - Decimal: a sign, ASCII digits, point and exponent; halves are rounded away from zero.
     - Date and time: `yyyy-MM-dd` and `yyyy-MM-dd HH:mm:ss`, which must exist in the calendar.
     """
-    if isinstance(kind, StringType):
-        return text
-    if isinstance(kind, IntegralType):
-        return _cast_if(text, _INTEGER, kind)
-    if isinstance(kind, DecimalType):
-        zero = F.when(text.rlike(_VANISHING_NUMBER) & (text.try_cast("double") == 0), 0)
-        return F.coalesce(_cast_if(text, _NUMBER, kind), zero.cast(kind))
-    if isinstance(kind, DateType):
-        return _cast_if(text, f"({_DATE})", kind)
-    if isinstance(kind, TimestampNTZType):
-        return _cast_if(text, f"({_DATE} {_CLOCK})", kind)
-    raise TypeError(f"no text form is defined for {kind.simpleString()}")
+
+    def has_form(form: str) -> Column:
+        return text.rlike(rf"^ *{form} *\z")
+
+    match kind:
+        case StringType():
+            return text
+        case IntegralType():
+            castable = F.when(has_form(_INTEGER), F.substring_index(text, ".", 1))
+        case DecimalType():
+            castable = F.when(has_form(_NUMBER), text).when(has_form(_VANISHING_NUMBER), "0")
+        case DateType():
+            castable = F.when(has_form(_DATE), text)
+        case TimestampNTZType():
+            castable = F.when(has_form(f"{_DATE} {_CLOCK}"), text)
+        case _:
+            raise TypeError(f"no text form is defined for {kind.simpleString()}")
+    return castable.try_cast(kind)
 
 
 def empty_as_null(text: Column) -> Column:
     """Null for the empty string; blanks and "0" are values and stay."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))

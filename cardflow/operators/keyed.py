@@ -5,20 +5,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.barriers import with_computed
+from cardflow.functions.predicates import has
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
-) -> DataFrame:
+Keys = str | Sequence[str]
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """Join `rows` to a `table` with one row per key, so that a busy key can be split.
 
-    Adaptive execution broadcasts `table` if it turns out small and otherwise splits the skewed
-    partitions of `rows`, but only when both sides come straight from a shuffle. A table that was
-    just grouped by the same keys would be joined in place, with the busy key in one task. Passing
-    its keys through a generator gives it the shuffle of its own that makes the split possible.
+    Adaptive execution broadcasts `table` if it turns out small, and otherwise splits the skewed
+    partitions of `rows`. But it leaves a busy key in one task if the join shares its partitioning
+    with a grouping by the same keys just before or after it. Passing the keys through a generator,
+    on the way in and on the way out, hides that partitioning from the planner.
+
+    Args:
+        how: `left`, `left_semi` or `inner`. An inner lookup runs as a left join and a filter, so
+            that a poor size estimate can't make `rows` the side that is broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    values = [name for name in table.columns if name not in keys]
-    return rows.join(table.select(F.inline(F.array(F.struct(*keys))), *values), keys, how)
+    table = _regenerated(table, keys)
+    if how != "inner":
+        return _regenerated(rows.join(table, keys, how), keys)
+    joined = rows.where(has(*keys)).join(table.withColumn("_found", F.lit(True)), keys, "left")
+    return _regenerated(joined, [*keys, "_found"]).where("_found").drop("_found")
+
+
+def _regenerated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return with_computed(rows, {name: F.col(name) for name in columns})
 
 
 def named_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

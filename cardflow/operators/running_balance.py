@@ -14,9 +14,9 @@ The slices of a busy card are walked in parallel too, once their opening balance
    far off its opening may be before any of its steps would change. A pass over those reports
    confirms what it can, and the other stretches are relayed again from a better guess.
 
-Far below the limit a stretch tolerates a wide range of guesses, and at the limit it forgets where
-it started within about a million rows, so a few passes confirm any number of stretches. Each pass
-confirms at least one more, and nothing unconfirmed is ever used.
+Far below the limit a stretch tolerates a wide range of guesses, and at the limit, with ordinary
+amounts, it forgets where it started within a few hundred thousand rows. So a few passes usually
+confirm all stretches. Each pass confirms at least one more, and nothing unconfirmed is ever used.
 
 The functions that run in tasks are nested ones, which Spark ships by value, so executors don't
 need this package installed.

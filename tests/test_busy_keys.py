@@ -99,10 +99,11 @@ def test_a_key_may_have_thousands_of_slices(spark):
     assert scanned.where("before = place").count() == 20_000
 
 
-def test_a_lookup_in_a_grouped_table_splits_the_busy_key(spark, capsys):
+def test_a_lookup_between_two_groupings_splits_the_busy_key(spark, capsys):
     rows = skewed(spark, 60_000)
-    with settings(spark, SHUFFLED_JOINS):
-        assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), "key"), capsys)
+    looked_up = lookup(rows, rows.groupBy("key").count(), "key")
+    with settings(spark, SHUFFLED_JOINS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": False}):
+        assert "skew=true" in final_plan(looked_up.groupBy("key").sum("place", "count"), capsys)
 
 
 def one_busy_card(spark, amounts: list[float], limit: int):
