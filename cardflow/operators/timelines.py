@@ -9,6 +9,7 @@ busy, the plan is the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -136,7 +137,7 @@ class Timelines:
     slice_rows: int = DEFAULT_SLICE_ROWS
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timelines":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Find the busy keys and their cuts, in one pass over the key and order columns.
 
         Cuts affect only speed, so `rows` may be any cheap superset of the rows to be processed.
@@ -165,10 +166,29 @@ class Timelines:
         """The columns whose values mark the rows that one task takes together."""
         return [*self.keys, SLICE] if self.has_busy_keys else list(self.keys)
 
-    def uncut(self) -> "Timelines":
+    def uncut(self) -> Self:
         """The same keys and order without slices, for rows known to be of quiet keys."""
         return Timelines(self.keys, self.order)
 
+    def refined(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Timelines of the same rows by the same or finer keys, in any order.
+
+        If no key is busy here, none can be there, and the search for cuts is saved.
+        """
+        return self.of(rows, keys, order) if self.has_busy_keys else Timelines((*keys,), (*order,))
+
+    def apart(self, rows: DataFrame, job: Callable[[DataFrame, Self], DataFrame]) -> DataFrame:
+        """Run `job` on the quiet keys' rows with `uncut` timelines, and on the busy keys' rows.
+
+        This reads `rows` twice. It is worth that if slices would cost the job extra shuffles.
+        """
+        if not self.has_busy_keys:
+            return job(rows, self)
+        marked = _join_bounded(rows, self.cuts, self.keys)
+        quiet = marked.where(F.col(_CUTS).isNull()).drop(_CUTS)
+        busy = marked.where(F.col(_CUTS).isNotNull()).drop(_CUTS)
+        return job(quiet, self.uncut()).unionByName(job(busy, self))
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the `SLICE` column, if any key is busy, by binary search in the key's cuts."""
         if not self.has_busy_keys:

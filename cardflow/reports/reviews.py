@@ -13,7 +13,7 @@ from cardflow.functions.times import month_of
 from cardflow.operators.authorization import authorize, card_terms
 from cardflow.operators.keyed import lookup
 from cardflow.operators.settlement import cut_limits, net_by_card, with_new_scores
-from cardflow.operators.timelines import SLICE, Timelines, sum_overall
+from cardflow.operators.timelines import Timelines, sum_overall
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.reports.ledger import verdict_tallies
 from cardflow.schemas import MONEY, MONEY_TOTAL
@@ -78,13 +78,11 @@ def repeated_reviews(
     Most customers' cards are shuffled once and stay together through all reviews. Only the cards
     of customers with too many for one task are summed and written anew for each review.
     """
-    timelines = Timelines.of(cards, ["customer_id"], ["card_id"])
     owners = customers.select("customer_id", "credit_score", F.lit(True).alias("owner_is_known"))
-    accounts = cards.select("card_id", "customer_id", "credit_limit", "current_balance")
-    rows = timelines.attach(accounts, owners).where("owner_is_known")
-    rows = rows.withColumn("last_change_round", F.lit(None).cast("int"))
 
-    def review_all(rows: DataFrame, timelines: Timelines) -> DataFrame:
+    def review_all(accounts: DataFrame, timelines: Timelines) -> DataFrame:
+        rows = timelines.attach(accounts, owners).where("owner_is_known")
+        rows = rows.withColumn("last_change_round", F.lit(None).cast("int"))
         for number in range(1, reviews + 1):
             rows = _review(rows, timelines, number, policy)
             rows = materialize(rows, "review") if timelines.has_busy_keys else rows
@@ -92,10 +90,8 @@ def repeated_reviews(
             "card_id", "customer_id", "credit_limit", "credit_score", "last_change_round"
         )
 
-    if not timelines.has_busy_keys:
-        return review_all(rows, timelines)
-    quiet, busy = rows.where(F.col(SLICE) == 0), rows.where(F.col(SLICE) > 0)
-    return review_all(quiet, timelines.uncut()).union(review_all(busy, timelines))
+    accounts = cards.select("card_id", "customer_id", "credit_limit", "current_balance")
+    return Timelines.of(accounts, ["customer_id"], ["card_id"]).apart(accounts, review_all)
 
 
 def _review(cards: DataFrame, timelines: Timelines, number: int, policy: Policy) -> DataFrame:

@@ -92,10 +92,7 @@ def authorize_as_of(
     by_time = Timelines.of(events, ["card_id"], order)
     rows = by_time.scan(events, in_force=last_before(F.col("change"))).where("is_transaction")
 
-    # The same cards are busy in either order, so without any the second search is saved.
-    by_arrival = Timelines(("card_id",), ("seq",))
-    if by_time.has_busy_keys:
-        by_arrival = arrival_order(transactions)
+    by_arrival = by_time.refined(transactions, ["card_id"], ["seq"])
     rows = by_arrival.attach(rows, terms.withColumn("card_is_known", F.lit(True)))
     limit = F.when(has("in_force", "card_is_known"), F.col("in_force.credit_limit"))
     rows = rows.withColumn("credit_limit", limit.otherwise(F.col("credit_limit")))

@@ -78,11 +78,9 @@ def amount_outliers(transactions: DataFrame, deviations: int = 10, at_least: int
     excess, spread = F.col("amount") - F.col("median_amount"), F.col("median_deviation")
     rows = _with_median(purchases, by_amount, "median_amount").where(F.col("size") >= at_least)
     rows = rows.withColumn("deviation", F.abs(excess))
-
-    by_deviation = Timelines(("card_id",), ("deviation", "seq"))
     if by_amount.has_busy_keys:
         rows = materialize(rows, "deviations")
-        by_deviation = Timelines.of(rows, by_deviation.keys, by_deviation.order)
+    by_deviation = by_amount.refined(rows, ["card_id"], ["deviation", "seq"])
     return (
         _with_median(rows, by_deviation, "median_deviation")
         .where((spread > 0) & (excess > spread * deviations))

@@ -1,7 +1,5 @@
 """How fast and how far apart a card is being used."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from cardflow.operators.timelines import (
     previous_row,
     sum_before,
 )
-from cardflow.schemas import MONEY, MONEY_TOTAL
+from cardflow.schemas import MONEY_TOTAL
 
 FEATURES = ["count_1h", "count_24h", "amount_24h", "seconds_since_previous", "new_merchant"]
 
@@ -29,52 +27,55 @@ def with_velocity(transactions: DataFrame) -> DataFrame:
     day later, and one sorted pass reads the totals just ahead of whatever happens at that time.
     """
     rows = transactions.where(has("card_id", "timestamp", "amount"))
-    time, amount, nothing = F.col("timestamp"), F.col("amount"), F.lit(Decimal(0))
+    events = _events(rows.select("card_id", "seq", "timestamp", "amount"))
+    return Timelines.of(events, ["card_id"], ["at", "is_change", "seq"]).apart(rows, _with_features)
+
+
+def _events(rows: DataFrame) -> DataFrame:
+    """Four events for each row: its reading of the totals, and its three changes to them."""
+    time, amount = F.col("timestamp"), F.col("amount")
 
-    def event(at: Column, hour: int, day: int, money: Column, row: Column | None = None) -> Column:
+    def event(at: Column, hour: int, day: int, row: Column | None = None) -> Column:
         return F.struct(
             at.alias("at"),
             F.lit(row is None).alias("is_change"),
             F.lit(hour).alias("hour"),
             F.lit(day).alias("day"),
-            money.cast(MONEY).alias("money"),
-            (F.lit(None) if row is None else row).alias("row"),
+            F.lit(row).alias("row"),
         )
 
-    def events(rows: DataFrame) -> DataFrame:
-        of_row = F.array(
-            event(time, 0, 0, nothing, F.struct(*rows.columns)),
-            event(time, +1, +1, amount),
-            event(time + span(hours=1), -1, 0, nothing),
-            event(time + span(hours=24), 0, -1, -amount),
-        )
-        return rows.select("card_id", "seq", F.inline(of_row))
+    events = F.array(
+        event(time, 0, 0, F.struct(*rows.columns)),
+        event(time, +1, +1),
+        event(time + span(hours=1), -1, 0),
+        event(time + span(hours=24), 0, -1),
+    )
+    return rows.select("card_id", "seq", amount, F.inline(events))
+
 
-    order = ["at", "is_change", "seq"]
-    by_card = Timelines.of(events(rows.select("card_id", "seq", time, amount)), ["card_id"], order)
-    if by_card.has_busy_keys:
-        by_merchant = Timelines.of(rows, ["card_id", "merchant_name"], ["timestamp", "seq"])
-    else:
+def _with_features(rows: DataFrame, by_card: Timelines) -> DataFrame:
+    time, day, amount = F.col("timestamp"), F.col("day"), F.col("amount")
+    by_merchant = by_card.refined(rows, ["card_id", "merchant_name"], ["timestamp", "seq"])
+    if not by_card.has_busy_keys:
         # One shuffle then serves both scans, and the events are made behind it.
-        by_merchant = Timelines(("card_id", "merchant_name"), ("timestamp", "seq"))
         rows = rows.repartition("card_id")
 
     seen_before = F.coalesce(F.col("first_visit") < time, F.lit(False))
     visits = by_merchant.scan(rows, first_visit=min_before(time))
     visits = visits.withColumn("new_merchant", F.when(has("merchant_name"), ~seen_before))
     totals = by_card.scan(
-        events(visits.drop("first_visit")),
+        _events(visits.drop("first_visit")),
         count_1h=sum_before(F.col("hour")),
-        count_24h=sum_before(F.col("day")),
-        amount_24h=sum_before(F.col("money")),
-        previous_time=max_before(F.when(F.col("day") > 0, F.col("at"))),
+        count_24h=sum_before(day),
+        amount_24h=sum_before(F.when(day > 0, amount).when(day < 0, -amount)),
+        previous_time=max_before(F.when(day > 0, F.col("at"))),
     )
     return (
         totals.where(~F.col("is_change"))
         .select("row.*", "count_1h", "count_24h", "amount_24h", "previous_time")
         .withColumn("amount_24h", F.col("amount_24h").cast(MONEY_TOTAL))
         .withColumn("seconds_since_previous", seconds_between(F.col("previous_time"), time))
-        .select(*transactions.columns, *FEATURES)
+        .select(*rows.columns, *FEATURES)
     )
 
 
