@@ -11,11 +11,11 @@ from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cardflow import catalog
+from cardflow.operators.authorization import with_sequence
 from cardflow.plans import authorize, cycle, load, posting, publish, serve, settle
-from cardflow.schemas import CARD_TRANSACTIONS, LEDGER
+from cardflow.schemas import LEDGER
 from cardflow.session import build_session
 from cardflow.sources.csv_results import read_csv
 from cardflow.sources.files import Location
@@ -49,17 +49,13 @@ def _topic(spark: SparkSession, address: str) -> Topic:
     return FolderTopic(spark, address)
 
 
-def _table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if any(name.endswith(".csv") for name in Location(spark, path).names()):
-        return read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def _ledger(spark: SparkSession, address: str) -> DataFrame:
     store = _store(spark, address)
-    if store.has(authorize.LEDGER):
+    if isinstance(store, JdbcStore) or store.has(authorize.LEDGER):
         return store.read(authorize.LEDGER)
-    return _table(spark, address, LEDGER)
+    if any(name.endswith(".csv") for name in Location(spark, address).names()):
+        return read_csv(spark, address, LEDGER)
+    return spark.read.parquet(address)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -82,7 +78,7 @@ def _consume(spark: SparkSession, args: Arguments) -> None:
 
 def _authorize(spark: SparkSession, args: Arguments) -> None:
     """Authorize a whole table of transactions."""
-    transactions = spark.read.schema(CARD_TRANSACTIONS).parquet(args.transactions)
+    transactions = with_sequence(spark.read.parquet(args.transactions), args.order_by)
     masters, work = _store(spark, args.store), _store(spark, args.work)
     print(f"Processed {authorize.run_authorization(transactions, masters, work)} transactions")
 
@@ -108,7 +104,7 @@ def _serve(spark: SparkSession, args: Arguments) -> None:
 
 def _cycle(spark: SparkSession, args: Arguments) -> None:
     """Authorize a table of transactions, settle the ledger and serve the results."""
-    transactions = spark.read.schema(CARD_TRANSACTIONS).parquet(args.transactions)
+    transactions = with_sequence(spark.read.parquet(args.transactions), args.order_by)
     cycle.run_cycle(transactions, _store(spark, args.store), _store(spark, args.work), args.base)
 
 
@@ -136,7 +132,8 @@ _OPTIONS = {
     "checkpoint": dict(required=True, help="folder for the stream's position"),
     "every": dict(help='keep running, at an interval such as "30 seconds"'),
     "live": dict(action="store_true", help="keep the stored card balances current"),
-    "transactions": dict(required=True, help="Parquet table of transactions with their seq"),
+    "transactions": dict(required=True, help="Parquet table of transactions"),
+    "order-by": dict(default="seq", help="their column that gives the arrival order"),
     "ledger": dict(required=True, metavar="STORE|TABLE", help="the ledger to settle"),
     "output": dict(required=True, help="folder for the result files"),
     "cards": dict(help="CSV result files of cards"),
@@ -164,11 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "source", "store", "multiline")
     command("publish", _publish, "source", "topic", "multiline")
     command("consume", _consume, "topic", "store", "work", "checkpoint", "every", "live")
-    command("authorize", _authorize, "transactions", "store", "work")
+    command("authorize", _authorize, "transactions", "order-by", "store", "work")
     command("settle", _settle, "ledger", "store", "output")
     command("settle-in-place", _settle_in_place, "ledger", "store")
     command("serve", _serve, "store", "cards", "customers")
-    command("cycle", _cycle, "transactions", "store", "work", "base")
+    command("cycle", _cycle, "transactions", "order-by", "store", "work", "base")
     query, queries = command("query", _query, "data", "save"), catalog.queries()
     query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
     purposes = (f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())

@@ -60,6 +60,15 @@ def screen(transactions: DataFrame, terms: DataFrame, policy: Policy = DEFAULT_P
     return flagged.select("seq", "transaction_id", *checks, hits.alias("rules_hit"))
 
 
+def with_sequence(transactions: DataFrame, order_by: str = "seq") -> DataFrame:
+    """A table of transactions in the declared types, with the integer column `order_by` as `seq`.
+
+    Rows of one card that tie in it are judged in no defined order.
+    """
+    ordered = transactions.withColumn("seq", F.col(order_by))
+    return ordered.select(*(F.col(field.name).cast(field.dataType) for field in CARD_TRANSACTIONS))
+
+
 def arrival_order(transactions: DataFrame) -> Timelines:
     """Each card's rows in `seq` order. Verdicts follow arrival, never the time of sale."""
     return Timelines.of(transactions, ["card_id"], ["seq"])

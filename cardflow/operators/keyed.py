@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.barriers import with_computed
+from cardflow.functions.barriers import computed_once, with_computed
 from cardflow.functions.predicates import has
 
 Keys = str | Sequence[str]
@@ -20,19 +20,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     on the way in and on the way out, hides that partitioning from the planner.
 
     Args:
-        how: `left`, `left_semi` or `inner`. An inner lookup runs as a left join and a filter, so
-            that a poor size estimate can't make `rows` the side that is broadcast.
+        how: `left`, `left_semi` or `inner`.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    table = _regenerated(table, keys)
-    if how != "inner":
-        return _regenerated(rows.join(table, keys, how), keys)
-    joined = rows.where(has(*keys)).join(table.withColumn("_found", F.lit(True)), keys, "left")
-    return _regenerated(joined, [*keys, "_found"]).where("_found").drop("_found")
+    fresh_keys = {key: F.col(key) for key in keys}
+    rows = rows if how == "left" else rows.where(has(*keys))
+    return with_computed(join_onto(rows, with_computed(table, fresh_keys), keys, how), fresh_keys)
+
 
+def join_onto(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join in which no size estimate, however poor, makes `rows` the side that is broadcast.
 
-def _regenerated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return with_computed(rows, {name: F.col(name) for name in columns})
+    To that end an inner join runs as a left join and a filter that the optimizer can't fold back.
+    """
+    if how != "inner":
+        return rows.join(table, keys, how)
+    joined = rows.join(table.withColumn("_found", F.lit(True)), keys, "left")
+    marked = joined.withColumn("_found", computed_once(F.col("_found")))
+    return marked.where("_found").drop("_found")
 
 
 def named_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

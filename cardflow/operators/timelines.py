@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardflow.functions.barriers import computed_once
+from cardflow.operators.keyed import join_onto
 
 SLICE_ROWS_SETTING = "spark.cardflow.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
@@ -201,8 +202,8 @@ class Timelines:
             rows = rows.withColumn(SLICE, F.when(is_past, number + 2**power).otherwise(number))
         return rows.drop(_CUTS).withColumn(SLICE, computed_once(number))
 
-    def attach(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
-        """Slice `rows` and left-join a table that has one row per key.
+    def attach(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
+        """Slice `rows` and join a table that has one row per key.
 
         The slice serves as the join's salt: a busy key's row is repeated for each of its slices.
         The result is partitioned by `unit`, so a window over it needs no second shuffle.
@@ -212,7 +213,7 @@ class Timelines:
             every_slice = F.explode(F.coalesce(numbers, F.array(F.lit(0))))
             per_key = _join_bounded(per_key, self.cuts, self.keys)
             per_key = per_key.withColumn(SLICE, every_slice).drop(_CUTS)
-        return self.sliced(rows).repartition(*self.unit).join(per_key, self.unit, "left")
+        return join_onto(self.sliced(rows).repartition(*self.unit), per_key, self.unit, how)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, computed along each key's timeline.

@@ -1,9 +1,10 @@
 """Jobs that chain several stages and can be restarted between any two of them.
 
-Each stage commits its result to a work store and is skipped if that result is already there. So
-running again with the same work store resumes a run, and a new work store starts a new one.
+Each stage commits its result to a work store and is skipped if that result is already there, so
+running an interrupted job again resumes it.
 """
 
+import secrets
 from functools import partial
 from typing import Literal
 
@@ -14,7 +15,7 @@ from cardflow.operators.settlement import Settlement, approve_pending
 from cardflow.plans.authorize import LEDGER, run_authorization
 from cardflow.plans.load import run_load
 from cardflow.plans.publish import run_publish
-from cardflow.plans.serve import serve
+from cardflow.plans.serve import serve, stage_results
 from cardflow.plans.settle import LEDGER_FILES, export_settlement, prepare_settlement
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.schemas import LEDGER_FILE
@@ -29,12 +30,15 @@ from cardflow.streaming.sink import Sink
 PostingBase = Literal["opening", "live"]
 POSTING_BASES = ("opening", "live")
 SETTLED_LEDGER = "settled_ledger"
+_CYCLE_ID = "cycle_id"
 
 
 def ledger_stages(
     transactions: DataFrame, masters: TableSource, work: Store, policy: Policy = DEFAULT_POLICY
 ) -> None:
-    """Bring `ledger` and `settled_ledger` into the work store, unless they are there already."""
+    """Give the work store its id, `ledger` and `settled_ledger`, unless it has them already."""
+    if work.mark(_CYCLE_ID) is None:
+        work.set_mark(_CYCLE_ID, secrets.randbits(63))
     if not work.has(LEDGER):
         run_authorization(transactions, masters, work, policy)
     if not work.has(SETTLED_LEDGER):
@@ -58,9 +62,12 @@ def run_cycle(
     work: Store,
     base: PostingBase = "opening",
     policy: Policy = DEFAULT_POLICY,
-) -> Settlement:
+) -> None:
     """Authorize `transactions` against the target's cards and customers, settle, and write back.
 
+    Each cycle needs a work store of its own. The target records which cycles it has been served,
+    so repeating a finished one does nothing, even after later ones.
+
     Args:
         base: The balances that settlement posts onto. With `opening`, each accepted amount counts
             once. With `live`, it is added to the balance that authorization left and so counts
@@ -69,9 +76,12 @@ def run_cycle(
     if base not in POSTING_BASES:
         raise ValueError(f"base must be one of {POSTING_BASES}, not {base!r}")
     ledger_stages(transactions, target, work, policy)
-    result = _settle_stage(work, target, base, policy)
-    serve(target, cards=result.cards, customers=result.customers)
-    return result
+    served = f"served_cycle:{work.mark(_CYCLE_ID)}"
+    if not target.mark(served):
+        result = _settle_stage(work, target, base, policy)
+        with target.transaction() as changes:
+            stage_results(changes, cards=result.cards, customers=result.customers)
+            changes.set_mark(served, 1)
 
 
 def run_system(
@@ -85,24 +95,25 @@ def run_system(
     """Run everything from a CSV drop: load, publish, authorize as a stream, settle and serve.
 
     The folder `output` receives both ledgers and the updated cards and customers as header CSV.
-    Its subfolder `work` holds the topic, the stream's checkpoint and the work store, in which the
-    rejected messages are kept. Rejected CSV records go to `target`.
+    Each run has a work store `<output>/runs/<number>` with its topic, checkpoint and rejected
+    messages. Rejected CSV records go to `target`. After a finished run, the next starts afresh.
     """
-    work = FolderStore(spark, f"{output}/work/tables")
-    topic = FolderTopic(spark, f"{output}/work/topic")
+    runs = FolderStore(spark, f"{output}/runs")
+    number = (runs.mark("finished") or 0) + 1
+    folder = f"{output}/runs/{number}"
+    work, topic = FolderStore(spark, folder), FolderTopic(spark, f"{folder}/topic")
 
     def load() -> None:
         if not work.mark("loaded"):
             run_load(spark, source, target, multiline)
-            with work.transaction() as changes:
-                changes.set_mark("loaded", 1)
+            work.set_mark("loaded", 1)
 
     def publish() -> None:
         if topic.last_seq() is None:
             run_publish(spark, source, topic, multiline)
 
     run_together(spark, load, publish)
-    sink = Sink(work, f"{output}/work/checkpoint")
+    sink = Sink(work, f"{folder}/checkpoint")
     start_consumer(topic.stream(), target, sink, policy).awaitTermination()
     result = _settle_stage(work, target, "opening", policy)
     run_together(
@@ -111,4 +122,5 @@ def run_system(
         partial(export_settlement, result, output),
         partial(serve, target, cards=result.cards, customers=result.customers),
     )
+    runs.set_mark("finished", number)
     return result

@@ -78,10 +78,10 @@ def repeated_reviews(
     Most customers' cards are shuffled once and stay together through all reviews. Only the cards
     of customers with too many for one task are summed and written anew for each review.
     """
-    owners = customers.select("customer_id", "credit_score", F.lit(True).alias("owner_is_known"))
+    owners = customers.select("customer_id", "credit_score")
 
     def review_all(accounts: DataFrame, timelines: Timelines) -> DataFrame:
-        rows = timelines.attach(accounts, owners).where("owner_is_known")
+        rows = timelines.attach(accounts, owners, "inner")
         rows = rows.withColumn("last_change_round", F.lit(None).cast("int"))
         for number in range(1, reviews + 1):
             rows = _review(rows, timelines, number, policy)

@@ -119,7 +119,7 @@ def limit_cut_impact(
     )
 
     timelines = arrival_order(transactions)
-    rows = timelines.attach(transactions.where(can_be_judged()), terms).where(has("new_limit"))
+    rows = timelines.attach(transactions.where(can_be_judged()), terms, "inner")
     runs = {"credit_limit": F.array("old_limit", "new_limit")}
 
     def outcome_under(limit: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal, Protocol
+from typing import Literal, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,7 +110,12 @@ class Store(ABC):
         """The table, or no rows with the columns of `like` if it doesn't exist yet."""
         return self.read(table) if self.has(table) else like.limit(0)
 
-    def refresh(self, **tables: DataFrame) -> "Store":
+    def set_mark(self, name: str, value: int) -> None:
+        """Commit a mark on its own."""
+        with self.transaction() as changes:
+            changes.set_mark(name, value)
+
+    def refresh(self, **tables: DataFrame) -> Self:
         """Replace the content of all the given tables in one transaction."""
         with self.transaction() as changes:
             writes = (partial(changes.replace, table, rows) for table, rows in tables.items())

@@ -164,7 +164,7 @@ def test_a_cycle_resumes_between_stages_and_posts_nothing_twice(
     spark, data, masters, awkward_dir, tmp_path, monkeypatch
 ):
     work = FolderStore(spark, tmp_path / "work")
-    for stage in ("prepare_settlement", "serve"):
+    for stage in ("prepare_settlement", "stage_results"):
         fail_once(monkeypatch, cycle, stage)
         with pytest.raises(InterruptedError):
             cycle.run_cycle(data.card_transactions, masters, work)
@@ -187,8 +187,9 @@ def test_the_whole_system_resumes_between_stages(spark, drop, tmp_path, monkeypa
     for name, accepted in [("ledger", "pending"), ("settled_ledger", "approved")]:
         statuses = {row["transaction_id"]: row["status"] for row in exported(output / name)}
         assert statuses == {"9": accepted, "8": "declined", "7": accepted}
-    rejected = FolderStore(spark, output / "work/tables").read("rejected_messages")
-    assert [row["reason"] for row in records(rejected)] == ["bad_amount"]
+    for run in ("1", "2"):
+        rejected = FolderStore(spark, output / "runs" / run).read("rejected_messages")
+        assert [row["reason"] for row in records(rejected)] == ["bad_amount"]
 
 
 def test_the_commands_run_one_by_one_against_a_database(spark, drop, tmp_path, capsys):

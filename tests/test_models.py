@@ -16,6 +16,7 @@ from cardflow.operators.authorization import card_terms
 from cardflow.risk.labels import findings, fraud_rows
 from cardflow.schemas import CARD_TRANSACTIONS, CARDS, CUSTOMERS
 from cardflow.sources.dataset import Dataset
+from tests import awkward, planted
 from tests.support import assert_rows, table, tuples
 
 MARCH = date(2025, 3, 1)
@@ -26,6 +27,16 @@ def sample_dir(data_root):
     return f"{data_root}/sf0.1"
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    return awkward.write_dataset(tmp_path_factory.mktemp("planted"), planted.tables())
+
+
+@pytest.fixture(params=["sample_dir", "planted_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def frame(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
@@ -38,8 +49,8 @@ def area_under_roc(rows, score: str, label: str) -> float:
     return wins / (count * (~positive).sum())
 
 
-def test_fraud_scores_separate_later_fraud(spark, sample_dir):
-    scored = queries.fraud_score_model(spark, sample_dir)
+def test_fraud_scores_separate_later_fraud(spark, folder):
+    scored = queries.fraud_score_model(spark, folder)
     assert area_under_roc(scored, "fraud_score", "is_fraud") >= 0.8
 
 
@@ -59,19 +70,19 @@ def test_fraud_scores_ignore_later_labels_and_later_rows(spark, awkward_dir):
     assert_rows(scores(*changed), expected)
 
 
-def test_streamed_scores_equal_the_models_own_and_separate_fraud(spark, sample_dir):
-    data = Dataset(spark, sample_dir)
+def test_streamed_scores_equal_the_models_own_and_separate_fraud(spark, folder):
+    data = Dataset(spark, folder)
     terms = card_terms(data.cards, data.customers)
     model = fraud.train_row_model(data.card_transactions, data.fraud_labels, terms, MARCH)
     later = data.card_transactions.where(F.col("timestamp").cast("date") >= MARCH)
-    streamed = queries.stream_fraud_scoring(spark, sample_dir)
+    streamed = queries.stream_fraud_scoring(spark, folder)
     assert_rows(streamed, tuples(fraud.score_rows(model, later, terms)))
     labeled = streamed.join(findings(data.fraud_labels), "transaction_id")
     assert area_under_roc(labeled, "fraud_score", "is_fraud") >= 0.75
 
 
-def test_decline_scores_separate_later_declines(spark, sample_dir):
-    scored = queries.decline_risk_model(spark, sample_dir)
+def test_decline_scores_separate_later_declines(spark, folder):
+    scored = queries.decline_risk_model(spark, folder)
     assert area_under_roc(scored, "decline_score", "declined") >= 0.72
 
 
@@ -82,8 +93,8 @@ def test_decline_scores_are_defined_without_anything_to_learn_from(spark, awkwar
     assert frame(scored)["decline_score"].round(6).unique().tolist() == [0.5]
 
 
-def test_predicted_credit_scores_beat_the_mean(spark, sample_dir):
-    rows = frame(queries.credit_score_regression(spark, sample_dir))
+def test_predicted_credit_scores_beat_the_mean(spark, folder):
+    rows = frame(queries.credit_score_regression(spark, folder))
     train, test = (rows[rows["role"] == role] for role in ("train", "test"))
     error = np.linalg.norm(test["predicted_score"] - test["credit_score"])
     assert error <= 0.8 * np.linalg.norm(train["credit_score"].mean() - test["credit_score"])
@@ -101,8 +112,8 @@ def test_held_out_scores_affect_no_prediction(spark, awkward_dir):
     assert_rows(after, tuples(before))
 
 
-def test_segments_are_compact_and_settled(spark, sample_dir):
-    rows = frame(queries.customer_segments(spark, sample_dir))
+def test_segments_are_compact_and_settled(spark, folder):
+    rows = frame(queries.customer_segments(spark, folder))
     points = np.c_[np.log(rows["purchases"]), np.log(rows["mean_amount"]), rows["remote_share"]]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert sorted(set(rows["segment"])) == list(range(6))
@@ -136,8 +147,8 @@ def recommendation_hits(spark, folder: str) -> tuple[int, int]:
     return hits, popular_hits
 
 
-def test_recommendations_beat_the_most_popular_merchants(spark, sample_dir):
-    hits, popular_hits = recommendation_hits(spark, sample_dir)
+def test_recommendations_beat_the_most_popular_merchants(spark, folder):
+    hits, popular_hits = recommendation_hits(spark, folder)
     assert hits > popular_hits
 
 

@@ -10,6 +10,7 @@ from cardflow.operators.authorization import (
     card_terms,
     closing_balances,
     explain_declines,
+    with_sequence,
 )
 from cardflow.operators.settlement import settle
 from cardflow.policy import Policy, UsageBand
@@ -83,6 +84,12 @@ def test_the_first_broken_rule_declines_and_others_move_the_balance(ledger):
     assert tuples(ledger, "seq decline_reason pending_balance") == expected
 
 
+def test_another_column_can_give_the_arrival_order(transactions, cards, customers):
+    reversed_rows = with_sequence(transactions.where("seq < 3").drop("seq"), "transaction_id")
+    ledger = authorize(reversed_rows, card_terms(cards, customers))
+    assert tuples(ledger, "seq pending_balance") == [(98, 600), (99, 900), (100, 900)]
+
+
 def test_a_later_filter_hides_no_row_from_the_running_balance(transactions, cards, customers):
     judged = authorize(transactions, card_terms(cards, customers))
     assert tuples(judged.where(F.col("seq") == 2), "pending_balance") == [(1000,)]
