@@ -10,6 +10,8 @@ from cardflow.operators.timelines import Timelines, sum_before
 from cardflow.sources.scratch import materialize
 
 _PAIR = ["small_id", "large_id", "small_size", "large_size"]
+# Up to this many members may be in every set without making a candidate of any dissimilar pair.
+_WIDESPREAD = 8
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -17,9 +19,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
 
     This is a prefix filter with a count test (Chaudhuri et al., 2006; Wang et al., 2012). Members
     are ranked within each set, the most widespread first. Two sets that must share n members share
-    at least n - h outside the first h of either, so with h = n / 2 the widespread members, which
-    would pair everything with everything, take no part in the search. Only sets of comparable size
-    meet, and the few pairs that pass the count are then checked in full. No pair is missed.
+    at least n - h outside the first h of either, for any h below n. So the widespread members,
+    which would pair everything with everything, are skipped in the search. Only sets of comparable
+    size meet, and the few pairs that pass the count are then checked in full. No pair is missed.
 
     Args:
         members: Distinct rows of `set` and `member`.
@@ -74,15 +76,18 @@ def _candidates(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFr
     def needed(one_size: Column, other_size: Column) -> Column:
         return ceiling(one_size + other_size, threshold / (1 + threshold))
 
+    def skippable(overlap: Column) -> Column:
+        return F.greatest(F.shiftright(overlap, 1), F.least(overlap - 1, F.lit(_WIDESPREAD)))
+
     def side(name: str, smallest_partner: Column, size_class: Column) -> DataFrame:
-        searched = ranked.where(F.col("rank") >= F.shiftright(needed(size, smallest_partner), 1))
+        searched = ranked.where(F.col("rank") >= skippable(needed(size, smallest_partner)))
         own = (F.col(column).alias(f"{name}_{column}") for column in ("id", "size", "rank"))
         return searched.select("member", *own, size_class.alias("size_class"))
 
     size, small, large = F.col("size"), F.col("small_size"), F.col("large_size")
     smallest = F.greatest(ceiling(size, threshold), F.lit(min_size))
     partner_classes = F.explode(F.sequence(F.length(F.bin(smallest)), F.length(F.bin(size))))
-    skipped = F.shiftright(needed(small, large), 1)
+    skipped = skippable(needed(small, large))
     return (
         side("small", size, F.length(F.bin(size)))
         .join(side("large", smallest, partner_classes), ["member", "size_class"])

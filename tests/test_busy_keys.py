@@ -2,13 +2,14 @@
 
 import random
 from collections import defaultdict
+from fractions import Fraction
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cardflow.operators import running_balance, timelines
+from cardflow.operators import running_balance, set_similarity, timelines
 from cardflow.operators.authorization import authorize, card_terms
 from cardflow.operators.keyed import lookup
 from cardflow.operators.running_balance import STRETCH_ROWS_SETTING
@@ -106,6 +107,14 @@ def test_a_lookup_between_two_groupings_splits_the_busy_key(spark, capsys):
         assert "skew=true" in final_plan(looked_up.groupBy("key").sum("place", "count"), capsys)
 
 
+def test_members_that_every_set_has_make_no_candidate_pairs(spark):
+    number, place = F.floor(F.col("id") / 16), F.col("id") % 16
+    member = F.when(place < 6, -place).otherwise(F.col("id"))
+    sets = spark.range(16 * 500).select(number.alias("id"), member.alias("member"))
+    ranked = set_similarity._ranked(sets.withColumn("size", F.lit(16)))
+    assert set_similarity._candidates(ranked, Fraction(1, 4), min_size=5).isEmpty()
+
+
 def one_busy_card(spark, amounts: list[float], limit: int):
     columns = "seq transaction_id card_id amount transaction_type"
     rows = [(n, n, 1, amount, "refund") for n, amount in enumerate(amounts)]
