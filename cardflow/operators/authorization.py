@@ -14,8 +14,10 @@ from cardflow.operators.running_balance import with_balance_before
 from cardflow.operators.timelines import Timelines
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.schemas import CARD_TRANSACTIONS, MONEY
+from cardflow.sources.scratch import materialize
 
 LEDGER_COLUMNS = [*CARD_TRANSACTIONS.names, "status", "decline_reason", "pending_balance"]
+_CARD_TERMS = ["card_id", "customer_id", "credit_limit", "current_balance"]
 
 
 def with_home_zip(cards: DataFrame, customers: DataFrame) -> DataFrame:
@@ -26,13 +28,13 @@ def with_home_zip(cards: DataFrame, customers: DataFrame) -> DataFrame:
 
 def card_terms(cards: DataFrame, customers: DataFrame) -> DataFrame:
     """What the rules need to know of each card: owner, limit, opening balance and home ZIP."""
-    terms = cards.select("card_id", "customer_id", "credit_limit", "current_balance")
-    return with_home_zip(terms, customers)
+    return with_home_zip(cards.select(*_CARD_TERMS), customers)
 
 
 def terms_for(transactions: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
     """The `card_terms` of only those cards that a micro-batch of transactions uses."""
-    used = named_in(cards, transactions, "card_id")
+    # Written out, the cards in use show their true size, and the customers aren't shuffled.
+    used = materialize(named_in(cards.select(*_CARD_TERMS), transactions, "card_id"), "used-cards")
     return card_terms(used, named_in(customers, used, "customer_id"))
 
 

@@ -47,15 +47,15 @@ def daily_balance_summary(ledger: DataFrame, cards: DataFrame) -> DataFrame:
         .agg(total("amount").alias("net"))
         .join(cards, "card_id", "left_semi")
     )
-    daily, covered = materialize_observing(daily, "daily", months=F.collect_set(month_of("day")))
+    months = F.collect_set(month_of("day").cast("string"))
+    daily, covered = materialize_observing(daily, "daily", months=months)
     first_days = F.explode(F.lit(sorted(covered["months"])).cast("array<date>")).alias("day")
     month_starts = cards.select("card_id", first_days, "current_balance", "credit_limit")
 
     # A month's start has a null `net`, which sorts ahead of the postings of the same day.
     in_order = Window.partitionBy("card_id").orderBy("day", "net")
-    balance = or_zero(F.first("current_balance").over(in_order)) + or_zero(
-        F.sum("net").over(in_order)
-    )
+    opening, posted = F.first("current_balance").over(in_order), F.sum("net").over(in_order)
+    balance = or_zero(opening) + or_zero(posted)
     until = F.least(F.lead("day").over(in_order), F.date_add(F.last_day("day"), 1))
     standing = month_starts.unionByName(daily, allowMissingColumns=True).select(
         "card_id",

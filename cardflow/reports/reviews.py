@@ -1,7 +1,5 @@
 """What the review of scores and limits does when it is repeated, or fed the wrong balances."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -128,19 +126,19 @@ def monthly_backtest(
         ledger = authorize(rows, card_terms(cards, customers), policy)
         posted = materialize(_post_and_count(cards, ledger), "month-balances")
         rescored = materialize(with_new_scores(customers, posted, policy), "month-scores")
-        settled = cut_limits(posted, rescored, policy).withColumn("month", F.lit(month))
+        settled = cut_limits(posted, rescored, policy).withColumn("month", F.to_date(F.lit(month)))
         cards, customers = settled.select(*cards.columns), rescored.select(*customers.columns)
         results = results.union(settled.select(*results.columns))
     return results
 
 
-def _by_month(rows: DataFrame) -> dict[date, DataFrame]:
+def _by_month(rows: DataFrame) -> dict[str, DataFrame]:
     """Lay the rows out by `month` in one pass, so that each cycle reads only its own."""
     folder = ScratchFolder(rows.sparkSession, "months")
     rows.write.partitionBy("month").mode("append").parquet(folder.path)
     reader = rows.sparkSession.read.schema(rows.drop("month").schema)
     return {
-        date.fromisoformat(name.removeprefix("month=")): reader.parquet(f"{folder.path}/{name}")
+        name.removeprefix("month="): reader.parquet(f"{folder.path}/{name}")
         for name in folder.names()
         if name.startswith("month=")
     }

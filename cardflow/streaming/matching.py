@@ -50,8 +50,8 @@ def start_refund_pairing(transactions: DataFrame, sink: Sink, days: int = 30) ->
         history = changes.store.read_or_empty(_REFUND_SIDES, like=batch)
         batch, dates = observed(batch, first=F.min("day"), last=F.max("day"))
         new = changes.append(_REFUND_SIDES, batch)
-        first, last = (F.lit(dates.get[end]).cast("date") for end in ("first", "last"))
-        old = history.where(F.col("day").between(F.date_sub(first, days), F.date_add(last, days)))
+        first, last = F.lit(dates.get["first"]), F.lit(dates.get["last"])
+        old = history.where(F.col("day").between(first - days, last + days))
         pairs = _pairs(new.unionByName(old), new, days).union(_pairs(new, old, days))
         changes.append(REFUND_PAIRS, pairs)
 
@@ -64,7 +64,7 @@ def start_refund_pairing(transactions: DataFrame, sink: Sink, days: int = 30) ->
         "timestamp",
         "amount",
         is_credit().alias("is_credit"),
-        day_of("timestamp").alias("day"),
+        F.unix_date(day_of("timestamp")).alias("day"),
     )
     return sink.start(sides.where(has("transaction_id", "card_id", "timestamp")), pair)
 

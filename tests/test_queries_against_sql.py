@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from cardflow import catalog
+from tests import awkward
 from tests.support import assert_matches_sql, small_slices
 
 QUERIES = catalog.queries()
@@ -25,3 +26,10 @@ def test_on_sample_data(spark, data_root, side_by_side, name):
 def test_on_awkward_data_with_busy_keys_sliced(spark, awkward_dir, side_by_side, name):
     with small_slices(spark, 60):
         side_by_side(partial(compare, spark, awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["stream_refund_match", "average_daily_balances"])
+def test_dates_from_the_ends_of_the_calendar(spark, tmp_path, monkeypatch, name):
+    starts = [*awkward.STARTS, "0001-01-02 00:00", "1582-10-10 01:00", "9999-12-20 23:00"]
+    monkeypatch.setattr(awkward, "STARTS", starts)
+    compare(spark, awkward.write_dataset(tmp_path, awkward.tables()), name)
