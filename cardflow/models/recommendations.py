@@ -12,6 +12,8 @@ from cardflow.sources.scratch import materialize, materialize_observing
 _EVERYONE = "everyone"
 # Each circle is padded with this many average customers, so that small ones can't mislead.
 _AVERAGE_MEMBERS = 10
+# Below about this many visitors, having fewer still doesn't make a merchant a better haunt.
+_NICHE_FAME = 20
 
 
 def visits(transactions: DataFrame, cards: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def _circles(known: DataFrame, fame: DataFrame) -> DataFrame:
         return F.concat(F.lit(f"{name} "), best)
 
     # A merchant that nobody else visits makes no circle.
-    devotion = F.col("visits") * (1 - 1 / F.col("fame")) / F.sqrt(F.col("fame") + 20)
+    devotion = F.col("visits") * (1 - 1 / F.col("fame")) / F.sqrt(F.col("fame") + _NICHE_FAME)
     area, haunt = strongest("area", "known"), strongest("haunt", "devotion")
     return (
         lookup(known, fame, "merchant_name")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.predicates import has
 from cardflow.operators.changes import VERSION_COLUMNS, newer_rows
-from cardflow.operators.keyed import last_per_key
+from cardflow.operators.keyed import last_per_key, named_in
 from cardflow.schemas import CARD_UPDATES, CUSTOMER_UPDATES, MASTER_TABLES
 from cardflow.session import run_together
 from cardflow.sources.csv_results import read_csv
@@ -60,7 +60,7 @@ def stage_merge(changes: Transaction, table: str, updates: DataFrame) -> None:
     stored, key = changes.store.read(table), _key_of(table)
     if not set(VERSION_COLUMNS) <= set(stored.columns):
         raise ValueError(f"merging into {table} needs the columns {', '.join(VERSION_COLUMNS)}")
-    changes.upsert(table, newer_rows(stored, updates, key), [key])
+    changes.upsert(table, newer_rows(named_in(stored, updates, key), updates, key), [key])
 
 
 def run_merge(target: Store, table: str, updates: DataFrame) -> None:

@@ -25,7 +25,10 @@ def cards_per_merchant(transactions: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of purchase amounts per card type."""
+    """The estimated median, 90th and 99th percentile of purchase amounts per card type.
+
+    The sketch works on doubles, so it keeps the cents of amounts with up to 15 digits.
+    """
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     types = cards.where(has("card_type_id")).select("card_id", "card_type_id")
     quantiles = F.percentile_approx("amount", list(shares.values()), _QUANTILE_ACCURACY)

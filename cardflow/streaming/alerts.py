@@ -12,7 +12,7 @@ from cardflow.functions.credit import usage_above
 from cardflow.functions.money import or_zero, total
 from cardflow.functions.predicates import has, is_accepted
 from cardflow.functions.times import seconds_between, span
-from cardflow.operators.keyed import lookup
+from cardflow.operators.keyed import lookup, named_in
 from cardflow.operators.settlement import customer_totals
 from cardflow.operators.timelines import Timelines, max_before, sum_before
 from cardflow.policy import DEFAULT_POLICY, Policy
@@ -40,7 +40,7 @@ def start_late_arrivals(
         time, newest_seen, carried = F.col("timestamp"), F.col("newest_seen"), F.col("carried")
         newest = batch.groupBy("card_id").agg(F.max(time).alias("newest_seen"))
         stored = changes.store.read_or_empty(_NEWEST_TIMES, like=newest)
-        stored = stored.withColumnRenamed("newest_seen", "carried")
+        stored = named_in(stored, batch, "card_id").withColumnRenamed("newest_seen", "carried")
         timelines = Timelines.of(batch, ["card_id"], ["seq"])
         late = (
             timelines.scan(timelines.attach(batch, stored), in_batch=max_before(time))
@@ -71,12 +71,13 @@ def start_usage_alerts(
 
     def alert(batch: DataFrame, changes: Transaction) -> None:
         cards = masters.read("cards").where(has("customer_id"))
-        owned = lookup(batch, cards.select("card_id", "customer_id"), "card_id", "inner")
-        owned = materialize(owned.drop("card_id"), "owned-rows")
+        owners = named_in(cards.select("card_id", "customer_id"), batch, "card_id")
+        owned = materialize(lookup(batch, owners, "card_id", "inner").drop("card_id"), "owned-rows")
         added = owned.groupBy("customer_id").agg(total("amount").alias("streamed"))
         stored = changes.store.read_or_empty(_STREAMED_AMOUNTS, like=added)
-        stored = stored.withColumnRenamed("streamed", "carried")
-        accounts = customer_totals(cards).join(stored, "customer_id", "left")
+        stored = named_in(stored, owned, "customer_id").withColumnRenamed("streamed", "carried")
+        accounts = customer_totals(named_in(cards, owned, "customer_id"))
+        accounts = accounts.join(stored, "customer_id", "left")
         streamed = (F.col("streamed") + or_zero("carried")).cast(MONEY_TOTAL).alias("streamed")
         so_far = added.join(stored, "customer_id", "left").select("customer_id", streamed)
         run_together(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardflow.functions.money import charges_and_credits, total
 from cardflow.functions.places import or_unknown
 from cardflow.functions.predicates import has, has_merchant, is_declined
-from cardflow.operators.keyed import lookup
+from cardflow.operators.keyed import lookup, named_in
 from cardflow.sources.store import TableSource, Transaction
 from cardflow.streaming.sink import Sink
 
@@ -57,9 +57,9 @@ def start_decline_rates(ledger: DataFrame, masters: TableSource, sink: Sink) ->
     key = ["hour_start", "card_type"]
 
     def add_counts(batch: DataFrame, changes: Transaction) -> None:
-        card_types = masters.read("cards").select("card_id", "card_type_id")
+        cards = named_in(masters.read("cards"), batch, "card_id")
         counts = (
-            lookup(batch, card_types, "card_id")
+            lookup(batch, cards.select("card_id", "card_type_id"), "card_id")
             .groupBy(
                 F.window("timestamp", "1 hour")["start"].alias("hour_start"),
                 or_unknown(F.col("card_type_id")).alias("card_type"),

@@ -15,6 +15,7 @@ from cardflow.operators.keyed import lookup
 from cardflow.operators.running_balance import STRETCH_ROWS_SETTING
 from cardflow.operators.timelines import SLICE, Timelines
 from cardflow.schemas import CARD_TRANSACTIONS, CARDS, CUSTOMERS
+from cardflow.streaming.sink import Sink
 from tests import plain_model
 from tests.support import assert_rows, records, settings, small_slices, table, tuples
 
@@ -107,6 +108,19 @@ def test_a_lookup_between_two_groupings_splits_the_busy_key(spark, capsys):
         assert "skew=true" in final_plan(looked_up.groupBy("key").sum("place", "count"), capsys)
 
 
+def test_a_lookup_inside_a_micro_batch_splits_the_busy_key(spark, capsys, tmp_path):
+    rows, plans = skewed(spark, 60_000), []
+    rows.write.mode("append").parquet(str(tmp_path))
+
+    def look_up(batch, _):
+        plans.append(final_plan(lookup(batch, rows.groupBy("key").count(), "key"), capsys))
+
+    with settings(spark, SHUFFLED_JOINS):
+        stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path))
+        Sink.scratch(spark).start(stream, look_up).awaitTermination()
+    assert "skew=true" in plans[0]
+
+
 def test_members_that_every_set_has_make_no_candidate_pairs(spark):
     number, place = F.floor(F.col("id") / 16), F.col("id") % 16
     member = F.when(place < 6, -place).otherwise(F.col("id"))
