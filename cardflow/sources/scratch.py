@@ -30,13 +30,16 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder(Location):
-    """A new, empty folder that lasts until the application or the enclosing `scope` ends."""
+    """A new, empty folder that lasts until the application or the enclosing `scope` ends.
 
-    def __init__(self, spark: SparkSession, label: str):
+    A `lasting` one outlives its scope.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, lasting: bool = False):
         super().__init__(spark, f"{_shared_root(spark)}/cardflow-{label}-{uuid.uuid4().hex}")
         self.make_folder()
         enclosing = _short_lived.get()
-        if enclosing is None:
+        if lasting or enclosing is None:
             self._system.deleteOnExit(self._path)
         else:
             enclosing.append(self)
