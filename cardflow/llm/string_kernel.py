@@ -7,16 +7,18 @@ and raised to `DEGREE`, so that it falls off quickly between merely similar word
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from cardflow.llm.arrays import GOLDEN, owners, ranges, runs
+from cardflow.llm.arrays import GOLDEN, lists, offsets_of, owners, ranges, runs
 from cardflow.llm.texts import code_points
 
 DECAY = 0.7
-MAX_GAPS = 3
+MAX_GAPS = 2
 DEGREE = 3
 
 _WORDS_AT_ONCE = 512
@@ -28,9 +30,10 @@ def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A space before and after each word marks its ends.
     """
-    points, offsets = code_points(words)
-    points, lengths = points.astype(np.uint64), np.diff(offsets)
-    found = []
+    words = words.cast(pa.string())
+    points = code_points(pc.binary_join(lists(words, [len(words)]), "  "))[0].astype(np.uint64)
+    lengths = pc.utf8_length(words).to_numpy() + 2
+    offsets, found = offsets_of(lengths), []
     for one, two in _STEPS:
         counts = np.maximum(lengths - two, 0)
         at = ranges(offsets[:-1], counts)
@@ -69,7 +72,7 @@ class Landmarks:
             cells = np.repeat(word[known] * len(self), counts) + self._landmark[postings]
             products = np.repeat(weight[known], counts) * self._weight[postings]
             cosines = np.bincount(cells, products, len(block) * len(self)).astype(np.float32)
-            yield np.prod([cosines] * DEGREE, axis=0).reshape(len(block), len(self))
+            yield reduce(np.multiply, [cosines] * DEGREE).reshape(len(block), len(self))
 
     def kernel(self, words: pa.Array) -> np.ndarray:
         """The kernel between each word and each landmark."""

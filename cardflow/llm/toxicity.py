@@ -26,11 +26,10 @@ _EXTRA_SENTENCES = 20
 
 def document_evidence(margins: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
     """Per document: how toxic its worst sentence is, how many are toxic, and how densely."""
-    toxic = np.clip((margins + 1) / 2, 0, None)
-    toxic *= np.minimum(toxic, 1)
+    toxic = np.clip(margins + 0.5, 0, 1)
     worst = np.zeros(n_rows)
-    np.maximum.at(worst, rows, np.minimum(toxic, 1))
-    total = np.bincount(rows, toxic * (margins > -0.5), n_rows)
+    np.maximum.at(worst, rows, np.clip((margins + 1) / 2, 0, 1))
+    total = np.bincount(rows, toxic, n_rows)
     density = total / (np.bincount(rows, minlength=n_rows) + _EXTRA_SENTENCES)
     return np.column_stack((worst, np.log1p(total), np.sqrt(density * _EXTRA_SENTENCES)))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.llm import linear
-from cardflow.llm.arrays import offsets_of, owners, ranges
+from cardflow.llm.arrays import offsets_of, ranges
 from cardflow.llm.corpus import lottery
 from cardflow.llm.sentences import Sentences
 from cardflow.llm.string_kernel import Landmarks
@@ -26,7 +26,6 @@ from cardflow.llm.toxicity import ToxicityModel, document_evidence
 _STEM_LETTERS = (4, 5, 6, 7)
 _BLAME_ROUNDS = 30
 _FITS = 3
-_SENTENCES_AT_ONCE = 512
 
 
 def with_labels(documents: DataFrame, labels: DataFrame, max_per_label: int = 20_000) -> DataFrame:
@@ -200,6 +199,16 @@ def _disguised(
     return pa.array(words, pa.string()), lengths
 
 
+def _sentence_kernel(landmarks: Landmarks, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """The kernel between each sentence and each landmark: the sum over the sentence's words."""
+    distinct, first_word = pc.dictionary_encode(words), offsets_of(lengths)[:-1]
+    by_word, indexes = landmarks.kernel(distinct.dictionary), distinct.indices.to_numpy()
+    sums = np.zeros((len(lengths), len(landmarks)), np.float32)
+    for place in range(lengths.max(initial=0)):
+        sums[lengths > place] += by_word[indexes[first_word[lengths > place] + place]]
+    return sums
+
+
 def _fit_machine(
     landmarks: Landmarks,
     examples: list[tuple[pa.Array, np.ndarray]],
@@ -208,14 +217,6 @@ def _fit_machine(
 ) -> linear.Linear:
     """Fit in the Nyström features, and return the same machine with one weight per landmark."""
     to_features = landmarks.nystroem_map()
-    features = [np.zeros((0, to_features.shape[1]), np.float32)]
-    for words, lengths in examples:
-        offsets = offsets_of(lengths)
-        for at in range(0, len(lengths), _SENTENCES_AT_ONCE):
-            borders = offsets[at : at + _SENTENCES_AT_ONCE + 1]
-            distinct = pc.dictionary_encode(words[borders[0] : borders[-1]])
-            uses = np.zeros((len(borders) - 1, len(distinct.dictionary)), np.float32)
-            np.add.at(uses, (owners(np.diff(borders)), distinct.indices.to_numpy()), 1)
-            features.append(uses @ landmarks.kernel(distinct.dictionary) @ to_features)
+    features = [_sentence_kernel(landmarks, *sentences) @ to_features for sentences in examples]
     machine = linear.fit(np.concatenate(features), targets, linear.squared_hinge, penalty)
     return linear.Linear(to_features @ machine.weights, machine.bias if targets.any() else -1.0)

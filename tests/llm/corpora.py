@@ -30,7 +30,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own.
 CLASHING = """text_hash words hash at start end size count score n_words group bucket block rest
-kept label template share weight lane rank found_doc_id ticket total digest firsts language""".split()
+kept label template share weight lane rank found_doc_id ticket total digest firsts""".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
