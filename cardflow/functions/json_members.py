@@ -1,11 +1,13 @@
 """Members of a JSON object as text, with strict checking of the object."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+_MARKER = secrets.token_hex(8)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MAY_HOLD_FRACTION = r":\s*+-?[0-9]++[.eE]"
 _UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -22,10 +24,12 @@ def text_members(payload: Column, names: Sequence[str]) -> Column:
     """A struct of the named members as text, or null unless the payload is one JSON object.
 
     On its own, `from_json` ignores whatever follows an object and reads a broken one as empty.
-    As the first of exactly two array elements, the object has to be whole and has to end.
+    So the payload is parsed as the first element of an array, and the second is a secret marker.
+    Only a payload that is one whole object lets the parser find that marker in second place.
     """
     members = StructType([StructField(name, StringType()) for name in names])
-    as_element = F.concat(F.lit("["), _quote_numbers(payload), F.lit(",null]"))
+    closing = F.lit(f',{{"{names[0]}":"{_MARKER}"}}]')
+    as_element = F.concat(F.lit("["), _quote_numbers(payload), closing)
     elements = F.from_json(as_element, ArrayType(members), _STRICT)
-    whole = F.filter(F.array(elements), lambda found: F.size(found) == 2)
+    whole = F.filter(F.array(elements), lambda found: F.get(found, 1)[names[0]] == _MARKER)
     return F.get(F.get(whole, 0), 0)

@@ -7,11 +7,15 @@ from cardflow.functions.predicates import has, has_merchant, is_paid_purchase
 from cardflow.functions.text_forms import empty_as_null
 from cardflow.functions.times import day_of
 from cardflow.operators.keyed import lookup
+from cardflow.schemas import MONEY
 
 # A HyperLogLog sketch of 2**14 registers has a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many rows.
 _QUANTILE_ACCURACY = 5_000
+_SHARES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A double keeps the cents of every smaller amount.
+_EXACT_IN_DOUBLES = 10**13
 
 
 def cards_per_merchant(transactions: DataFrame) -> DataFrame:
@@ -27,17 +31,33 @@ def cards_per_merchant(transactions: DataFrame) -> DataFrame:
 def amount_quantiles(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of purchase amounts per card type.
 
-    The sketch works on doubles, so it keeps the cents of amounts with up to 15 digits.
+    Each is an amount that occurs. The sketch works on doubles, so the amounts that are too large
+    for a double to keep their cents are also counted one by one, and picked by their exact rank.
     """
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     types = cards.where(has("card_type_id")).select("card_id", "card_type_id")
-    quantiles = F.percentile_approx("amount", list(shares.values()), _QUANTILE_ACCURACY)
+    amount, huge, rows = F.col("amount"), F.col("huge"), F.col("rows")
+    # The group in which `huge` is null holds all of a type's purchases.
+    groups = F.array_distinct(F.array(F.lit(None), F.when(amount >= _EXACT_IN_DOUBLES, amount)))
+    quantiles = F.percentile_approx(amount.cast("double"), [*_SHARES.values()], _QUANTILE_ACCURACY)
+    falling = Window.partitionBy("card_type_id").orderBy(F.desc_nulls_first("huge"))
+    row_count = F.first(rows).over(falling)
+    at_or_below = row_count + rows - F.sum(F.when(has("huge"), rows)).over(falling)
+
+    def picked(at: int, share: float) -> Column:
+        estimate = F.max(F.when(huge.isNull(), F.col("quantiles")[at]))
+        by_rank = F.min(F.when(F.col("reached") >= share, huge))
+        return F.when(estimate < _EXACT_IN_DOUBLES, estimate.try_cast(MONEY)).otherwise(by_rank)
+
     return (
         lookup(transactions.where(is_paid_purchase()), types, "card_id", "inner")
+        .withColumn("huge", F.explode(groups))
+        .groupBy("card_type_id", "huge")
+        .agg(F.count("*").alias("rows"), quantiles.alias("quantiles"))
+        .withColumn("reached", at_or_below / row_count)
         .groupBy("card_type_id")
         .agg(
-            F.count("*").alias("row_count"),
-            *(quantiles[at].alias(name) for at, name in enumerate(shares)),
+            F.max(rows).alias("row_count"),
+            *(picked(at, _SHARES[name]).alias(name) for at, name in enumerate(_SHARES)),
         )
     )
 

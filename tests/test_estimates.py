@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.reports import queries
+from cardflow.reports.estimates import amount_quantiles
 from cardflow.reports.ledger import audit_sample
+from cardflow.schemas import CARD_TRANSACTIONS, CARDS
 from cardflow.sources.dataset import Dataset
-from tests.support import duck, tuples
+from tests.support import duck, table, tuples
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -71,3 +73,13 @@ def test_the_audit_sample_has_the_planned_sizes_and_is_repeatable(spark, folder)
         assert abs(sum(row[-2:] == stratum for row in sample) - target) <= 5 * math.sqrt(target)
     assert tuples(audit_sample(ledger.repartition(5).sortWithinPartitions(F.desc("seq")))) == sample
     assert tuples(audit_sample(ledger, seed=1)) != sample
+
+
+def test_quantiles_of_huge_amounts_keep_their_cents(spark):
+    amounts = {1: ["99999999999999.99"], 2: ["0.07"]}
+    amounts[3] = [f"9999999999999999.{cents:02}" for cents in range(100)]
+    rows = [(card, amount, "purchase") for card, own in amounts.items() for amount in own]
+    purchases = table(spark, CARD_TRANSACTIONS, "card_id amount transaction_type", *rows)
+    cards = table(spark, CARDS, "card_id card_type_id", (1, 1), (2, 2), (3, 3))
+    found = [list(map(str, row[2:])) for row in tuples(amount_quantiles(purchases, cards))]
+    assert found == [amounts[1] * 3, amounts[2] * 3, [amounts[3][at] for at in (49, 89, 98)]]

@@ -105,7 +105,7 @@ def test_json_members_keep_their_exact_text(spark):
 def test_only_one_whole_json_object_is_accepted(spark):
     broken = [None, "", "null", "7", '"a"', "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', "{'a': 1}"]
     broken += ['{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 1}', '{"a": 1,}']
-    broken += ['{"a": NaN}', '{"a": 07}']
+    broken += ['{"a": NaN}', '{"a": 07}', '{"a": 1},{"a": 1}]', '{"a": 1},null]', '{"a": 1},{}] x']
     assert not any(evaluate(spark, lambda payload: text_members(payload, ["a"]), broken))
 
 
