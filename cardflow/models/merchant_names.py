@@ -1,65 +1,99 @@
 """One merchant for all the ways in which terminals write its name."""
 
+import re
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.predicates import has, has_merchant
 from cardflow.functions.text_forms import empty_as_null
 from cardflow.operators.graphs import follow_links
-from cardflow.operators.keyed import lookup
+from cardflow.operators.keyed import last_per_key, lookup
 from cardflow.sources.scratch import materialize
 
-# The lengths at which terminals cut names off. Anything shorter is too ambiguous to complete.
-FIELD_WIDTHS = (8, 40)
-# A cut-off form seen elsewhere than its only completion must be this many times rarer than it.
+# A name that is cut to fewer characters is too ambiguous to complete.
+SHORTEST_CUT = 8
+# Without a common location, a form must be this many times rarer than the name it is taken for.
 _RARITY = 5
 
-# Accented Latin letters, and the plain letters that stand for them on a terminal.
-_ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
-_PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
+# Every Latin letter with a mark or stroke, and the plain letter that stands for it on a terminal.
+_PLAIN_LETTERS = {
+    letter: found[1].lower()
+    for letter in map(chr, range(0xC0, 0x1F00))
+    if (found := re.match(r"LATIN SMALL LETTER (?:DOTLESS )?(\w)\b", unicodedata.name(letter, "")))
+}
+# The letters that stand for two.
+_LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe"}
 
 
 def name_key(name: Column) -> Column:
-    """What remains of a name without case, accents, punctuation, store number or added text."""
-    key = F.translate(F.lower(name), _ACCENTED, _PLAIN)
-    key = F.regexp_replace(key, r'(?s)^\s*"([^"]+)"\s*\P{IsLatin}*$', "$1")
-    key = F.regexp_replace(key, r"(?s)\s\*\s.*", "")
+    """The whole name without case, accents, punctuation, or a number marked as a store's."""
+    key = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    for ligature, letters in _LIGATURES.items():
+        key = F.replace(key, F.lit(ligature), F.lit(letters))
     key = F.regexp_replace(key, r"(?:#|\b(?:no\.|store))\s*[0-9]+\s*$", "")
     key = F.regexp_replace(key, r"['’\u0300-\u036f]", "")
     words = F.trim(F.regexp_replace(key, r"[^\p{L}\p{M}\p{N}]+", " "))
     return F.coalesce(empty_as_null(words), name)
 
 
+def _without_addition(name: Column) -> Column:
+    """The name without what may have been added: text outside quotes, after a star, or a number."""
+    name = F.regexp_replace(name, r'(?s)^\s*"([^"]+)".*', "$1")
+    return F.regexp_replace(name, r"(?s)\*.*|\s[0-9]+\s*$", "")
+
+
 def resolve_names(transactions: DataFrame) -> DataFrame:
     """Map each `merchant_name` to a `merchant`, named by its most frequent complete spelling.
 
-    `match` tells how: the name is the `canonical` one, a `variant` with the same `name_key`, or a
-    `cut_off` form. `row_count` is the number of rows with the name.
+    `match` tells how: the name is the `canonical` one, a `variant` with the same `name_key` or an
+    addition, or a `cut_off` form. `row_count` is the number of rows with the name.
     """
-    sightings = transactions.where(has_merchant()).groupBy("merchant_name", "location").count()
-    sightings = sightings.withColumn("key", name_key(F.col("merchant_name")))
-    sightings = materialize(sightings.fillna({"location": ""}), "name-sightings")
-    completed = follow_links(_completions(sightings)).select(F.col("node").alias("key"), "end")
-    names = sightings.groupBy("key", "merchant_name").agg(F.sum("count").alias("row_count"))
-    names = lookup(names, completed, "key").withColumn("key", F.coalesce("end", "key"))
-
     name = F.col("merchant_name")
+    sightings = transactions.where(has_merchant()).groupBy(name, "location").count()
+    keys = {"key": name_key(name), "base": name_key(_without_addition(name))}
+    sightings = materialize(sightings.withColumns(keys).fillna({"location": ""}), "name-sightings")
+    extensions = materialize(_extensions(sightings), "name-extensions")
+    completions = _completions(sightings.join(extensions, "key", "left_anti"))
+    links = materialize(extensions.unionByName(completions), "name-links")
+    ends = follow_links(links.withColumnRenamed("key", "node")).withColumnRenamed("node", "key")
+    names = sightings.groupBy("key", name).agg(F.sum("count").alias("row_count"))
+    names = lookup(names, links.join(ends, "key"), "key")
+    names = names.withColumn("key", F.coalesce("end", "key"))
+
     preference = F.struct(has("end"), -F.col("row_count"), F.length(name), name)
     merchants = names.groupBy("key").agg(F.min_by(name, preference).alias("merchant"))
-    match = (
-        F.when(has("end"), "cut_off")
-        .when(name == F.col("merchant"), "canonical")
-        .otherwise("variant")
-    )
-    resolved = lookup(names, merchants, "key")
-    return resolved.select("merchant_name", "merchant", match.alias("match"), "row_count")
+    unlinked = F.when(name == F.col("merchant"), "canonical").otherwise("variant")
+    match = F.coalesce("match", unlinked).alias("match")
+    return lookup(names, merchants, "key").select(name, "merchant", match, "row_count")
+
+
+def _extensions(sightings: DataFrame) -> DataFrame:
+    """Link each `key` with an addition to its base, the `parent`, where the data bears that out.
+
+    The base must be used as a name of its own, either at the same street address or far more than
+    all its extensions together. A payment processor's prefix is neither.
+    """
+    rows = F.sum("count")
+    on_its_own = sightings.select(F.col("key").alias("base"), "location", "count")
+    addresses = on_its_own.where(F.col("location").rlike(r"\p{N}")).groupBy("base", "location")
+    extended = sightings.where(F.col("key") != F.col("base"))
+    uses = on_its_own.groupBy("base").agg(rows.alias("plain"))
+    uses = uses.join(extended.groupBy("base").agg(rows.alias("extended")), "base")
+    evidence = lookup(extended, addresses.agg(rows.alias("here")), ["base", "location"])
+    borne_out = has("here") | (F.col("plain") >= _RARITY * F.col("extended"))
+    linked = lookup(evidence, uses, "base").where(borne_out)
+    linked = last_per_key(linked, ["key"], ["count", "base"])
+    return linked.select("key", F.col("base").alias("parent"), F.lit("variant").alias("match"))
 
 
 def _completions(sightings: DataFrame) -> DataFrame:
-    """Link each cut-off key, as `node`, to the longer key that it stands for, its `parent`.
+    """Link each cut-off `key` to the longer key that it stands for, its `parent`.
 
     That is the most used longer key at the same location, if it is used no less, or else the only
-    longer key anywhere, if it is used far more. Keys are grouped by how they begin, never paired.
+    longer key anywhere, if it is used far more. Keys are never paired: each is cut to every length
+    at which a key with the same first letters ends, and the cuts are grouped.
     """
     keys = (
         sightings.groupBy("key", "location")
@@ -70,17 +104,18 @@ def _completions(sightings: DataFrame) -> DataFrame:
             F.max_by("location", F.struct("rows", "location")).alias("location"),
         )
     )
-    width = F.col("width")
-    longer = F.struct("rows", F.length("key").alias("length"), "key")
+    head, length = F.left("key", F.lit(SHORTEST_CUT)), F.length("key")
+    widths = keys.groupBy(head.alias("head")).agg(F.collect_set(length).alias("widths"))
+    longer = F.struct("rows", length.alias("length"), "key")
     beginnings = (
-        keys.withColumn("width", F.explode(F.sequence(*map(F.lit, FIELD_WIDTHS))))
-        .where(width < F.length("key"))
-        .select(F.left("key", width).alias("key"), "location", longer.alias("longer"))
+        lookup(keys.withColumn("head", head), widths, "head")
+        .withColumn("width", F.explode(F.filter("widths", lambda width: width < length)))
+        .select(F.left("key", F.col("width")).alias("key"), "location", longer.alias("longer"))
     )
     nearby = beginnings.groupBy("key", "location").agg(F.max("longer").alias("nearby"))
     only = beginnings.groupBy("key").agg(F.when(F.count("*") == 1, F.max("longer")).alias("only"))
     parent = F.when(F.col("nearby.rows") >= F.col("rows"), F.col("nearby.key"))
     parent = parent.when(F.col("only.rows") >= _RARITY * F.col("rows"), F.col("only.key"))
     linked = keys.join(only, "key").join(nearby, ["key", "location"], "left")
-    links = linked.select(F.col("key").alias("node"), parent.alias("parent")).where(has("parent"))
-    return materialize(links, "name-links")
+    links = linked.select("key", parent.alias("parent"), F.lit("cut_off").alias("match"))
+    return links.where(has("parent"))

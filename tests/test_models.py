@@ -209,6 +209,7 @@ def test_cards_with_recent_fraud_look_more_unusual(spark, sample_dir):
 
 def test_spellings_and_cut_off_forms_resolve_to_one_merchant(spark):
     # Made-up merchants: name, location and rows; then the expected merchant and match.
+    long = "Consolidated Northwestern Agricultural Equipment Wholesalers"
     cases = [
         ("Harborlight Café", "1 Quay", 20, "Harborlight Café", "canonical"),
         (" HARBORLIGHT  CAFE ", "1 Quay", 2, "Harborlight Café", "variant"),
@@ -224,6 +225,15 @@ def test_spellings_and_cut_off_forms_resolve_to_one_merchant(spark):
         ("Studio 54", "4 Way", 3, "Studio 54", "canonical"),
         ("Studio 55", "4 Way", 3, "Studio 55", "canonical"),
         ("???", None, 1, "???", "canonical"),
+        ("Bluebird Bakery", "5 Row", 3, "Bluebird Bakery", "canonical"),
+        ("Bluebird Bakery 0421", "5 Row", 7, "Bluebird Bakery", "variant"),
+        ("Łódź Market", "6 Plac", 5, "Łódź Market", "canonical"),
+        ("Lodz Market", "Online", 2, "Łódź Market", "variant"),
+        ("SQ * Harbor Tires", "Online", 4, "SQ * Harbor Tires", "canonical"),
+        ("SQ * Quick Nails", "Online", 4, "SQ * Quick Nails", "canonical"),
+        (long, "8 Mall", 9, long, "canonical"),
+        (long[:42], "8 Mall", 1, long, "cut_off"),
+        (long[:50], "8 Mall", 1, long, "cut_off"),
     ]
     rows = [case[:2] for case in cases for _ in range(case[2])] + [("", "1 Quay"), (None, None)]
     resolved = resolve_names(table(spark, CARD_TRANSACTIONS, "merchant_name location", *rows))
