@@ -14,6 +14,7 @@ _EVERYONE = "everyone"
 _AVERAGE_MEMBERS = 10
 # Below about this many visitors, having fewer still doesn't make a merchant a better haunt.
 _NICHE_FAME = 20
+_PLACES_PER_BLOCK = 64
 
 
 def visits(transactions: DataFrame, cards: DataFrame) -> DataFrame:
@@ -42,10 +43,9 @@ def recommend(past_visits: DataFrame, offers: int = 5) -> DataFrame:
     )
     charts = _charts(known, circles, fame, max(counts["customers"], 1))
 
-    place = F.explode(F.sequence(F.lit(0), F.col("known") + offers - 1)).alias("place")
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "merchant_name")
     return (
-        lookup(circles.select("customer_id", "circle", place), charts, ["circle", "place"], "inner")
+        lookup(_places(circles, offers), charts, ["circle", "place"], "inner")
         .groupBy("customer_id", "merchant_name")
         .agg(F.round(F.sum("share"), 12).alias("score"))
         .join(known, ["customer_id", "merchant_name"], "left_anti")
@@ -55,6 +55,15 @@ def recommend(past_visits: DataFrame, offers: int = 5) -> DataFrame:
     )
 
 
+def _places(circles: DataFrame, offers: int) -> DataFrame:
+    """Each `place` of a circle's chart that a member needs. Long lists are dealt out in blocks."""
+    first, last = F.col("first"), F.col("known") + offers - 1
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_BLOCK)))
+    place = F.explode(F.sequence(first, F.least(first + _PLACES_PER_BLOCK - 1, last)))
+    blocks = circles.withColumn("first", firsts).repartition("customer_id", "first")
+    return blocks.select("customer_id", "circle", place.alias("place"))
+
+
 def _circles(known: DataFrame, fame: DataFrame) -> DataFrame:
     """One row per customer and `circle`, with the number of merchants `known` to the customer."""
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.operators.keyed import lookup
-from cardflow.operators.timelines import Timelines, sum_before
+from cardflow.operators.timelines import Timelines, sum_before, sum_overall
 from cardflow.sources.scratch import materialize
 
 _PAIR = ["small_id", "large_id", "small_size", "large_size"]
-# Up to this many members may be in every set without making a candidate of any dissimilar pair.
-_WIDESPREAD = 8
+# A member of more sets than this is widespread.
+_WIDESPREAD_SETS = 200
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -61,41 +61,63 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
 
 
 def _ranked(members: DataFrame) -> DataFrame:
-    """Add `rank`: how many members of the same set are more widespread."""
+    """Add `rank`, how many members of the set are in more sets, and its `widespread` members."""
     spread = members.groupBy("member").agg((-F.count("*")).alias("negated_spread"))
     rows = materialize(lookup(members, spread, "member"), "set-members")
-    timelines = Timelines.of(rows, ["id"], ["negated_spread", "member"])
-    return materialize(timelines.scan(rows, rank=sum_before(F.lit(1))), "ranked-members")
+    is_widespread = (-F.col("negated_spread") > _WIDESPREAD_SETS).cast("int")
+    ranked = Timelines.of(rows, ["id"], ["negated_spread", "member"]).scan(
+        rows, rank=sum_before(F.lit(1)), widespread=sum_overall(is_widespread)
+    )
+    return materialize(ranked, "ranked-members")
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    def ceiling(value: Column, factor: Fraction) -> Column:
-        padded = value * factor.numerator + factor.denominator - 1
-        return F.call_function("div", padded, F.lit(factor.denominator))
+def _ceiling(value: Column, factor: Fraction) -> Column:
+    padded = value * factor.numerator + factor.denominator - 1
+    return F.call_function("div", padded, F.lit(factor.denominator))
+
+
+def _needed(one_size: Column, other_size: Column, threshold: Fraction) -> Column:
+    return _ceiling(one_size + other_size, threshold / (1 + threshold))
+
+
+def _skipped(needed: Column, widespread: Column) -> Column:
+    """Half of the needed overlap, or as much of it as it takes to skip the widespread members."""
+    return F.greatest(F.shiftright(needed, 1), F.least(needed - 1, widespread))
 
-    def needed(one_size: Column, other_size: Column) -> Column:
-        return ceiling(one_size + other_size, threshold / (1 + threshold))
 
-    def skippable(overlap: Column) -> Column:
-        return F.greatest(F.shiftright(overlap, 1), F.least(overlap - 1, F.lit(_WIDESPREAD)))
+def _meetings(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """One row for each searched member that two sets of comparable size have in common.
+
+    The sets of a member that can't be skipped are dealt into blocks, which spreads their pairs.
+    """
 
     def side(name: str, smallest_partner: Column, size_class: Column) -> DataFrame:
-        searched = ranked.where(F.col("rank") >= skippable(needed(size, smallest_partner)))
-        own = (F.col(column).alias(f"{name}_{column}") for column in ("id", "size", "rank"))
-        return searched.select("member", *own, size_class.alias("size_class"))
+        skipped = _skipped(_needed(size, smallest_partner, threshold), F.col("widespread"))
+        own = {column: f"{name}_{column}" for column in ("id", "size", "rank", "widespread")}
+        searched = ranked.where(F.col("rank") >= skipped).withColumn("size_class", size_class)
+        return searched.withColumnsRenamed(own)
 
-    size, small, large = F.col("size"), F.col("small_size"), F.col("large_size")
-    smallest = F.greatest(ceiling(size, threshold), F.lit(min_size))
+    size, place = F.col("size"), ["member", "size_class"]
+    smallest = F.greatest(_ceiling(size, threshold), F.lit(min_size))
     partner_classes = F.explode(F.sequence(F.length(F.bin(smallest)), F.length(F.bin(size))))
-    skipped = skippable(needed(small, large))
+    block = F.pmod(F.xxhash64("small_id"), F.ceil(-F.col("negated_spread") / _WIDESPREAD_SETS))
+    small = side("small", size, F.length(F.bin(size))).withColumn("block", block)
+    blocks = small.select(*place, "block").distinct()
+    large = side("large", smallest, partner_classes).drop("negated_spread").join(blocks, place)
+    return small.join(large, [*place, "block"])
+
+
+def _candidates(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    small, large = F.col("small_size"), F.col("large_size")
+    needed = _needed(small, large, threshold)
     return (
-        side("small", size, F.length(F.bin(size)))
-        .join(side("large", smallest, partner_classes), ["member", "size_class"])
+        _meetings(ranked, threshold, min_size)
         .where((small < large) | ((small == large) & (F.col("small_id") < F.col("large_id"))))
-        .where(small >= ceiling(large, threshold))
-        .where(F.least("small_rank", "large_rank") >= skipped)
-        .groupBy(*_PAIR)
+        .where(small >= _ceiling(large, threshold))
+        .withColumn("skipped", _skipped(needed, F.greatest("small_widespread", "large_widespread")))
+        .where(F.least("small_rank", "large_rank") >= F.col("skipped"))
+        .groupBy(*_PAIR, "skipped")
         .count()
-        .where(F.col("count") >= needed(small, large) - skipped)
-        .drop("count")
+        .where(F.col("count") >= needed - F.col("skipped"))
+        .select(*_PAIR)
     )

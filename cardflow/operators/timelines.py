@@ -150,7 +150,7 @@ class Timelines:
             found = _sample_cuts(positions, keys, slice_rows).limit(MAX_CUTS + 1).toArrow()
             if found.num_rows <= MAX_CUTS:
                 break
-            slice_rows *= 4
+            slice_rows = max(2 * slice_rows, 2 * positions.count() // MAX_CUTS)
         if not found.num_rows:
             return cls(tuple(keys), tuple(order))
         in_order = F.sort_array(F.collect_list("position")).alias(_CUTS)

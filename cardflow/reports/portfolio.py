@@ -9,8 +9,6 @@ from cardflow.functions.places import UNKNOWN, or_unknown, region
 from cardflow.functions.predicates import has
 from cardflow.operators.authorization import with_home_zip
 
-MAX_CARD_TYPES = 10_000
-
 
 def exposure_cube(cards: DataFrame, customers: DataFrame) -> DataFrame:
     """Limits, balances and usage by card type and home region, with subtotals marked `all`."""
@@ -75,37 +73,29 @@ def type_conformance(cards: DataFrame, customers: DataFrame, card_types: DataFra
 def type_offers(customers: DataFrame, cards: DataFrame, card_types: DataFrame) -> DataFrame:
     """The types that each customer's score qualifies for and that they lack, best rewards first.
 
-    The product catalog is a short list, which is checked. It is sorted once and each customer's
-    row filters it, so no customer is joined to every type.
+    The range join runs on the distinct scores, keyed by their signed number of binary digits, of
+    which even an unbounded range spans few.
     """
-    entry = F.struct(
-        F.col("rewards_rate").isNull().alias("has_no_rate"),
-        (-F.col("rewards_rate")).alias("falling_rate"),
-        "card_type_id",
-        "credit_score_min",
-        "credit_score_max",
-    )
-    entries = F.sort_array(F.collect_list(entry))
-    too_many = F.raise_error(f"the catalog may hold at most {MAX_CARD_TYPES} card types")
-    checked = F.when(F.count("*") <= MAX_CARD_TYPES, entries).otherwise(too_many)
-    catalog = card_types.agg(checked).scalar()
-
-    def suits(product: Column) -> Column:
-        score = F.col("credit_score")
-        too_low, too_high = score < product.credit_score_min, score > product.credit_score_max
-        ruled_out = too_low | too_high | F.array_contains("held", product.card_type_id)
-        return ~F.coalesce(ruled_out, F.lit(False))
-
-    held = (
-        cards.join(card_types, "card_type_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.collect_set("card_type_id").alias("held"))
+
+    def magnitude(value: Column) -> Column:
+        return (F.signum(value) * F.length(F.bin(F.abs(value.cast("long"))))).cast("int")
+
+    score = F.col("credit_score")
+    low = F.coalesce("credit_score_min", F.lit(-(2**31)))
+    high = F.coalesce("credit_score_max", F.lit(2**31 - 1))
+    spanned = F.explode(F.sequence(magnitude(low), magnitude(high)))
+    suited = (
+        customers.select(score, magnitude(score).alias("magnitude"))
+        .distinct()
+        .join(card_types.withColumn("magnitude", spanned), "magnitude")
+        .where(score.between(low, high))
+        .select(score, "card_type_id", "rewards_rate")
     )
+    holding = ["customer_id", "card_type_id"]
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("rewards_rate"), "card_type_id")
     return (
-        customers.where(has("credit_score"))
-        .join(held, "customer_id", "left")
-        .withColumn("catalog", catalog)
-        .select("customer_id", "credit_score", F.posexplode(F.filter("catalog", suits)))
-        .withColumn("offer_rank", F.col("pos") + 1)
-        .select("customer_id", "col.card_type_id", "credit_score", "offer_rank")
+        customers.join(suited, "credit_score")
+        .join(cards.select(*holding).distinct(), holding, "left_anti")
+        .withColumn("offer_rank", F.row_number().over(best_first))
+        .select("customer_id", "card_type_id", "credit_score", "offer_rank")
     )

@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 
 from cardflow import catalog
+from cardflow.operators import set_similarity
 from cardflow.operators.graphs import connected_components
 from cardflow.reports import queries as reports
 from cardflow.reports.merchants import with_similar_cards
@@ -129,7 +130,9 @@ def test_which_contact_details_link_customers(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(3, 5)])
-def test_no_similar_pair_is_missed(spark, threshold):
+@pytest.mark.parametrize("widespread_sets", [40, 200])
+def test_no_similar_pair_is_missed(spark, monkeypatch, threshold, widespread_sets):
+    monkeypatch.setattr(set_similarity, "_WIDESPREAD_SETS", widespread_sets)
     rng = random.Random(4)
     # Card 0 is used everywhere, and sets of very different sizes overlap.
     sizes = [rng.choice([3, 4, 5, 6, 9, 16, 20, 24, 40]) for _ in range(150)]
@@ -144,6 +147,22 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert_rows(with_similar_cards(transactions, threshold), expected)
 
 
+def test_cards_that_all_merchants_share_do_not_pair_them(spark, monkeypatch):
+    meetings, joined = set_similarity._meetings, []
+
+    def counted(*arguments):
+        joined.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(set_similarity, "_meetings", counted)
+    for merchants in (1500, 3000):
+        # Ten of each merchant's 30 cards are everybody's, and the first two have the same others.
+        card = "if(id % 30 < 10, -(id % 30), greatest(id div 30, 1) * 30 + id % 30) AS card_id"
+        visits = spark.range(30 * merchants).selectExpr("string(id div 30) AS merchant_name", card)
+        assert_rows(with_similar_cards(visits, Fraction(1, 4)), [("0", "1", 30, 1.0)])
+    assert joined[1] < 2.1 * joined[0]
+
+
 def test_retries_where_one_card_hammers_one_merchant(spark, tmp_path):
     rng = random.Random(5)
     ledger = [
