@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow import schemas
+from cardflow.sources.store import TableSource
 
 SCHEMAS = {
     **schemas.MASTER_TABLES,
@@ -16,7 +17,7 @@ SCHEMAS = {
 }
 
 
-class Dataset:
+class Dataset(TableSource):
     """Gives each table in `SCHEMAS` as an attribute: `Dataset(spark, folder).cards`."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,6 +29,9 @@ class Dataset:
             raise AttributeError(f"no table is named {table!r}")
         return self.read(table)
 
+    def has(self, table: str) -> bool:
+        return table in SCHEMAS
+
     def read(self, table: str) -> DataFrame:
         """The table, read against its declared schema."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")

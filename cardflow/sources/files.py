@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +43,22 @@ class Location:
             failure = FileExistsError if target.exists() else OSError
             raise failure(f"could not move {self.path} to {target.path}")
 
+    def publish_text(self, text: str) -> None:
+        """Make the file appear whole. Of several writers, all but one get `FileExistsError`."""
+        draft = Location(self.spark, f"{self.path}.draft-{uuid.uuid4().hex}")
+        draft.write_text(text)
+        try:
+            if self._system.getUri().getScheme() == "file":
+                # A local or NFS rename would replace a file that appeared meanwhile. A link fails.
+                os.link(draft._local_path(), self._local_path())
+            else:
+                draft.move_to(self)
+        finally:
+            self._system.delete(draft._path, False)
+
+    def _local_path(self) -> str:
+        return self._system.makeQualified(self._path).toUri().getPath()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

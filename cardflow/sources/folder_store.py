@@ -1,14 +1,16 @@
 """A store of Parquet tables in one folder, on any file system with an atomic rename.
 
-Spark writes every change to a new subfolder. A commit is one small, numbered JSON file that lists
-the subfolders of each table, so it appears at once and for all tables together. Nothing is
-overwritten or deleted: readers keep the version they started with, and a failed job leaves the
-tables as they were. Upserts and updates write only the changed rows, as patches that a read lays
-over the table, and the table is rewritten after every `MAX_PATCHES` of them.
+Spark writes every change to a new subfolder. A commit is one small, numbered JSON file, so it
+appears at once and for all tables together. It names each table's newest part, and the commit that
+names the part before. Nothing is overwritten or deleted: readers keep the version they started
+with, and a failed job leaves the tables as they were.
+
+Upserts and updates write only the changed rows, as patches that a read lays over the table. Beyond
+`MAX_PATCHES`, the small recent ones are merged with each other. The table itself is rewritten only
+once the patches hold `REWRITE_SHARE` as many rows as it does.
 """
 
 import json
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,8 +25,7 @@ from cardflow.sources.scratch import ScratchFolder
 from cardflow.sources.store import Change, ChangeKind, CommitConflict, Store, Transaction
 
 MAX_PATCHES = 8
-
-_committing = threading.Lock()
+REWRITE_SHARE = 0.25
 
 
 class FolderStore(Store):
@@ -34,6 +35,7 @@ class FolderStore(Store):
         self.spark = spark
         self.folder = Location(spark, folder)
         self._seen = (0, {"tables": {}, "marks": {}})
+        self._earlier_entries: dict[tuple, dict] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "FolderStore":
@@ -56,9 +58,8 @@ class FolderStore(Store):
     def transaction(self) -> Iterator[Transaction]:
         changes = _FolderTransaction(self, self._state())
         yield changes
-        with _committing:
-            while not self._try_commit(changes):
-                pass
+        while not self._try_commit(changes):
+            pass
 
     def unused_folders(self) -> list[str]:
         """The subfolders that the newest commit doesn't use, for a retention job to remove.
@@ -66,7 +67,7 @@ class FolderStore(Store):
         Running readers may still need recently replaced ones, and running writers their new ones.
         """
         tables = self._state()["tables"].values()
-        used = {part for entry in tables for part in entry["parts"] + entry["patches"]}
+        used = {part for entry in tables for part in self._all_parts(entry) + entry["patches"]}
         data = self.folder / "data"
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
@@ -94,21 +95,36 @@ class FolderStore(Store):
         paths = (f"{self.folder.path}/data/{part}" for part in parts)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _all_parts(self, entry: dict) -> list[str]:
+        parts = list(entry["parts"])
+        while link := tuple(entry.get("earlier", ())):
+            if link not in self._earlier_entries:
+                version, table = link
+                commit = json.loads(self._commit_file(version).read_text())
+                self._earlier_entries[link] = commit["tables"][table] | {"schema": None}
+            entry = self._earlier_entries[link]
+            parts += entry["parts"]
+        return parts
+
+    def _newest_rows(self, schema: StructType, key: list[str], patches: list[str]) -> DataFrame:
+        """Each key's rows in the last patch that has it."""
+        if len(patches) == 1:
+            return self._parts(schema, patches)
+        numbered = (
+            self._parts(schema, [patch]).withColumn("_patch", F.lit(number))
+            for number, patch in enumerate(patches)
+        )
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_patch")))
+        newest = reduce(DataFrame.union, numbered).withColumn("_age", age).where("_age = 1")
+        return newest.select(*schema.names)
+
     def _rows(self, entry: dict) -> DataFrame:
-        schema, key = StructType.fromJson(entry["schema"]), entry["key"]
-        base = self._parts(schema, entry["parts"])
-        if not entry["patches"]:
+        schema, key, patches = StructType.fromJson(entry["schema"]), entry["key"], entry["patches"]
+        base = self._parts(schema, self._all_parts(entry))
+        if not patches:
             return base
-        patched = self._parts(schema, entry["patches"])
-        kept = base.join(patched.select(*key), key, "left_anti")
-        if len(entry["patches"]) > 1:
-            numbered = (
-                self._parts(schema, [patch]).withColumn("_patch", F.lit(number))
-                for number, patch in enumerate(entry["patches"])
-            )
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_patch")))
-            patched = reduce(DataFrame.union, numbered).withColumn("_age", age).where("_age = 1")
-        return kept.select(*schema.names).union(patched.select(*schema.names))
+        kept = base.join(self._parts(schema, patches).select(*key), key, "left_anti")
+        return kept.select(*schema.names).union(self._newest_rows(schema, key, patches))
 
     def _try_commit(self, changes: "_FolderTransaction") -> bool:
         """Write the next commit; false if another process took its number first."""
@@ -121,11 +137,13 @@ class FolderStore(Store):
 
         tables = dict(state["tables"])
         for change in changes.changes:
-            tables[change.table] = _entry_after(tables.get(change.table), change)
-        draft = self.folder / f"commits/draft-{uuid.uuid4().hex}"
-        draft.write_text(json.dumps({"tables": tables, "marks": state["marks"] | changes.marks}))
+            entry = tables.get(change.table)
+            if entry and change.kind == "append":
+                entry = entry | {"parts": [], "earlier": [version, change.table]}
+            tables[change.table] = _entry_after(changes.compacted.get(change.table, entry), change)
+        content = json.dumps({"tables": tables, "marks": state["marks"] | changes.marks})
         try:
-            draft.move_to(self._commit_file(version + 1))
+            self._commit_file(version + 1).publish_text(content)
         except FileExistsError:
             return False
         return True
@@ -146,23 +164,39 @@ class _FolderTransaction(Transaction):
     def __init__(self, store: FolderStore, began_at: dict):
         super().__init__(store)
         self.began_at = began_at
+        self.compacted: dict[str, dict] = {}
 
     def _stage(self, kind: ChangeKind, table: str, rows: DataFrame, key: tuple[str, ...]) -> Change:
         entry = self.began_at["tables"].get(table)
         if entry is None or kind == "replace":
             return self._write(kind, table, rows, key)
 
-        patches = entry["patches"]
-        if len(patches) >= MAX_PATCHES or (patches and entry["key"] != list(key)):
-            rewritten = self._write("replace", table, self.store._rows(entry), ())
-            self.changes.append(rewritten)
-            entry = _entry_after(entry, rewritten)
+        if entry["patches"] and entry["key"] != list(key):
+            entry = self.compacted[table] = self._rewritten(table, entry)
+        elif len(entry["patches"]) >= MAX_PATCHES:
+            entry = self.compacted[table] = self._with_fewer_patches(table, entry)
         if kind == "update":
             replaced = (name for name in rows.columns if name not in key)
             rows = self.store._rows(entry).drop(*replaced).join(rows, list(key))
         columns = (F.col(f.name).cast(f.dataType) for f in StructType.fromJson(entry["schema"]))
         return self._write(kind, table, rows.select(*columns), key)
 
+    def _rewritten(self, table: str, entry: dict) -> dict:
+        return _entry_after(None, self._write("replace", table, self.store._rows(entry), ()))
+
+    def _with_fewer_patches(self, table: str, entry: dict) -> dict:
+        """Merge the newest patches, back to one that is over twice as large as they are."""
+        store, schema, patches = self.store, StructType.fromJson(entry["schema"]), entry["patches"]
+        sizes = [store._parts(schema, [patch]).count() for patch in patches]
+        if sum(sizes) >= REWRITE_SHARE * store._parts(schema, store._all_parts(entry)).count():
+            return self._rewritten(table, entry)
+        kept = len(patches) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        merged = store._newest_rows(schema, entry["key"], patches[kept:])
+        written = self._write("upsert", table, merged, ())
+        return entry | {"patches": [*patches[:kept], written.staged_at]}
+
     def _write(self, kind: ChangeKind, table: str, rows: DataFrame, key: tuple[str, ...]) -> Change:
         part = f"{table}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.store.folder.path}/data/{part}")

@@ -1,7 +1,7 @@
 """Working space for intermediate results, in the shared folder named by `spark.checkpoint.dir`.
 
 Results written here survive the loss of any executor. Each gets a new folder with a random name,
-and those folders are the only things that the library ever deletes.
+and they are the only folders that the library ever deletes.
 """
 
 import tempfile

@@ -5,19 +5,30 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal, Protocol, Self
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardflow.operators.keyed import named_in
 from cardflow.session import run_together
 
 ChangeKind = Literal["replace", "append", "upsert", "update"]
 
 
-class TableSource(Protocol):
+class TableSource(ABC):
     """Anything that gives tables by name, such as a `Store` or a `Dataset`."""
 
-    def read(self, table: str) -> DataFrame: ...
+    @abstractmethod
+    def has(self, table: str) -> bool:
+        """Whether the table exists."""
+
+    @abstractmethod
+    def read(self, table: str) -> DataFrame:
+        """The table's rows."""
+
+    def read_named_in(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """The part of the table whose `key` occurs in `rows`, such as a micro-batch's cards."""
+        return named_in(self.read(table), rows, key)
 
 
 class CommitConflict(RuntimeError):
@@ -85,19 +96,11 @@ class Transaction(ABC):
         """Write the rows where readers don't see them yet."""
 
 
-class Store(ABC):
+class Store(TableSource):
     """A set of named tables, plus named numbers ("marks") that record what jobs have done."""
 
     spark: SparkSession
 
-    @abstractmethod
-    def has(self, table: str) -> bool:
-        """Whether the table exists."""
-
-    @abstractmethod
-    def read(self, table: str) -> DataFrame:
-        """The table's committed rows."""
-
     @abstractmethod
     def mark(self, name: str) -> int | None:
         """The value last committed under `name`, if any."""

@@ -12,6 +12,7 @@ from cardflow import catalog
 from cardflow.plans.queries import refresh_and_scan_store
 from cardflow.schemas import CARDS
 from cardflow.sources import folder_store, scratch
+from cardflow.sources.files import Location
 from cardflow.sources.folder_store import FolderStore
 from cardflow.sources.jdbc_store import JdbcStore
 from cardflow.sources.store import CommitConflict
@@ -128,6 +129,66 @@ def test_patches_are_folded_in_and_earlier_readers_keep_their_version(spark, tmp
     assert not any(folder in path for folder in unused for path in reopened.inputFiles())
 
 
+def test_small_batches_neither_grow_the_commit_nor_rewrite_the_table(spark, tmp_path):
+    balances = spark.range(1000).select(F.col("id").alias("card_id"), F.lit(-1).alias("balance"))
+    store = FolderStore(spark, tmp_path).refresh(balances=balances)
+    loaded = set(store.read("balances").inputFiles())
+    for number in range(50):
+        row = spark.range(1, numPartitions=1).select(F.lit(number % 40), F.lit(number))
+        with store.transaction() as changes:
+            changes.append("ledger", row.toDF("card_id", "seq"))
+            changes.upsert("balances", row.toDF("card_id", "balance"), ["card_id"])
+    sizes = [commit.stat().st_size for commit in sorted(tmp_path.glob("commits/[0-9]*.json"))]
+    assert len(sizes) == 51 and max(sizes[25:]) <= max(sizes[:25])
+    reopened = FolderStore(spark, tmp_path)
+    assert loaded <= set(reopened.read("balances").inputFiles())
+    expected = dict.fromkeys(range(1000), -1) | {number % 40: number for number in range(50)}
+    assert tuples(reopened.read("balances")) == list(expected.items())
+    assert tuples(reopened.read("ledger"), "seq") == [(number,) for number in range(50)]
+
+
+def test_a_commit_number_is_taken_once_even_if_it_looked_free(spark, tmp_path, monkeypatch):
+    commit = Location(spark, tmp_path) / "1.json"
+    commit.publish_text("first")
+    monkeypatch.setattr(Location, "exists", lambda _: False)
+    with pytest.raises(FileExistsError):
+        commit.publish_text("second")
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"1.json": "first"}
+
+
+def test_a_database_sends_only_the_rows_that_a_batch_names(spark, monkeypatch):
+    store = embedded_database(spark).refresh(cards=cards(spark, *((n, "", n) for n in range(100))))
+    scan, fetched = store._scan, []
+
+    def counting_scan(source):
+        fetched.append(scan(source).count())
+        return scan(source)
+
+    monkeypatch.setattr(store, "_scan", counting_scan)
+    batch = cards(spark, (7, "", 0), (7, "", 0), (90, "", 0), (500, "", 0), (None, "", 0))
+    named = store.read_named_in("cards", batch, "card_id")
+    assert tuples(named, COLUMNS) == [(7, "", 7), (90, "", 90)] and max(fetched) <= 4
+
+
+def test_tables_with_foreign_keys_are_refreshed_in_any_order(spark):
+    url = embedded_database(spark).url
+    store = JdbcStore(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    with store._connect() as connection:
+        for definition in [
+            "customers (customer_id BIGINT PRIMARY KEY)",
+            "cards (card_id BIGINT PRIMARY KEY, customer_id BIGINT REFERENCES customers)",
+            "transactions (card_id BIGINT REFERENCES cards)",
+        ]:
+            connection.createStatement().execute(f"CREATE TABLE {definition}")
+    columns = dict(transactions="card_id", cards="card_id customer_id", customers="customer_id")
+    for number, order in enumerate([list(columns), reversed(columns)]):
+        with store.transaction() as changes:
+            for name in order:
+                values = (F.lit(number).alias(column) for column in columns[name].split())
+                changes.replace(name, spark.range(1).select(*values))
+        assert tuples(store.read("cards")) == [(number, number)]
+
+
 def test_writers_conflict_only_on_the_same_table(spark, tmp_path):
     one, other = FolderStore(spark, tmp_path), FolderStore(spark, tmp_path)
     with one.transaction() as changes:
