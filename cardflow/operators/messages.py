@@ -16,14 +16,15 @@ def encode(lines: DataFrame) -> DataFrame:
 
     Records go out unchecked. The payload has a member for each header name, which holds the
     field's text or null. The key is the card id in plain form, so that `007` and `7` share a
-    partition and keep their order.
+    partition and keep their order. A record whose quote never closes has no fields to speak of, so
+    it goes out as its raw line, which the consumer quarantines.
     """
     records = with_field_texts(split_records(lines, "transactions"), ["card_id"])
     members = F.transform_values("positions", lambda _, at: field_text(F.get("fields", at)))
     return records.select(
         F.col("line_id").alias("seq"),
         typed(F.col("card_id"), ID).cast("string").alias("message_key"),
-        F.to_json(members).alias("payload"),
+        F.when(F.col("unclosed"), F.col("line")).otherwise(F.to_json(members)).alias("payload"),
     )
 
 
@@ -46,9 +47,9 @@ def parse(messages: DataFrame) -> DataFrame:
     return with_members(messages).withColumns(values).withColumn("reason", reason).drop("members")
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, *more_columns: str) -> DataFrame:
     """Like `parse`, but a message that was delivered twice under one `seq` counts once."""
-    return parse(messages.select(*MESSAGES.names).distinct())
+    return parse(messages.select(*MESSAGES.names, *more_columns).distinct())
 
 
 def usable(decoded: DataFrame) -> DataFrame:

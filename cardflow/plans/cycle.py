@@ -90,7 +90,7 @@ def run_system(
     target: Store,
     output: str,
     policy: Policy = DEFAULT_POLICY,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> Settlement:
     """Run everything from a CSV drop: load, publish, authorize as a stream, settle and serve.
 

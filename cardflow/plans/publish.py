@@ -7,10 +7,10 @@ from cardflow.sources.csv_drop import read_drop
 from cardflow.sources.topics import Topic
 
 
-def run_publish(spark: SparkSession, source: str, topic: Topic, multiline: bool = False) -> None:
+def run_publish(spark: SparkSession, source: str, topic: Topic, multiline: bool = True) -> None:
     """Publish every record as one JSON message, keyed by card and in line order within a card.
 
     Nothing is checked or dropped here: judging records, repeated ones too, is the consumer's job.
     See `read_drop` for `source` and `multiline`.
     """
-    topic.publish(encode(read_drop(spark, source, multiline)))
+    topic.publish(encode(read_drop(spark, source, multiline, ["transactions"])))

@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from cardflow.functions.text_forms import typed
+from cardflow.operators.csv_records import split_records, with_field_texts
+from cardflow.sources.csv_files import read_records
 from cardflow.sources.files import Location
 
 # RFC 4180: a quote is escaped by another quote and nothing else is special. By default Spark
 # would escape with a backslash, and then with a NUL character.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_ATTACHMENTS = "_attached"
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, schema: StructType) -> str:
+def write_csv(
+    rows: DataFrame, folder: str, name: str, schema: StructType, **attachments: DataFrame
+) -> str:
     """Write the schema's columns, in its order, to `<folder>/<name>`, and return that path.
 
     The files are written aside and moved in when they are complete, so a failed export leaves the
     earlier one in place. A replaced export is kept under `<folder>/_replaced`, which Spark and
-    most other readers skip because of the underscore.
+    most other readers skip because of the underscore. The `attachments` travel with the files, as
+    Parquet tables in a subfolder that is skipped likewise.
     """
     parent, run = Location(rows.sparkSession, folder), f"{name}-{uuid.uuid4().hex}"
     draft, target = parent / f"_drafts/{run}", parent / name
@@ -31,6 +37,8 @@ def write_csv(rows: DataFrame, folder: str, name: str, schema: StructType) -> st
         ignoreTrailingWhiteSpace=False,
         **_DIALECT,
     )
+    for label, table in attachments.items():
+        table.write.parquet(f"{draft.path}/{_ATTACHMENTS}/{label}")
     if target.exists():
         target.move_to(parent / f"_replaced/{run}")
     draft.move_to(target)
@@ -38,17 +46,28 @@ def write_csv(rows: DataFrame, folder: str, name: str, schema: StructType) -> st
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read result files that share one header, binding the schema's columns by name.
+    """Read result files in parallel splits, binding the schema's columns by each file's header.
 
     Only `seq` and `updated_at` may be absent. Results feed updates in which a null overwrites, so
-    a value that doesn't fit its type fails the job and is never read as null.
+    a missing column, an unclosed quote or a value that doesn't fit its type fails the job.
     """
-    text = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
-    absent = {"seq", "updated_at"}.intersection(schema.names).difference(text.columns)
-    text = text.withColumns({name: F.lit(None).cast("string") for name in absent})
+    lines = read_records(spark.read.text(path, lineSep="\n"), F.lit("results"), numbered=False)
+    required = F.lit([name for name in schema.names if name not in ("seq", "updated_at")])
+    lacking = F.get(F.array_except(required, F.map_keys("positions")), 0)
+    records = split_records(lines, "results", lacking=lacking)
+    fault = F.when(F.col("unclosed"), F.concat(F.lit("unclosed quote: "), "line"))
+    fault = fault.otherwise(F.concat("file_name", F.lit(" lacks the column "), "lacking"))
+    checked = F.when(fault.isNull(), F.col("fields")).otherwise(F.raise_error(fault))
+    text = with_field_texts(records.withColumn("fields", checked), schema.names)
     return text.select(*(_strictly_typed(field).alias(field.name) for field in schema))
 
 
+def read_attachment(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """The table that `write_csv` attached under `name` to the export at `path`, if it did."""
+    attached = Location(spark, path) / f"{_ATTACHMENTS}/{name}"
+    return spark.read.parquet(attached.path) if attached.exists() else None
+
+
 def _strictly_typed(field: StructField) -> Column:
     text, kind = F.col(field.name), field.dataType
     if kind == StringType():

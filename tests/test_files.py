@@ -4,6 +4,7 @@ import csv
 import gzip
 import itertools
 import json
+import random
 from collections import defaultdict
 from datetime import datetime, timezone
 from pathlib import Path
@@ -12,17 +13,19 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from cardflow.operators.messages import decode, usable
+from cardflow.operators.csv_records import check_records, good_rows
+from cardflow.operators.messages import decode, encode, unusable, usable
 from cardflow.plans.load import QUARANTINE, run_load
 from cardflow.plans.publish import run_publish
 from cardflow.plans.queries import publish_transactions
 from cardflow.schemas import CARDS, CUSTOMERS, KEYED_MESSAGES, LEDGER, TRANSACTIONS
+from cardflow.sources import csv_files
 from cardflow.sources.csv_drop import read_drop
 from cardflow.sources.csv_results import read_csv, write_csv
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.folder_store import FolderStore
 from cardflow.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
-from tests.support import assert_rows, records, settings, table, tuples
+from tests.support import assert_rows, records, settings, small_slices, table, tuples
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
@@ -61,6 +64,8 @@ def test_result_files_bind_by_name_and_refuse_unfit_values(spark, tmp_path):
     assert str(tuples(good, "card_id current_balance")[0][1]) == "120.30"
     with pytest.raises(SparkRuntimeException, match="unfit value in column credit_limit: n/a"):
         read_csv(spark, str(tmp_path / "bad.csv"), CARDS).collect()
+    with pytest.raises(SparkRuntimeException, match="lacks the column name"):
+        read_csv(spark, str(tmp_path / "good.csv"), CUSTOMERS).collect()
 
 
 def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path):
@@ -70,18 +75,78 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_pat
     (tmp_path / "cards" / "more.csv").write_text("\n".join(lines[2000:2500]) + "\n")
     with gzip.open(tmp_path / "cards_02.csv.gz", "wt") as compressed:
         compressed.write("\n".join(lines[2500:]) + "\n")
-    (tmp_path / "cards_lost.csv").write_text("not part of a drop")
+    (tmp_path / "cardsharks.csv").write_text("not part of a drop")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         found = tuples(read_drop(spark, str(tmp_path)), "line_id line table_name")
     assert found == [(number, line, "cards") for number, line in enumerate(lines, 1)]
 
 
-def test_quoted_line_breaks_join_lines_only_on_request(spark, tmp_path):
+def test_quoted_line_breaks_join_lines_unless_that_is_switched_off(spark, tmp_path):
     rows = ["customer_id,address", '1,"a ""b""\n\nc"', "2,d"]
     (tmp_path / "customers.csv").write_text("\n".join(rows))
-    joined = tuples(read_drop(spark, str(tmp_path), multiline=True), "line_id line")
-    assert joined == list(zip([1, 2, 5], rows))
-    assert read_drop(spark, str(tmp_path)).count() == 5
+    assert tuples(read_drop(spark, str(tmp_path)), "line_id line") == list(zip([1, 2, 5], rows))
+    assert read_drop(spark, str(tmp_path), multiline=False).count() == 5
+
+
+def test_line_breaks_and_stray_quotes_are_read_as_python_reads_them(spark, tmp_path):
+    rng = random.Random(1)
+    fields = ["", "a", '12" Pizza', 'b""', '"c"d"', '"e,\n"', '"\r\n""f\r,g"', '"\n\n"', '""""']
+    lines = (",".join([str(n), *rng.choices(fields, k=3)]) for n in range(1500))
+    text = "".join(line + rng.choice(["\n", "\r\n", "\r"]) for line in ["n,a,b,c", *lines])
+    (tmp_path / "transactions.csv").write_text(text, newline="")
+    with (tmp_path / "transactions.csv").open(newline="") as file:
+        expected = [{k: v or None for k, v in row.items()} for row in csv.DictReader(file)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}), small_slices(spark, 300):
+        published = tuples(encode(read_drop(spark, str(tmp_path))), "seq payload")
+    assert [json.loads(payload) for _, payload in published] == expected
+
+
+def test_all_sample_customers_load_unchanged_from_an_export(spark, data_root, tmp_path):
+    customers = Dataset(spark, f"{data_root}/sf0.1").customers
+    write_csv(customers, str(tmp_path), "customers", CUSTOMERS)
+    loaded = good_rows(check_records(read_drop(spark, str(tmp_path)), "customers"), "customers")
+    assert tuples(loaded) == tuples(customers.replace("", None))
+
+
+@pytest.mark.parametrize("last_name", ["", 'far too late"'])
+def test_a_quote_that_never_closes_spoils_one_record(spark, tmp_path, monkeypatch, last_name):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 5)
+    names = ["", '"open', *[""] * 7, last_name]
+    lines = ["transaction_id,card_id,amount,name", *(f"{n},{n},1,{x}" for n, x in enumerate(names))]
+    for name in ("transactions", "cards"):
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    checked = check_records(read_drop(spark, str(tmp_path)), "cards")
+    faults = [(n, "unclosed quote" if n == 1 else None) for n in range(10)]
+    assert tuples(checked, "card_id bad_column") == faults
+    topic = FolderTopic(spark, tmp_path / "topic")
+    run_publish(spark, str(tmp_path), topic)
+    assert tuples(unusable(decode(topic.read())), "payload") == [(lines[2],)]
+    assert usable(decode(topic.read())).count() == 9
+
+
+def test_nested_and_suffixed_files_are_read_and_others_reported(spark, tmp_path, caplog):
+    drop = tmp_path / "customers" / "cards_drop"
+    names = ["cards_east.csv", "cards/day=1/part-0.csv", "2025/transactions-1.CSV", "notes.csv"]
+    for name in names:
+        (drop / name).parent.mkdir(parents=True, exist_ok=True)
+        (drop / name).write_text(name)
+    assert tuples(read_drop(spark, str(drop)), "table_name line") == [
+        ("cards", "cards/day=1/part-0.csv"),
+        ("cards", "cards_east.csv"),
+        ("transactions", "2025/transactions-1.CSV"),
+    ]
+    assert "notes.csv belongs to no table" in caplog.text
+
+
+def test_one_large_result_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(n, f"first line\nline {n}") for n in range(2000)]
+    customers = table(spark, CUSTOMERS, "customer_id address", *rows).coalesce(1)
+    path = write_csv(customers, str(tmp_path), "customers", CUSTOMERS)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 8000}):
+        assert tuples(read_csv(spark, path, CUSTOMERS), "customer_id address") == rows
+        text = spark.read.text(path, lineSep="\n")
+        found = csv_files.read_records(text, F.lit("customers"), numbered=False)
+    assert found.select("line_id.block").distinct().count() > 5
 
 
 def test_a_load_replaces_the_tables_and_keeps_what_it_rejected(spark, tmp_path):
@@ -89,9 +154,14 @@ def test_a_load_replaces_the_tables_and_keeps_what_it_rejected(spark, tmp_path):
     drop.mkdir()
     (drop / "cards_1.csv").write_text("card_id,credit_limit\n7,oops\n07,10\n\n,5\n")
     (drop / "cards_2.csv").write_text("credit_limit,card_id\n20,7.0\n30,8,surplus\n")
+    (drop / "customers.csv").write_text("customer_id\n")
     old = table(spark, CARDS, "card_id", (1,))
     store = FolderStore(spark, tmp_path / "store").refresh(cards=old, transactions=old)
+    with pytest.raises(FileNotFoundError, match="no CSV file for credit_card_types"):
+        run_load(spark, str(drop), store)
+    assert tuples(store.read("cards"), "card_id") == [(1,)]
 
+    (drop / "credit_card_types.csv").write_text("card_type_id\n")
     summary = run_load(spark, str(drop), store)
     assert tuples(summary.where("records > 0")) == [("cards", 5, 2, 2, 1, 12)]
     assert tuples(store.read("cards"), "card_id credit_limit") == [(7, 10), (8, 30)]
