@@ -84,7 +84,7 @@ def _authorize(spark: SparkSession, args: Arguments) -> None:
 
 
 def _settle(spark: SparkSession, args: Arguments) -> None:
-    """Settle a ledger into result files, leaving the master tables as they are."""
+    """Settle what is new in a ledger into result files, leaving the master tables as they are."""
     settle.run_settlement(_ledger(spark, args.ledger), _store(spark, args.store), args.output)
 
 
@@ -99,7 +99,8 @@ def _serve(spark: SparkSession, args: Arguments) -> None:
     given = {table: vars(args)[table] for table in serve.SERVED_COLUMNS if vars(args)[table]}
     if not given:
         raise SystemExit("serve needs --cards, --customers or both")
-    serve.run_serve(spark, _store(spark, args.store), **given)
+    if not serve.run_serve(spark, _store(spark, args.store), **given):
+        print("Nothing new to serve")
 
 
 def _cycle(spark: SparkSession, args: Arguments) -> None:
@@ -125,7 +126,9 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 _OPTIONS = {
     "source": dict(required=True, help="folder of header CSV files"),
-    "multiline": dict(action="store_true", help="quoted fields may hold line breaks"),
+    "multiline": dict(
+        action=argparse.BooleanOptionalAction, default=True, help="quoted fields may span lines"
+    ),
     "store": dict(required=True, metavar="STORE", help="holds the master tables"),
     "work": dict(required=True, metavar="STORE", help="receives the ledger and rejected rows"),
     "topic": dict(required=True, metavar="TOPIC", help="holds the transaction messages"),

@@ -12,6 +12,9 @@ from cardflow.operators.keyed import lookup
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.schemas import MONEY, MONEY_TOTAL
 
+# The column by which a live consumer marks the ledger rows that it added to the stored balances.
+POSTED = "posted"
+
 
 def approve_pending(ledger: DataFrame) -> DataFrame:
     """Turn `pending` into `approved`. No rule is checked again, and other statuses stay."""
@@ -20,7 +23,12 @@ def approve_pending(ledger: DataFrame) -> DataFrame:
 
 
 def net_by_card(ledger: DataFrame) -> DataFrame:
-    """Each card's accepted rows: their number, `posted_rows`, and signed sum, `net_amount`."""
+    """Each card's accepted rows: their number, `posted_rows`, and signed sum, `net_amount`.
+
+    Rows that are marked as `POSTED` already are left out.
+    """
+    if POSTED in ledger.columns:
+        ledger = ledger.where(~F.col(POSTED).eqNullSafe(True))
     return (
         ledger.where(is_accepted())
         .groupBy("card_id")

@@ -1,50 +1,29 @@
-"""Posting ledger deliveries to stored balances, each row exactly once.
-
-The store's table `postings` lists the `seq` of every row that was posted, and it changes in the
-same transaction as the balances. Deliveries may therefore repeat, overlap or come out of order.
-"""
+"""Posting and settling a ledger straight into a store, each row exactly once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.credit import posted_balance
 from cardflow.functions.predicates import is_accepted
-from cardflow.operators.settlement import net_by_card
+from cardflow.plans.posting_log import POSTINGS, stage_balances, stage_postings
 from cardflow.plans.serve import stage_results
 from cardflow.plans.settle import prepare_settlement
 from cardflow.policy import DEFAULT_POLICY, Policy
-from cardflow.schemas import MONEY
-from cardflow.session import observed
-from cardflow.sources.store import Store, Transaction
-
-POSTINGS = "postings"
+from cardflow.sources.store import Store
 
 
-def _stage_postings(delivery: DataFrame, changes: Transaction) -> DataFrame | None:
-    """Record and return the delivery's accepted rows that haven't been posted yet, if any."""
-    rows = delivery.where(is_accepted()).select("seq", "card_id", "amount", "status")
-    if changes.store.has(POSTINGS):
-        # Confining the search to the delivery's range lets the scan skip older postings.
-        first, last = rows.agg(F.min("seq"), F.max("seq")).first()
-        posted = changes.store.read(POSTINGS).where(F.col("seq").between(first, last))
-        rows = rows.join(posted.select("seq"), "seq", "left_anti")
-    rows, written = observed(rows, rows=F.count("*"), numbered=F.count("seq"))
-    new_rows = changes.append(POSTINGS, rows)
-    if written.get["numbered"] < written.get["rows"]:
+def _require_seq(ledger: DataFrame) -> None:
+    if not ledger.where(F.col("seq").isNull() & is_accepted()).isEmpty():
         raise ValueError("ledger rows need a seq to be posted exactly once")
-    return new_rows if written.get["rows"] else None
 
 
 def post_delivery(delivery: DataFrame, store: Store) -> bool:
     """Add a delivery's new accepted amounts to the store's `cards`; false if none were new."""
+    _require_seq(delivery)
     with store.transaction() as changes:
-        new_rows = _stage_postings(delivery, changes)
+        new_rows = stage_postings(delivery, changes)
         if new_rows is None:
             return False
-        balance = posted_balance(F.col("current_balance"), F.col("net_amount")).cast(MONEY)
-        moved = store.read("cards").join(net_by_card(new_rows), "card_id")
-        moved = moved.select("card_id", balance.alias("current_balance"))
-        changes.update("cards", moved, ["card_id"])
+        changes.update("cards", stage_balances(new_rows, changes), ["card_id"])
     return True
 
 
@@ -54,10 +33,12 @@ def settle_in_place(ledger: DataFrame, store: Store, policy: Policy = DEFAULT_PO
     Balances, limits and scores change together or not at all. If the ledger holds nothing new,
     as in a rerun, scores and limits aren't reviewed again either, and the result is false.
     """
+    _require_seq(ledger)
     with store.transaction() as changes:
-        new_rows = _stage_postings(ledger, changes)
+        new_rows = stage_postings(ledger, changes)
         if new_rows is None:
             return False
+        stage_balances(new_rows, changes)
         result = prepare_settlement(new_rows, store, policy)
         stage_results(changes, cards=result.cards, customers=result.customers)
     return True

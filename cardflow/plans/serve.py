@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.predicates import has
 from cardflow.operators.changes import VERSION_COLUMNS, newer_rows
-from cardflow.operators.keyed import last_per_key, named_in
+from cardflow.operators.keyed import last_per_key, update_by_key
+from cardflow.plans.posting_log import POSTINGS, stage_balances, stage_postings
 from cardflow.schemas import CARD_UPDATES, CUSTOMER_UPDATES, MASTER_TABLES
 from cardflow.session import run_together
-from cardflow.sources.csv_results import read_csv
+from cardflow.sources.csv_results import read_attachment, read_csv
 from cardflow.sources.store import Store, Transaction
 
 # The only columns that serving changes, by table.
@@ -49,18 +50,35 @@ def serve(target: Store, **results: DataFrame) -> None:
         stage_results(changes, **results)
 
 
-def run_serve(spark: SparkSession, target: Store, **paths: str) -> None:
-    """Serve header CSV result files, given as `cards=<path>`, `customers=<path>` or both."""
-    results = {table: read_csv(spark, paths[table], _RESULT_SCHEMAS[table]) for table in paths}
-    serve(target, **{table: latest_results(rows, table) for table, rows in results.items()})
+def run_serve(spark: SparkSession, target: Store, **paths: str) -> bool:
+    """Serve header CSV result files, given as `cards=<path>`, `customers=<path>` or both.
+
+    Card files from `run_settlement` name the ledger rows behind them. The stored balances then move
+    by those rows that they don't hold yet, which keeps what a live consumer has added meanwhile.
+    If there is none, the results were served before, nothing changes and the result is false.
+    """
+    files = {table: read_csv(spark, paths[table], _RESULT_SCHEMAS[table]) for table in paths}
+    results = {table: latest_results(rows, table) for table, rows in files.items()}
+    settled = read_attachment(spark, paths["cards"], POSTINGS) if "cards" in paths else None
+    with target.transaction() as changes:
+        if settled is not None:
+            new_rows = stage_postings(settled, changes)
+            if new_rows is None:
+                return False
+            stored = target.read("cards").select("card_id", "current_balance")
+            balances = update_by_key(stored, stage_balances(new_rows, changes), ["card_id"])
+            results["cards"] = update_by_key(results["cards"], balances, ["card_id"])
+        stage_results(changes, **results)
+    return True
 
 
 def stage_merge(changes: Transaction, table: str, updates: DataFrame) -> None:
     """Upsert whole rows into a stored `versioned` table, where the newest version wins."""
-    stored, key = changes.store.read(table), _key_of(table)
+    key = _key_of(table)
+    stored = changes.store.read_named_in(table, updates, key)
     if not set(VERSION_COLUMNS) <= set(stored.columns):
         raise ValueError(f"merging into {table} needs the columns {', '.join(VERSION_COLUMNS)}")
-    changes.upsert(table, newer_rows(named_in(stored, updates, key), updates, key), [key])
+    changes.upsert(table, newer_rows(stored, updates, key), [key])
 
 
 def run_merge(target: Store, table: str, updates: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardflow.operators.settlement import (
     Settlement,
@@ -11,13 +12,14 @@ from cardflow.operators.settlement import (
     post_balances,
     with_new_scores,
 )
+from cardflow.plans.posting_log import POSTINGS, unposted_rows
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.schemas import CARDS, CUSTOMERS, LEDGER_FILE
 from cardflow.session import run_together
 from cardflow.sources.csv_results import write_csv
 from cardflow.sources.folder_store import FolderStore
 from cardflow.sources.scratch import materialize
-from cardflow.sources.store import TableSource
+from cardflow.sources.store import Store, TableSource
 
 # The names of the exported result files.
 LEDGER_FILES = "ledger"
@@ -32,35 +34,48 @@ def prepare_settlement(
     policy: Policy = DEFAULT_POLICY,
     base: DataFrame | None = None,
 ) -> Settlement:
-    """Like `settle`, but the ledger is summed only once however many results are written."""
+    """Like `settle`, but each step is computed only once however many results are written."""
     posted = materialize(post_balances(masters.read("cards"), ledger, base), "posted-cards")
-    rescored = with_new_scores(masters.read("customers"), posted, policy)
+    rescored = materialize(with_new_scores(masters.read("customers"), posted, policy), "rescored")
     return Settlement(approve_pending(ledger), cut_limits(posted, rescored, policy), rescored)
 
 
-def export_settlement(result: Settlement, output: str) -> None:
+def export_settlement(result: Settlement, output: str, **with_cards: DataFrame) -> None:
     """Write the settled ledger, all cards and all customers as header CSV, replacing old ones."""
     run_together(
         result.ledger.sparkSession,
         partial(write_csv, result.ledger, output, SETTLED_LEDGER_FILES, LEDGER_FILE),
-        partial(write_csv, result.cards, output, CARD_FILES, CARDS),
+        partial(write_csv, result.cards, output, CARD_FILES, CARDS, **with_cards),
         partial(write_csv, result.customers, output, CUSTOMER_FILES, CUSTOMERS),
     )
 
 
+def _unchanged(ledger: DataFrame, masters: TableSource, policy: Policy) -> Settlement:
+    customers = masters.read("customers").withColumn("score_change", F.lit(0))
+    return Settlement(ledger, cut_limits(masters.read("cards"), customers, policy), customers)
+
+
 def run_settlement(
     ledger: DataFrame, masters: TableSource, output: str, policy: Policy = DEFAULT_POLICY
 ) -> Settlement:
     """Settle `ledger` onto the master tables, which stay as they are, into the folder `output`.
 
     New balances, limits and scores are committed together, as the tables `cards` and `customers`
-    of the store `<output>/tables`, and then exported. A rerun starts from the same masters and
-    replaces the outputs, so it posts nothing twice. To settle into the master tables themselves,
-    use `cardflow.plans.posting.settle_in_place`.
+    of the store `<output>/tables`, and then exported. A rerun replaces the outputs.
+
+    If the masters are a store, only the rows that it hasn't been served yet are settled, and they
+    are attached to the card files for `run_serve` to record. Without such rows nothing is reviewed,
+    and the results equal the masters. So the ledger may keep growing, and settling and serving may
+    be repeated at will. `cardflow.plans.posting.settle_in_place` does both in one step.
     """
-    result = prepare_settlement(ledger, masters, policy)
+    if isinstance(masters, Store):
+        due = materialize(unposted_rows(ledger, masters), "unposted")
+        review, attached = _unchanged if due.isEmpty() else prepare_settlement, {POSTINGS: due}
+    else:
+        due, review, attached = ledger, prepare_settlement, {}
+    result = review(due, masters, policy)
     tables = FolderStore(ledger.sparkSession, f"{output}/tables")
     tables.refresh(cards=result.cards, customers=result.customers)
-    stored = Settlement(result.ledger, tables.read("cards"), tables.read("customers"))
-    export_settlement(stored, output)
+    stored = Settlement(approve_pending(ledger), tables.read("cards"), tables.read("customers"))
+    export_settlement(stored, output, **attached)
     return stored
