@@ -11,12 +11,13 @@ from cardflow.functions.rules import far_merchant
 from cardflow.functions.times import day_of
 from cardflow.models import scorecard
 from cardflow.models.scorecard import Scorecard, steps
-from cardflow.operators.authorization import enrich, terms_for
+from cardflow.operators.authorization import enrich
 from cardflow.operators.keyed import lookup
 from cardflow.risk.labels import findings
 from cardflow.risk.velocity import with_velocity
 from cardflow.sources.scratch import materialize
 from cardflow.sources.store import TableSource, Transaction
+from cardflow.streaming.authorization import cards_used_by, terms_of
 from cardflow.streaming.sink import Sink
 
 SCORES = "fraud_scores"
@@ -98,7 +99,7 @@ def start_scoring(
     model = Scorecard.load(model_path)
 
     def score(batch: DataFrame, changes: Transaction) -> None:
-        terms = terms_for(batch, masters.read("cards"), masters.read("customers"))
+        terms = terms_of(cards_used_by(batch, masters), masters)
         changes.append(SCORES, score_rows(model, batch, terms))
 
     return sink.start(transactions, score)

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from cardflow.functions import rules
 from cardflow.functions.money import or_zero
 from cardflow.functions.places import zip_code
-from cardflow.functions.predicates import DECLINED, PENDING, can_be_judged
-from cardflow.operators.keyed import lookup, named_in
+from cardflow.functions.predicates import DECLINED, PENDING, can_be_judged, has
+from cardflow.operators.keyed import lookup
 from cardflow.operators.running_balance import with_balance_before
-from cardflow.operators.timelines import Timelines
+from cardflow.operators.timelines import Timelines, last_before
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.schemas import CARD_TRANSACTIONS, MONEY
-from cardflow.sources.scratch import materialize
 
 LEDGER_COLUMNS = [*CARD_TRANSACTIONS.names, "status", "decline_reason", "pending_balance"]
-_CARD_TERMS = ["card_id", "customer_id", "credit_limit", "current_balance"]
+CARD_TERMS = ["card_id", "customer_id", "credit_limit", "current_balance"]
 
 
 def with_home_zip(cards: DataFrame, customers: DataFrame) -> DataFrame:
@@ -28,14 +27,7 @@ def with_home_zip(cards: DataFrame, customers: DataFrame) -> DataFrame:
 
 def card_terms(cards: DataFrame, customers: DataFrame) -> DataFrame:
     """What the rules need to know of each card: owner, limit, opening balance and home ZIP."""
-    return with_home_zip(cards.select(*_CARD_TERMS), customers)
-
-
-def terms_for(transactions: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
-    """The `card_terms` of only those cards that a micro-batch of transactions uses."""
-    # Written out, the cards in use show their true size, and the customers aren't shuffled.
-    used = materialize(named_in(cards.select(*_CARD_TERMS), transactions, "card_id"), "used-cards")
-    return card_terms(used, named_in(customers, used, "customer_id"))
+    return with_home_zip(cards.select(*CARD_TERMS), customers)
 
 
 def _with_merchant_zip(rows: DataFrame) -> DataFrame:
@@ -138,6 +130,39 @@ def authorize(
     return judge(timelines.attach(transactions.where(can_be_judged()), terms), timelines, policy)
 
 
+def authorize_as_of(
+    transactions: DataFrame,
+    terms: DataFrame,
+    updates: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    time: str = "timestamp",
+) -> DataFrame:
+    """Like `authorize`, but each row faces the limit that was in force at its `time`.
+
+    The as-of lookup is no range join: updates and transactions are sorted into one timeline per
+    card, in which each transaction takes the nearest update before it.
+    """
+    # At equal times an update goes first. Rows without a time come before every update.
+    order = [time, "is_transaction", "seq"]
+    changes = updates.select(
+        "card_id",
+        F.col("updated_at").alias(time),
+        F.lit(False).alias("is_transaction"),
+        "seq",
+        F.struct("credit_limit").alias("change"),
+    )
+    events = transactions.where(can_be_judged()).withColumn("is_transaction", F.lit(True))
+    events = events.unionByName(changes.where(has("card_id")), allowMissingColumns=True)
+    by_time = Timelines.of(events, ["card_id"], order)
+    rows = by_time.scan(events, in_force=last_before(F.col("change"))).where("is_transaction")
+
+    by_arrival = by_time.refined(transactions, ["card_id"], ["seq"])
+    rows = by_arrival.attach(rows, terms.withColumn("card_is_known", F.lit(True)))
+    limit = F.when(has("in_force", "card_is_known"), F.col("in_force.credit_limit"))
+    rows = rows.withColumn("credit_limit", limit.otherwise(F.col("credit_limit")))
+    return judge(rows, by_arrival, policy)
+
+
 def to_ledger(judged: DataFrame) -> DataFrame:
     """The columns that are kept of a judged transaction."""
     return judged.select(*LEDGER_COLUMNS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.functions.rules import outcome
-from cardflow.operators.authorization import authorize, card_terms
+from cardflow.operators.authorization import authorize, authorize_as_of, card_terms
 from cardflow.operators.settlement import post_balances, rescore, settle
 from cardflow.reports import (
     accounts,
@@ -178,7 +178,7 @@ def large_amount_threshold_replay(spark: SparkSession, data_dir: str) -> DataFra
 def authorize_with_changing_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction judged against the limit that the nightly updates had put in force."""
     data = Dataset(spark, data_dir)
-    judged = verdicts.authorize_as_of(data.card_transactions, _terms(data), data.card_updates)
+    judged = authorize_as_of(data.card_transactions, _terms(data), data.card_updates)
     verdict = outcome().alias("outcome")
     return judged.select("seq", "card_id", "credit_limit", verdict, "pending_balance")
 

@@ -13,7 +13,6 @@ from cardflow.functions.rules import far_merchant, outcome
 from cardflow.functions.times import day_of
 from cardflow.operators.authorization import arrival_order, card_terms, judge
 from cardflow.operators.keyed import lookup
-from cardflow.operators.timelines import Timelines, last_before
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.risk.labels import findings
 
@@ -70,35 +69,6 @@ def threshold_replay(
     )
 
 
-def authorize_as_of(
-    transactions: DataFrame, terms: DataFrame, updates: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Like `authorize`, but each row faces the limit that was in force at its time of sale.
-
-    The as-of lookup is no range join: updates and transactions are sorted into one timeline per
-    card, in which each transaction takes the nearest update before it.
-    """
-    # At equal times an update goes first. Rows without a time come before every update.
-    order = ["timestamp", "is_transaction", "seq"]
-    changes = updates.select(
-        "card_id",
-        F.col("updated_at").alias("timestamp"),
-        F.lit(False).alias("is_transaction"),
-        "seq",
-        F.struct("credit_limit").alias("change"),
-    )
-    events = transactions.where(can_be_judged()).withColumn("is_transaction", F.lit(True))
-    events = events.unionByName(changes.where(has("card_id")), allowMissingColumns=True)
-    by_time = Timelines.of(events, ["card_id"], order)
-    rows = by_time.scan(events, in_force=last_before(F.col("change"))).where("is_transaction")
-
-    by_arrival = by_time.refined(transactions, ["card_id"], ["seq"])
-    rows = by_arrival.attach(rows, terms.withColumn("card_is_known", F.lit(True)))
-    limit = F.when(has("in_force", "card_is_known"), F.col("in_force.credit_limit"))
-    rows = rows.withColumn("credit_limit", limit.otherwise(F.col("credit_limit")))
-    return judge(rows, by_arrival, policy)
-
-
 def limit_cut_impact(
     transactions: DataFrame,
     cards: DataFrame,

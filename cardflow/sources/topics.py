@@ -110,4 +110,5 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        return from_kafka_records(reader.options(subscribe=self.name, **self.options).load())
+        messages = from_kafka_records(reader.options(subscribe=self.name, **self.options).load())
+        return messages.withColumn("partition", F.col("seq") % MAX_KAFKA_PARTITIONS)

@@ -13,13 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardflow.operators.authorization import LEDGER_COLUMNS, authorize, closing_balances, terms_for
-from cardflow.operators.keyed import named_in, update_by_key
+from cardflow.operators.authorization import (
+    CARD_TERMS,
+    LEDGER_COLUMNS,
+    authorize,
+    authorize_as_of,
+    card_terms,
+    closing_balances,
+)
 from cardflow.operators.messages import decode, unusable, usable
+from cardflow.operators.settlement import POSTED
 from cardflow.plans.authorize import LEDGER
+from cardflow.plans.posting_log import LAST_POSTINGS
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.session import observed, run_together
-from cardflow.sources.scratch import materialize_observing
+from cardflow.sources.scratch import materialize, materialize_observing
 from cardflow.sources.store import Store, TableSource, Transaction
 from cardflow.streaming.sink import BatchStep, Sink
 
@@ -40,15 +48,15 @@ def start_authorization(
 ) -> StreamingQuery:
     """Append a verdict for each streamed transaction to the sink's `ledger`.
 
-    Cards and customers are read anew for every micro-batch, so a limit that is served meanwhile
-    applies without a restart, and each ledger row records the `credit_limit` that it faced. The
-    store's mark `processed_transactions` counts the verdicts so far.
+    Cards and customers are read anew for every micro-batch, so a limit or balance that is served
+    meanwhile applies without a restart, and each ledger row records the `credit_limit` that it
+    faced. The store's mark `processed_transactions` counts the verdicts so far.
 
     Args:
         live: Keep the running balances in the card table itself, as its `current_balance`, and
             set its column `last_seq`, if it has one, to the card's last accepted row. The master
-            tables must be in the sink's store. Those balances then already hold the ledger's
-            amounts, so settling the ledger onto them would post it twice.
+            tables must be in the sink's store. The ledger rows are then marked as `posted`, so
+            that settlement reviews scores and limits without adding their amounts again.
     """
     return sink.start(transactions, _authorization_step(masters, sink, policy, live))
 
@@ -59,13 +67,19 @@ def start_consumer(
     sink: Sink,
     policy: Policy = DEFAULT_POLICY,
     live: bool = False,
+    dated_limits: str | None = None,
 ) -> StreamingQuery:
     """Like `start_authorization`, for raw JSON messages.
 
     A message that can't be judged goes to the table `rejected_messages` and moves no balance. One
     that is delivered again under the same `seq`, in whichever batch, counts once.
+
+    Args:
+        dated_limits: A table of card results among the masters, which may grow meanwhile. Each
+            message then faces its card's newest limit with `updated_at` up to its `received_at`,
+            wherever the batches begin and end.
     """
-    authorize_batch = _authorization_step(masters, sink, policy, live)
+    authorize_batch = _authorization_step(masters, sink, policy, live, dated_limits)
 
     def consume(batch: DataFrame, changes: Transaction) -> None:
         decoded = _new_messages(batch, changes)
@@ -78,28 +92,68 @@ def start_consumer(
     return sink.start(messages, consume)
 
 
-def _authorization_step(masters: TableSource, sink: Sink, policy: Policy, live: bool) -> BatchStep:
+def cards_used_by(batch: DataFrame, masters: TableSource) -> DataFrame:
+    """A micro-batch's cards, written out so that later joins see their true size."""
+    cards = masters.read_named_in("cards", batch, "card_id")
+    return materialize(cards.select(*CARD_TERMS), "used-cards")
+
+
+def terms_of(cards: DataFrame, masters: TableSource) -> DataFrame:
+    """The `card_terms` of some cards, for which only their owners are read."""
+    return card_terms(cards, masters.read_named_in("customers", cards, "customer_id"))
+
+
+def _authorization_step(
+    masters: TableSource, sink: Sink, policy: Policy, live: bool, dated_limits: str | None = None
+) -> BatchStep:
     if live and masters is not sink.store:
         raise ValueError("live balances need the master tables and the ledger in the same store")
 
     def authorize_batch(batch: DataFrame, changes: Transaction) -> None:
-        cards = masters.read("cards")
-        terms = terms_for(batch, cards, masters.read("customers"))
+        used = cards_used_by(batch, masters)
+        terms = terms_of(used, masters)
         if not live and sink.store.has(BALANCES):
-            carried = named_in(sink.store.read(BALANCES), batch, "card_id")
-            terms = update_by_key(terms, carried.drop("last_seq"), ["card_id"])
-        closing = closing_balances(_append_verdicts(authorize(batch, terms, policy), changes))
+            terms = _with_carried_balances(terms, used, masters, sink.store)
+        if dated_limits and masters.has(dated_limits):
+            limits = masters.read_named_in(dated_limits, used, "card_id")
+            judged = authorize_as_of(batch, terms, limits, policy, time="received_at")
+        else:
+            judged = authorize(batch, terms, policy)
+        closing = closing_balances(_append_verdicts(judged, live, changes))
         if live:
-            stored_columns = (name for name in closing.columns if name in cards.columns)
+            card_columns = masters.read("cards").columns
+            stored_columns = (name for name in closing.columns if name in card_columns)
             changes.update("cards", closing.select(*stored_columns), ["card_id"])
         else:
-            changes.upsert(BALANCES, closing, ["card_id"])
+            stored = used.select("card_id", F.col("current_balance").alias("stored_balance"))
+            changes.upsert(BALANCES, closing.join(stored, "card_id"), ["card_id"])
 
     return authorize_batch
 
 
-def _append_verdicts(judged: DataFrame, changes: Transaction) -> DataFrame:
-    verdicts, written = observed(judged.select(*LEDGER_COLUMNS, "credit_limit"), rows=F.count("*"))
+def _with_carried_balances(
+    terms: DataFrame, used: DataFrame, masters: TableSource, store: Store
+) -> DataFrame:
+    """Go on from each card's running balance, unless the stored balance has overtaken it.
+
+    That is so once all the card's rows are posted, or if the stored balance was changed by anything
+    but the posting of some of them.
+    """
+    carried = store.read_named_in(BALANCES, used, "card_id")
+    rows = terms.join(carried.withColumnRenamed("current_balance", "carried"), "card_id", "left")
+    stored = F.col("current_balance")
+    goes_on = stored.eqNullSafe(F.col("stored_balance"))
+    if masters.has(LAST_POSTINGS):
+        rows = rows.join(masters.read_named_in(LAST_POSTINGS, used, "card_id"), "card_id", "left")
+        goes_on |= stored == F.col("posted_balance")
+        goes_on &= ~F.col("posted_seq").eqNullSafe(F.col("last_seq"))
+    balance = F.coalesce(F.when(goes_on, F.col("carried")), stored)
+    return rows.withColumn("current_balance", balance).select(*terms.columns)
+
+
+def _append_verdicts(judged: DataFrame, live: bool, changes: Transaction) -> DataFrame:
+    verdicts = judged.select(*LEDGER_COLUMNS, "credit_limit", F.lit(live).alias(POSTED))
+    verdicts, written = observed(verdicts, rows=F.count("*"))
     appended = changes.append(LEDGER, verdicts)
     processed = (changes.store.mark(PROCESSED) or 0) + written.get["rows"]
     changes.set_mark(PROCESSED, processed)
@@ -108,18 +162,29 @@ def _append_verdicts(judged: DataFrame, changes: Transaction) -> DataFrame:
 
 
 def _new_messages(batch: DataFrame, changes: Transaction) -> DataFrame:
-    """Decode a batch. It can repeat stored messages only if it reaches back to the newest one."""
-    decoded, places = materialize_observing(
-        decode(batch), "messages", first=F.min("seq"), last=F.max("seq")
-    )
-    first, last, newest = places["first"], places["last"], changes.store.mark(_NEWEST_MESSAGE)
-    if last is None:
-        return decoded
-    if newest is None or last > newest:
-        changes.set_mark(_NEWEST_MESSAGE, last)
-    if newest is None or first > newest:
+    """Decode a batch. It can repeat stored messages only if it reaches back to the newest one.
+
+    Where messages name their `partition`, `seq` rises only within one, so each has its own mark.
+    """
+    reach = {"first": F.min("seq"), "last": F.max("seq")}
+    if "partition" in batch.columns:
+        decoded = materialize(decode(batch, "partition"), "messages")
+        spans = decoded.groupBy("partition").agg(*reach.values()).collect()
+        spans = [(f"{_NEWEST_MESSAGE}:{number}", first, last) for number, first, last in spans]
+    else:
+        decoded, seen = materialize_observing(decode(batch), "messages", **reach)
+        spans = [] if seen["last"] is None else [(_NEWEST_MESSAGE, seen["first"], seen["last"])]
+
+    overlaps = []
+    for mark, first, last in spans:
+        newest = changes.store.mark(mark)
+        if newest is None or last > newest:
+            changes.set_mark(mark, last)
+        if newest is not None and first <= newest:
+            overlaps.append(first)
+    if not overlaps:
         return decoded
-    return decoded.join(_stored_messages(changes.store, since=first), "seq", "left_anti")
+    return decoded.join(_stored_messages(changes.store, since=min(overlaps)), "seq", "left_anti")
 
 
 def _stored_messages(store: Store, since: int) -> DataFrame:

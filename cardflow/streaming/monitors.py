@@ -1,7 +1,7 @@
 """Windowed figures that are kept current in stored tables as rows stream in.
 
 A busy key is reduced before the shuffle. No row is too late to count, so there is no watermark
-and the state grows with the number of windows: run these with Spark's RocksDB state store.
+and the state grows with the number of windows. `Sink` keeps it off the heap, in RocksDB.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardflow.functions.money import charges_and_credits, total
 from cardflow.functions.places import or_unknown
 from cardflow.functions.predicates import has, has_merchant, is_declined
-from cardflow.operators.keyed import lookup, named_in
+from cardflow.operators.keyed import lookup
 from cardflow.sources.store import TableSource, Transaction
 from cardflow.streaming.sink import Sink
 
@@ -57,7 +57,7 @@ def start_decline_rates(ledger: DataFrame, masters: TableSource, sink: Sink) ->
     key = ["hour_start", "card_type"]
 
     def add_counts(batch: DataFrame, changes: Transaction) -> None:
-        cards = named_in(masters.read("cards"), batch, "card_id")
+        cards = masters.read_named_in("cards", batch, "card_id")
         counts = (
             lookup(batch, cards.select("card_id", "card_type_id"), "card_id")
             .groupBy(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.operators.changes import versioned
-from cardflow.plans.serve import latest_results, serve
 from cardflow.schemas import CUSTOMERS, ID
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.folder_store import FolderStore
@@ -22,6 +21,7 @@ from cardflow.streaming.sink import Sink
 
 _VERDICT = ["status", "decline_reason", "pending_balance"]
 _JUDGED = ["seq", "transaction_id", "card_id", "amount", *_VERDICT]
+_SERVED_LIMITS = "served_limits"
 
 
 def _replay(
@@ -29,9 +29,10 @@ def _replay(
     sink: Sink,
     start: Callable[[DataFrame, Sink], StreamingQuery],
     before_delivery: Callable[[DataFrame], None] | None = None,
+    deliveries: int = 2,
 ) -> None:
     """Feed `rows` in `seq` order to one running query."""
-    replay = Replay(rows)
+    replay = Replay(rows, deliveries)
     query = start(replay.stream, replace(sink, every="0 seconds"))
     try:
         while replay.waiting:
@@ -76,27 +77,30 @@ def stream_live_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.store.read("cards").select("card_id", "credit_limit", "current_balance", "last_seq")
 
 
-def stream_authorize_during_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_authorize_during_serving(
+    spark: SparkSession, data_dir: str, deliveries: int = 2
+) -> DataFrame:
     """The consumer's ledger, with the limit that each message faced, while results are served.
 
-    The consumer runs without a restart. Ahead of each delivery of messages, the card results made
-    up to its first message's time of receipt are served. A card that the stream has already
-    accepted something on keeps its running balance and takes only the new limit.
+    The consumer runs without a restart, and the card results reach its store as their time comes.
+    Each message faces the newest limit with `updated_at` up to its own `received_at`, so the
+    number of deliveries doesn't matter. Balances run on from the opening ones.
     """
     data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     masters = FolderStore.scratch(spark).refresh(cards=data.cards, customers=data.customers)
+    results = data.card_updates.select("seq", "card_id", "credit_limit", "updated_at")
 
     def serve_due_results(delivery: DataFrame) -> None:
-        due_by = delivery.agg(F.min("received_at").cast("string")).first()[0]
-        due = data.card_updates.where(F.col("updated_at") <= F.lit(due_by).cast("timestamp_ntz"))
-        serve(masters, cards=latest_results(due, "cards"))
+        due_by = delivery.agg(F.max("received_at").cast("string")).first()[0]
+        due = results.where(F.col("updated_at") <= F.lit(due_by).cast("timestamp_ntz"))
+        served = masters.read_or_empty(_SERVED_LIMITS, like=results)
+        with masters.transaction() as serving:
+            serving.append(_SERVED_LIMITS, due.subtract(served))
 
-    _replay(
-        data.transaction_messages,
-        sink,
-        lambda stream, to: authorization.start_consumer(stream, masters, to),
-        serve_due_results,
-    )
+    def start(stream: DataFrame, to: Sink) -> StreamingQuery:
+        return authorization.start_consumer(stream, masters, to, dated_limits=_SERVED_LIMITS)
+
+    _replay(data.transaction_messages, sink, start, serve_due_results, deliveries)
     return sink.store.read(authorization.LEDGER).select(*_JUDGED, "credit_limit")
 
 
@@ -125,7 +129,7 @@ def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's spending sessions: runs of transactions at most 30 minutes apart."""
     data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
     sessions.start_sessions(data.stream("card_transactions"), sink).awaitTermination()
-    return sink.store.read(sessions.SESSIONS)
+    return sessions.read_sessions(sink.store)
 
 
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,27 @@
 """Spending sessions of each card, kept current while transactions stream in."""
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.functions.money import total
 from cardflow.functions.predicates import has
-from cardflow.functions.times import period_number, span
-from cardflow.operators.keyed import named_in
-from cardflow.sources.store import Transaction
+from cardflow.functions.times import day_of, period_number, span
+from cardflow.sources.scratch import materialize
+from cardflow.sources.store import Store, Transaction
 from cardflow.streaming.sink import Sink
 
 SESSIONS = "card_sessions"
+_KEY = ["card_id", "session_start"]
 
 
 def start_sessions(transactions: DataFrame, sink: Sink, gap_minutes: int = 30) -> StreamingQuery:
     """Keep the table `card_sessions`. A pause longer than `gap_minutes` starts a new session.
 
     Spark's `session_window` emits a session only once a watermark has closed it to late rows.
-    Here each batch is merged with the stored sessions of the cards that it touches, so a late row
-    can still extend a session or join two.
+    Here each batch is merged with the stored sessions within the gap of its rows, so a late row
+    can still extend a session or join two. Only those are written again. A session that lost its
+    start that way stays behind with a `row_count` of 0, which `read_sessions` leaves out.
     """
 
     def extend(batch: DataFrame, changes: Transaction) -> None:
@@ -27,9 +29,14 @@ def start_sessions(transactions: DataFrame, sink: Sink, gap_minutes: int = 30) -
         # the busiest card with one row per period.
         period = period_number(F.col("session_start"), minutes=gap_minutes).alias("period")
         pieces = _combined(batch.groupBy("card_id", period)).drop("period")
-        stored = changes.store.read_or_empty(SESSIONS, like=pieces)
-        touched = named_in(stored, batch, "card_id")
-        changes.upsert(SESSIONS, _merge(pieces.unionByName(touched), gap_minutes), ["card_id"])
+        touched = pieces.limit(0)
+        if changes.store.has(SESSIONS):
+            pieces = materialize(pieces, "session-pieces")
+            stored = changes.store.read_named_in(SESSIONS, pieces, "card_id")
+            touched = materialize(_within_gap(stored, pieces, gap_minutes), "touched-sessions")
+        merged = _merge(pieces.unionByName(touched), gap_minutes)
+        absorbed = touched.join(merged, _KEY, "left_anti").withColumn("row_count", F.lit(0))
+        changes.upsert(SESSIONS, merged.unionByName(absorbed), _KEY)
 
     single_rows = transactions.where(has("card_id", "timestamp", "amount")).select(
         "card_id",
@@ -41,6 +48,27 @@ def start_sessions(transactions: DataFrame, sink: Sink, gap_minutes: int = 30) -
     return sink.start(single_rows, extend)
 
 
+def read_sessions(store: Store) -> DataFrame:
+    """The current sessions."""
+    return store.read(SESSIONS).where(F.col("row_count") > 0)
+
+
+def _within_gap(stored: DataFrame, pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sessions that a new piece joins. They are compared day by day, not all to all."""
+
+    def days(first: str, last: str) -> Column:
+        return F.explode(F.sequence(F.unix_date(day_of(first)), F.unix_date(day_of(last))))
+
+    start, end, gap = F.col("session_start"), F.col("session_end"), span(minutes=gap_minutes)
+    reach = pieces.select("card_id", start - gap, end + gap).toDF("card", "earliest", "latest")
+    reach = reach.withColumn("reached_day", days("earliest", "latest"))
+    same_day = (F.col("card_id") == F.col("card")) & (F.col("day") == F.col("reached_day"))
+    meets = same_day & (start <= F.col("latest")) & (end >= F.col("earliest"))
+    current = stored.where(F.col("row_count") > 0)
+    by_day = current.withColumn("day", days("session_start", "session_end"))
+    return by_day.join(reach, meets, "left_semi").drop("day").distinct()
+
+
 def _combined(pieces: GroupedData) -> DataFrame:
     return pieces.agg(
         F.min("session_start").alias("session_start"),

@@ -12,6 +12,14 @@ from cardflow.sources.store import CommitConflict, Store, Transaction
 
 COMMIT_ATTEMPTS = 3
 
+# Aggregations keep state without a watermark, which would outgrow the default store on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 BatchStep = Callable[[DataFrame, Transaction], object]
 
 
@@ -44,7 +52,14 @@ class Sink:
         return self._start(stream, step, "append")
 
     def start_on_updates(self, aggregated: DataFrame, step: BatchStep) -> StreamingQuery:
-        """Run `step` on the groups of a streaming aggregation that each micro-batch touches."""
+        """Run `step` on the groups of a streaming aggregation that each micro-batch touches.
+
+        A session that hasn't chosen a state store is given RocksDB.
+        """
+        settings = aggregated.sparkSession.conf
+        for name, value in _STATE_SETTINGS.items():
+            if settings.get(name, None) is None:
+                settings.set(name, value)
         return self._start(aggregated, step, "update")
 
     def keep_current(self, aggregated: DataFrame, table: str, key: Sequence[str]) -> StreamingQuery:

@@ -208,6 +208,44 @@ def test_the_commands_run_one_by_one_against_a_database(spark, drop, tmp_path, c
     assert tuples(serve.served_accounts(JdbcStore(spark, database))) == SERVED
 
 
+@pytest.mark.parametrize("live", [False, True], ids=["pending balances", "live balances"])
+def test_daily_runs_post_each_amount_once(spark, drop, tmp_path, live):
+    store, results = FolderStore(spark, tmp_path / "store"), tmp_path / "results"
+    work = f"{tmp_path}/store" if live else f"{tmp_path}/work"
+
+    def run(command: str) -> None:
+        cli.main([*command.split(), "--store", store.folder.path])
+
+    def charge(*amounts: int) -> None:
+        lines = ["transaction_id,card_id,amount", *(f"{amount},1,{amount}" for amount in amounts)]
+        Path(drop, "transactions.csv").write_text("\n".join(lines))
+        cli.main(f"publish --source {drop} --topic {tmp_path}/topic".split())
+        position = f"--topic {tmp_path}/topic --checkpoint {tmp_path}/checkpoint"
+        run(f"consume {position} --work {work} {'--live' * live}")
+
+    def account() -> tuple:
+        return tuples(serve.served_accounts(store), "current_balance credit_limit credit_score")[0]
+
+    settling = f"settle --ledger {work} --output {results}"
+    serving = f"serve --cards {results}/settled_cards --customers {results}/settled_customers"
+    run(f"load --source {drop}")
+    charge(200)
+    for command in (settling, serving, serving, settling, serving):
+        run(command)
+    assert account() == (600, 900, 685)
+
+    # The stream runs on between settling and serving, and a charge of 51 no longer fits.
+    charge(100)
+    run(settling)
+    charge(50)
+    run(serving)
+    assert account() == (750 if live else 700, 800, 660)
+    charge(51, 49)
+    for _ in range(2):
+        run(f"settle-in-place --ledger {work}")
+    assert account() == (400 + 200 + 100 + 50 + 49, 700, 635)
+
+
 @pytest.mark.parametrize(
     "commands",
     [

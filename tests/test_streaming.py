@@ -1,5 +1,6 @@
 """Streams give the whole table's result across batches, restarts and failures."""
 
+from collections import defaultdict
 from dataclasses import replace
 from functools import partial
 
@@ -11,7 +12,7 @@ from cardflow import catalog
 from cardflow.operators.changes import versioned
 from cardflow.operators.messages import decode, usable
 from cardflow.plans.serve import serve
-from cardflow.schemas import CARDS, CUSTOMERS, MESSAGES
+from cardflow.schemas import CARD_TRANSACTIONS, CARDS, CUSTOMERS, MESSAGES
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.folder_store import FolderStore
 from cardflow.sources.jdbc_store import JdbcStore
@@ -120,8 +121,8 @@ def run_with_failures(spark, awkward_dir: str, name: str) -> None:
         start(replay.stream, data, sink).awaitTermination()
 
     sql = catalog.expected_sql(name)
-    stored = store.read(result).select(*duck(awkward_dir).sql(sql).columns)
-    assert_matches_sql(stored, sql, awkward_dir)
+    stored = sessions.read_sessions(store) if result == sessions.SESSIONS else store.read(result)
+    assert_matches_sql(stored.select(*duck(awkward_dir).sql(sql).columns), sql, awkward_dir)
 
 
 class Inbox:
@@ -183,23 +184,70 @@ def test_live_balances_are_kept_in_a_database(spark, tmp_path):
         assert tuples(store.read("cards"), "current_balance") == [(balance,)]
 
 
-def test_each_delivery_faces_the_results_served_before_it(spark, data_root):
-    folder = f"{data_root}/sf0.001"
-    data = Dataset(spark, folder)
-    messages = records(data.transaction_messages)
-    decoded = records(usable(decode(data.transaction_messages)))
+def test_the_consumer_takes_up_a_newly_served_balance(spark, tmp_path):
+    inbox, sink = Inbox(spark, tmp_path / "inbox"), Sink.scratch(spark)
+    sink.store.refresh(**one_card(spark, 1000))
+    repaid = one_card(spark, 1000)["cards"].withColumn("current_balance", F.lit(100))
+    for delivery in ([(1, 400), (2, 400)], [(3, 300)], [(4, 300)]):
+        inbox.deliver(*delivery)
+        authorization.start_consumer(inbox.stream, sink.store, sink).awaitTermination()
+        serve(sink.store, cards=repaid)
+    balances = tuples(sink.store.read(authorization.LEDGER), "seq pending_balance")
+    assert balances == [(1, 400), (2, 800), (3, 400), (4, 700)]
+
+
+def test_a_lagging_partition_causes_no_search_of_the_ledger(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(authorization, "_stored_messages")
+    inbox, sink = Inbox(spark, tmp_path / "inbox"), Sink.scratch(spark)
+    sink.store.refresh(**one_card(spark, 1000))
+    messages = inbox.stream.withColumn("partition", F.col("seq") % 2)
+    for delivery in ([(1, 1), (100, 1)], [(3, 1), (102, 1)]):
+        inbox.deliver(*delivery)
+        authorization.start_consumer(messages, sink.store, sink).awaitTermination()
+    assert sink.store.mark(authorization.PROCESSED) == 4
+
+
+def test_a_late_row_rewrites_only_the_sessions_beside_it(spark):
+    times = [f"2025-01-{day:02} 23:45" for day in range(1, 20)] + ["2025-01-06 00:40"]
+    rows = [(seq, 1, time, 1) for seq, time in [*enumerate(times), (100, "2025-01-06 00:10")]]
+    replay = Replay(table(spark, CARD_TRANSACTIONS, "seq card_id timestamp amount", *rows))
+    sink, files = Sink.scratch(spark), []
+    while replay.waiting:
+        replay.release()
+        sessions.start_sessions(replay.stream, sink).awaitTermination()
+        files.append(set(sink.store.read(sessions.SESSIONS).inputFiles()))
+    assert tuples(sessions.read_sessions(sink.store), "row_count") == [(1,)] * 18 + [(3,)]
+    assert spark.read.parquet(*(files[1] - files[0])).count() == 2
+
+
+def test_state_is_kept_off_the_heap_in_a_plain_session(spark, awkward_dir):
+    plain = spark.newSession()
+    stream = Dataset(plain, awkward_dir).stream("card_transactions")
+    query = monitors.start_velocity_alerts(stream, Sink.scratch(plain))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+
+
+@pytest.mark.parametrize("name", ["2 deliveries", "4 deliveries", "7 deliveries"])
+def test_each_message_faces_the_limit_in_force_on_receipt(spark, data_root, side_by_side, name):
+    side_by_side(partial(compare_with_a_loop, spark, f"{data_root}/sf0.01"))
+
+
+def compare_with_a_loop(spark, folder: str, name: str) -> None:
+    data, results = Dataset(spark, folder), defaultdict(list)
     cards = {card["card_id"]: card for card in records(data.cards)}
-    middle = sum(bound(message["seq"] for message in messages) for bound in (min, max)) // 2
-
-    customers, expected, balances = records(data.customers), [], {}
-    for is_second in (False, True):
-        due_by = min(m["received_at"] for m in messages if (m["seq"] > middle) == is_second)
-        for update in records(data.card_updates.orderBy("seq")):
-            if update["updated_at"] <= due_by and update["card_id"] in cards:
-                served = {name: update[name] for name in ("credit_limit", "current_balance")}
-                cards[update["card_id"]] |= served
-        delivery = [row for row in decoded if (row["seq"] > middle) == is_second]
-        expected += plain_model.verdicts(delivery, cards.values(), customers, balances)
-
-    ledger = stream_authorize_during_serving(spark, folder)
-    assert_rows(ledger, ([row[name] for name in ledger.columns] for row in expected))
+    owners = {customer["customer_id"]: [customer] for customer in records(data.customers)}
+    for result in records(data.card_updates.orderBy("updated_at", "seq")):
+        results[result["card_id"]].append(result)
+
+    expected, balances = [], {}
+    for message in records(usable(decode(data.transaction_messages)).orderBy("seq")):
+        card = dict(cards.get(message["card_id"], {"card_id": None, "customer_id": None}))
+        for result in results[message["card_id"]]:
+            if result["updated_at"] <= message["received_at"]:
+                card["credit_limit"] = result["credit_limit"]
+        owner = owners.get(card["customer_id"], [])
+        expected += plain_model.verdicts([message], [card], owner, balances)
+
+    ledger = stream_authorize_during_serving(spark, folder, deliveries=int(name.split()[0]))
+    assert_rows(ledger, ([row[column] for column in ledger.columns] for row in expected))
