@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample datasets", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

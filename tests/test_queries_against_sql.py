@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB does."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +23,13 @@ def test_on_sample_data(spark, data_root, side_by_side, name):
     side_by_side(partial(compare, spark, f"{data_root}/sf0.01"))
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_the_sample_with_nulls_and_repeats(spark, data_root, side_by_side, name):
+    if not Path(data_root, "odd").exists():
+        pytest.skip("the sample datasets include none named odd")
+    side_by_side(partial(compare, spark, f"{data_root}/odd"))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_data_with_busy_keys_sliced(spark, awkward_dir, side_by_side, name):
     with small_slices(spark, 60):
