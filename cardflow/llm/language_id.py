@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.llm.arrays import GOLDEN, offsets_of, ranges
+from cardflow.llm.arrays import GOLDEN, offsets_of, owners
 from cardflow.llm.corpus import lottery
 from cardflow.llm.tasks import Columns, describe_texts, map_partitions, small_batches
 from cardflow.llm.texts import SPACE, code_points, lower_letters
@@ -24,10 +24,11 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 ORDERS = (2, 3, 5)
 
+_SLAB = 1 << 17
 _SLOT_BITS = 20
 # Each hash function of the filters is one of these bit fields of an n-gram's hash.
 _FIELDS = (44, 24)
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,12 @@ class LanguageFilters:
     def identify(self, texts: pa.Array) -> Columns:
         hits = np.zeros((len(texts), 8 * len(self.planes)))
         n_grams = np.zeros(len(texts), np.int64)
-        for hashes, counts in _grams(texts):
-            n_grams += counts
+        for hashes, rows in _grams(texts):
+            n_grams += np.diff(np.searchsorted(rows, np.arange(len(texts) + 1)))
             slots = [(hashes >> field).view(np.int64) & (2**_SLOT_BITS - 1) for field in _FIELDS]
-            first_cell = np.repeat(256 * np.arange(len(texts)), counts)
             for number, plane in enumerate(self.planes):
                 masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-                histogram = np.bincount(first_cell + masks, minlength=256 * len(texts))
+                histogram = np.bincount(256 * rows + masks, minlength=256 * len(texts))
                 hits[:, 8 * number : 8 * number + 8] += histogram.reshape(-1, 256) @ _BITS_OF_BYTE
         accepted = hits[:, : len(self.languages)] / np.maximum(n_grams, 1)[:, None]
         shares = (accepted - self.false_positives) / (1 - self.false_positives)
@@ -66,25 +66,27 @@ class LanguageFilters:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order: the hashes of all n-grams, and their number in each text.
+    """The hash and the row of every n-gram, a slab and an order at a time.
 
     Letters are lower-cased, and whatever stands between them counts as one space.
     """
     points, offsets = code_points(texts)
-    letters = lower_letters().take(points)
+    letters = lower_letters()[points]
     kept = letters != SPACE
     kept[1:] |= letters[:-1] != SPACE
     kept[offsets[:-1]] = True
-    lengths = np.add.reduceat(kept, offsets[:-1], dtype=np.int64)
-    letters, ends = letters[kept].astype(np.uint64), offsets_of(lengths)[1:]
-    hashes = letters * GOLDEN
-    for order in range(2, ORDERS[-1] + 1):
-        hashes = (hashes[:-1] + letters[order - 1 :]) * GOLDEN
-        if order in ORDERS:
-            overhang = np.minimum(lengths, order - 1)
-            inside = np.ones(len(letters), bool)
-            inside[ranges(ends - overhang, overhang)] = False
-            yield hashes[inside[: len(hashes)]], lengths - overhang
+    letters, lengths = letters[kept], np.add.reduceat(kept, offsets[:-1], dtype=np.int32)
+    offsets = offsets_of(lengths)
+    for at in range(0, len(letters), _SLAB):
+        slab = letters[at : at + _SLAB + ORDERS[-1] - 1].astype(np.uint64)
+        rows = owners(np.diff(np.clip(offsets, at, at + len(slab))))
+        hashes = slab * GOLDEN
+        for order in range(2, ORDERS[-1] + 1):
+            hashes = (hashes[:-1] + slab[order - 1 :]) * GOLDEN
+            if order in ORDERS:
+                inside = rows[: len(hashes)] == rows[order - 1 :]
+                inside[_SLAB:] = False
+                yield hashes[inside], rows[order - 1 :][inside]
 
 
 def train_language_filters(
@@ -96,7 +98,7 @@ def train_language_filters(
     """Learn a filter for each `lang` of the documents. Rows without `lang` or `text` are skipped.
 
     Args:
-        documents_per_language: Larger languages are sampled down to about this many texts.
+        documents_per_language: Larger languages are sampled down to about this many distinct texts.
         min_share: The least share of a language's n-grams that one must have to enter its filter.
             A filter so holds at most `1 / min_share` n-grams.
         max_contrast: An n-gram stays out of a filter if its share in another language is more than
@@ -113,8 +115,9 @@ def train_language_filters(
         numbered = sizes.append_column("language", pa.array(range(len(sizes)), pa.int32()))
         sample = labelled.join(F.broadcast(spark.createDataFrame(numbered)), "lang")
         sample = sample.where(lottery() * F.col("count") < documents_per_language)
+        sample = sample.select("language", "text").distinct()
         with scope():
-            counts = materialize(_gram_counts(sample.select("language", "text")), "grams")
+            counts = materialize(_gram_counts(sample), "grams")
             filled = _filled_slots(_typical(counts, min_share, max_contrast)).toArrow()
         planes[filled["plane"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
     fill = np.array([np.mean(planes[i // 8] >> (i % 8) & 1) for i in range(len(sizes))])

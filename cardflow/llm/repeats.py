@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.arrays import changes, lists, offsets_of, owners, runs
+from cardflow.llm.arrays import changes, lists, offsets_of, owners, ranges, runs
 from cardflow.llm.corpus import KEY, KEY_SCHEMA, in_steps, join_by_key, keyed
 from cardflow.llm.phrases import MAX_LENGTH, anchored_runs
 from cardflow.llm.suffix_order import first_occurrences
@@ -31,7 +31,9 @@ from cardflow.sources.scratch import materialize, materialize_observing
 
 _RANGE_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
 _EARLIEST = ["anonymous", *KEY, "start"]
-_SHARE_PHRASES = 4096
+_STRETCH_STRINGS = 1 << 18
+_PHRASES_AT_ONCE = 4096
+_OWN_COLUMNS = (*KEY, "text", "firsts", "n_bytes", "spans", "kept")
 _RESULTS = "n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -55,7 +57,7 @@ def remove_repeats(
         trigger_spacing: The mean distance between triggers, in bytes.
         busy_phrases: A trigger with more distinct occurrences is split over several tasks.
         whole_characters: Spare a character that a span covers only in part, so `kept` is text.
-        keep: More columns to pass through.
+        keep: More columns to pass through, unless the operator has one of the same name.
 
     Returns:
         `doc_id`, the columns `keep`, `n_bytes`, the maximal removed `spans` as byte offsets `start`
@@ -73,7 +75,8 @@ def remove_repeats(
         return _per_document(unique.union(_first_strings(shares, length)))
 
     firsts = in_steps(documents.sparkSession, "first-strings", build)
-    return _cut_out(join_by_key(keyed(documents, *keep), firsts), length, whole_characters)
+    passed = keyed(documents, *(name for name in keep if name not in _OWN_COLUMNS))
+    return _cut_out(join_by_key(passed, firsts), length, whole_characters)
 
 
 def _unique_strings(corpus: DataFrame, length: int) -> DataFrame:
@@ -126,11 +129,15 @@ def _other_strings(firsts: pa.ListArray, sizes: np.ndarray, length: int) -> tupl
 
 
 def _stretches(corpus: DataFrame, unique: DataFrame, length: int) -> DataFrame:
-    """The `text` and the `start` of each run of strings that may repeat."""
+    """The `text` and the `start` of each run of strings that may repeat, long ones in pieces."""
 
     def work(batch: pa.RecordBatch) -> Columns:
         data, offsets = joined_bytes(batch["text"])
         rows, starts, ends = _other_strings(batch["firsts"], np.diff(offsets), length)
+        pieces = (ends - starts - length) // _STRETCH_STRINGS + 1
+        rows, starts, ends = (np.repeat(column, pieces) for column in (rows, starts, ends))
+        starts += _STRETCH_STRINGS * ranges(0, pieces)
+        ends = np.minimum(ends, starts + _STRETCH_STRINGS + length - 1)
         texts = [data[a:b] for a, b in zip(offsets[rows] + starts, offsets[rows] + ends)]
         return carried(batch, KEY, rows) | {"start": starts, "text": texts}
 
@@ -208,7 +215,7 @@ def _first_strings(shares: DataFrame, length: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "share"):
             share_starts = runs(batch["share"].to_numpy())[0]
-            cuts = [*share_starts[changes(share_starts // _SHARE_PHRASES)], len(batch)]
+            cuts = [*share_starts[changes(share_starts // _PHRASES_AT_ONCE)], len(batch)]
             for first, end in zip(cuts, cuts[1:]):
                 part = batch[first:end].sort_by(earliest_first)
                 rows, starts, ends = first_occurrences(part["phrase"], part["sequel"], length)
