@@ -19,10 +19,12 @@ from cardflow.llm.arrays import owners, ranges
 from cardflow.llm.corpus import in_steps
 from cardflow.llm.cover_tree import NO_SCORE, CoverTree, Search
 from cardflow.llm.tasks import Columns, map_groups, map_partitions
-from cardflow.sources.scratch import materialize_observing
+from cardflow.sources.scratch import materialize, materialize_observing
 
 # No inner product of two vectors with a smaller squared length overflows a long.
 _MAX_SQUARED_LENGTH = 9.2e18
+# The data trees are sent once to each query tree, so those are made this many times larger.
+_QUERY_BLOCK_FACTOR = 4
 
 
 def quantized(vector: str, scale: int) -> Column:
@@ -41,13 +43,14 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's `k` highest inner products with the data, or all if there are fewer.
 
-    Ties go to the smaller id, and a query never finds its own id. Rows with a null id or vector
-    take no part. A shorter vector is filled up with zeros. Repeated data rows are each a candidate.
-    Each query row gets its own list, also if it is repeated. Other columns are ignored.
+    Ties go to the smaller id, and a query never finds its own id. Rows with a null id, vector or
+    component take no part. A shorter vector is filled up with zeros. Repeated data rows are each a
+    candidate, and repeated queries each get their list. Other columns are ignored, and without
+    queries or data the result is empty.
 
     Args:
         queries, data: `vec_id`, and a `vector` of integers such as `quantized` gives.
-        block_components: About how many vector components one tree holds.
+        block_components: About how many vector components one data tree holds.
         leaf_size: The most vectors in a leaf.
 
     Returns:
@@ -59,8 +62,10 @@ def top_inner_products(
         (asked, n_asked), (stored, n_stored) = _usable(queries), _usable(data)
         dimensions = max(n_asked["dimensions"] or 1, n_stored["dimensions"] or 1)
         block_rows = max(block_components // dimensions, 1)
-        query_blocks, data_blocks = (n["rows"] // block_rows + 1 for n in (n_asked, n_stored))
-        query_trees = _trees(asked, query_blocks, dimensions, leaf_size)
+        query_blocks = n_asked["rows"] // (_QUERY_BLOCK_FACTOR * block_rows) + 1
+        data_blocks = n_stored["rows"] // block_rows + 1
+        # Written out, a tree numbers its queries alike in all lanes, even if a task is repeated.
+        query_trees = materialize(_trees(asked, query_blocks, dimensions, leaf_size), "trees")
         data_trees = _trees(stored, data_blocks, dimensions, leaf_size)
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         lanes = min(data_blocks, -(-tasks // query_blocks))
