@@ -79,7 +79,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         originals = sketched.where(F.col("doc_id") == F.col("original"))
         members = materialize(_bucket_members(originals), "buckets")
         texts = materialize(_candidate_texts(corpus, members), "candidates")
-        groups = _components(_verified_links(_star_tiles(members, similarity), texts, similarity))
+        spokes = _verified_links(_star_tiles(members, similarity), texts, similarity)
+        groups = _components(spokes.union(_shared_id_links(sketched)))
         undecided = _undecided(_labelled(members, groups, "doc_id"), texts, similarity)
         labelled = _labelled(sketched.drop("buckets"), groups, "original")
         if undecided is not None:
@@ -114,6 +115,13 @@ def _sketched(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(rows, firsts, "digest").drop("digest")
 
 
+def _shared_id_links(sketched: DataFrame) -> DataFrame:
+    """Links from each id that has several texts to the originals of those texts."""
+    originals = sketched.groupBy("doc_id").agg(F.collect_set("original").alias("originals"))
+    links = originals.where(F.size("originals") > 1).select("doc_id", F.explode("originals"))
+    return links.toDF("high", "low")
+
+
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """`bucket`, `doc_id`, `weight` and `population`, for the buckets with several rows."""
     members = originals.select(F.explode("buckets").alias("bucket"), "doc_id", "weight")

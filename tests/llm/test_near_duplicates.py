@@ -37,7 +37,7 @@ def test_odd_rows_the_threshold_and_a_chain(spark, tmp_path):
     texts = [" ".join(words), " ".join(words[:79]), " ".join(words[26:]), "a b c d", "A\tb  c d"]
     texts += ["a b c", "É x", "é x", long, edited(long, 0, 500), "ab " * 7, *[prose(13, 20)] * 50]
     texts += [" ".join(chain[at : at + 100]) for at in range(300, -1, -10)]
-    rows = [*with_odd_rows(texts), (None, texts[0])]
+    rows = [*with_odd_rows(texts), (None, texts[0]), (900, "a b c"), (900, "é x")]
     found = queries.near_duplicates(spark, write_dataset(tmp_path, rows))
     assert bag(found) == brute_force.near_duplicates(rows)
 
