@@ -77,6 +77,15 @@ def _halves(count: int) -> tuple[list[int], np.ndarray]:
     return [count - 1], 2 * np.arange(count) // count
 
 
+def _inner_products(queries: np.ndarray, points: np.ndarray, largest: float) -> np.ndarray:
+    """All products, in the fastest arithmetic that is exact for partial sums up to `largest`."""
+    if largest < 2**62:
+        kind = float if largest < 2**52 else np.int64
+        return (queries.astype(kind) @ points.astype(kind).T).astype(np.int64)
+    unbounded = queries.astype(object) @ points.astype(object).T
+    return np.clip(unbounded, NO_SCORE + 1, -NO_SCORE - 1).astype(np.int64)
+
+
 class Search:
     """The `k` best `scores` and `ids` of each query of a tree, over the data trees seen so far.
 
@@ -131,15 +140,14 @@ class Search:
         slack = radius * np.linalg.norm(centers, axis=1) + radii * (np.linalg.norm(center) + radius)
         by_length = self.queries.longest[group] * data.longest[nodes]
         rounding = 1e-9 * by_length
-        return np.minimum(centers @ center + slack, by_length) + rounding
+        return np.maximum(np.minimum(centers @ center + slack, by_length) + rounding, NO_SCORE)
 
     def _score(self, group: int, data: CoverTree, leaves: np.ndarray) -> None:
         rows = self._rows(group)
         columns = ranges(data.first[leaves], data.end[leaves] - data.first[leaves])
-        # Doubles are much faster, and exact as long as every partial sum stays below 2^53.
-        kind = float if self.queries.longest[group] * data.longest[0] < 2**52 else np.int64
-        products = self.queries.points[rows].astype(kind) @ data.points[columns].astype(kind).T
-        scores, ids = products.astype(np.int64), data.ids[columns]
+        largest = self.queries.longest[group] * data.longest[leaves].max()
+        scores = _inner_products(self.queries.points[rows], data.points[columns], largest)
+        ids = data.ids[columns]
         scores[self.queries.ids[rows, None] == ids] = NO_SCORE
         self.scored += scores.size
         bar = self.scores[rows, -1:]

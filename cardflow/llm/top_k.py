@@ -21,17 +21,14 @@ from cardflow.llm.cover_tree import NO_SCORE, CoverTree, Search
 from cardflow.llm.tasks import Columns, map_groups, map_partitions
 from cardflow.sources.scratch import materialize, materialize_observing
 
-# No inner product of two vectors with a smaller squared length overflows a long.
-_MAX_SQUARED_LENGTH = 9.2e18
 # The data trees are sent once to each query tree, so those are made this many times larger.
 _QUERY_BLOCK_FACTOR = 4
 
 
 def quantized(vector: str, scale: int) -> Column:
-    """`floor(scale * x)` for each component. Null if one is null, not finite, or too large."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < _MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+    """`floor(scale * x)` for each component, as a long. Null if one is null or not finite."""
+    is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_inner_products(
@@ -46,7 +43,7 @@ def top_inner_products(
     Ties go to the smaller id, and a query never finds its own id. Rows with a null id, vector or
     component take no part. A shorter vector is filled up with zeros. Repeated data rows are each a
     candidate, and repeated queries each get their list. Other columns are ignored, and without
-    queries or data the result is empty.
+    queries or data the result is empty. A score beyond the range of a long stops at its end.
 
     Args:
         queries, data: `vec_id`, and a `vector` of integers such as `quantized` gives.
@@ -86,7 +83,7 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def _packed(tree: CoverTree) -> bytes:
-    narrowest = np.min_scalar_type(-int(np.abs(tree.points).max()) - 1)
+    narrowest = np.min_scalar_type(min(tree.points.min(), ~tree.points.max()))
     buffer = io.BytesIO()
     np.savez(buffer, **tree._replace(points=tree.points.astype(narrowest))._asdict())
     return buffer.getvalue()

@@ -57,6 +57,12 @@ def test_odd_vectors(spark, tmp_path):
     rows = [(0, [1.0, -0.5]), (0, [1.0, -0.5]), (-100, [0.0, 0.0]), (100, None), (200, [1.0, None])]
     rows += [(300, [float("nan"), 1.0]), (1, [float("inf"), 0.0]), (None, [9.0, 9.0]), (2, [])]
     rows += [(3, [0.25]), (3, [0.25]), (4, [-0.0001, 2.0, 7.0]), (400, [-1.0, -1.0])]
-    too_large = (5, [1e30, 1.0])
-    found = queries.nearest_vectors(spark, write_dataset(tmp_path, vectors=[*rows, too_large]))
+    rows += [(5, [2.0**42, 1.0])]
+    found = queries.nearest_vectors(spark, write_dataset(tmp_path, vectors=rows))
     assert bag(found) == brute_force.nearest_vectors(rows)
+
+
+def test_scores_stop_at_the_ends_of_a_long(spark, tmp_path):
+    rows = [(0, [1.0]), (1, [-1e30]), (2, [1e30]), (3, [1.0])]
+    found = queries.nearest_vectors(spark, write_dataset(tmp_path, vectors=rows))
+    assert sorted(bag(found)) == [(0, 1, 2, 2**63 - 1), (0, 2, 3, 2**20), (0, 3, 1, 1 - 2**63)]
