@@ -36,7 +36,8 @@ def find_contamination(
 
     Case and ASCII punctuation don't count. Each input row gives one result row, also if it is
     repeated or its id is null. Null and empty texts have no words, on either side. An item without
-    an id marks words but isn't listed. Other columns are ignored.
+    an id marks words but isn't listed, and a window of several items counts for each. Long texts
+    are read whole. Other columns are ignored, and an empty benchmark leaves every document clean.
 
     Args:
         documents: `doc_id` and `text`.

@@ -161,7 +161,8 @@ def identify_languages(
     """Predict each row's language from its whole `text`, without a shuffle.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
-    learned. A tie goes to the language with more training documents. Repeated rows stay repeated.
+    learned. A tie goes to the language with more training documents. Repeated rows stay repeated,
+    and no rows give none. Other columns are dropped, and a result replaces a kept one of its name.
 
     Returns:
         The columns `keep`; `lang_pred`; `score`, the estimated share of the text's n-grams that

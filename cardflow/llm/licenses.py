@@ -32,7 +32,8 @@ def scan_licenses(
     """Find every place where a document has the words of a template, or nearly so.
 
     Case and ASCII punctuation don't count. Each input row gives one result row, also if it is
-    repeated or its id is null. A null or empty text has no words. Other columns are ignored.
+    repeated or its id is null. A null or empty text has no words, and a long one is read whole.
+    Matches may overlap. Other columns are ignored, and an empty table gives an empty result.
 
     Args:
         documents: `doc_id` and `text`.

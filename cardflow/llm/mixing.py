@@ -134,8 +134,8 @@ def mix_sources(
     """Draw a mix that takes each source's target, rounded to whole words. Reruns agree.
 
     Words are separated by ASCII white space. Null is a source of its own, and null or empty texts
-    have size 0. Every row counts as a document, also if it is repeated or its id is null. Other
-    columns are ignored, and no documents give an empty mix.
+    have size 0. Every row counts as a document, also if it is repeated or its id is null. A long
+    one spans many blocks. Other columns are ignored, and no documents give an empty mix.
 
     Args:
         documents: `doc_id`, `text` and `source`. The recipe, one row per source, is held in memory

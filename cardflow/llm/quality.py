@@ -117,7 +117,8 @@ def score_quality(
 ) -> DataFrame:
     """Score each row's whole `text`, without a shuffle.
 
-    A text that is null or has no words scores 0. Repeated rows stay repeated.
+    A text that is null or has no words scores 0. Repeated rows stay repeated, and no rows give
+    none. Other columns are dropped, and a result replaces a kept one of its name.
 
     Returns:
         The columns `keep`, `n_words`, and `score`, the chance from 0 to 1 that the text is good.

@@ -141,7 +141,8 @@ def count_tokens(
 ) -> DataFrame:
     """Count the tokens that a SentencePiece model gives each whole `text`, without special tokens.
 
-    A null or empty text has no bytes and no tokens. Repeated rows stay repeated.
+    A null or empty text has no bytes and no tokens. Repeated rows stay repeated, and no rows give
+    none. Other columns are dropped, and a result replaces a kept one of its name.
 
     Args:
         model_path: A local `.model` file; the executors needn't have it. The model must not

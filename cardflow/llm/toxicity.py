@@ -78,9 +78,10 @@ class _Scorer:
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Score every sentence of each row's `text`, without a shuffle.
+    """Score every sentence of each row's whole `text`, without a shuffle.
 
-    A text that is null or has no letters scores 0. Repeated rows stay repeated.
+    A text that is null or has no letters scores 0. Repeated rows stay repeated, and no rows give
+    none. Other columns are dropped, and a result replaces a kept one of its name.
 
     Returns:
         The columns `keep`; `score`, the chance from 0 to 1 that the text is toxic; and

@@ -65,6 +65,31 @@ def test_odd_rows_pass_every_stage(spark, tmp_path):
     assert tables[4].where("rest != 'clash' OR kept != 'clash'").isEmpty()
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, side_by_side, name):
+    rows = with_odd_rows([prose(1, 50), prose(2, 50)])
+    folder = write_dataset(tmp_path, rows, items=[(1, "One!"), (None, None)])
+    shortened = {"x" * 70_000: "x", "ab " * 30_000: "ab "}
+    expected = {
+        "language_id": [row for row in rows if any(map(str.isalpha, row[1] or ""))],
+        "near_dedup": [row for row in set(rows) if row[1] != "ONE"],
+        "suffix_array_dedup": [(doc_id, shortened.get(text, text)) for doc_id, text in rows],
+        "decontamination": [row for row in rows if row[1] not in ("one", "ONE")],
+        "mixing": [word for _, text in rows for word in brute_force.spaced_words(text)],
+    }
+
+    def check(name: str) -> None:
+        stage = dict(corpus_pipeline.STAGES)[name]
+        result = stage(spark, queries.read_table(spark, folder, "documents"), folder)
+        if name == "mixing":
+            found = brute_force.spaced_words(" ".join(block.text for block in result.collect()))
+        else:
+            found = texts(result)
+        assert Counter(found) == Counter(expected[name])
+
+    side_by_side(check)
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_dataset(tmp_path)).isEmpty()
 
