@@ -70,13 +70,13 @@ def start_usage_alerts(
     """
 
     def alert(batch: DataFrame, changes: Transaction) -> None:
-        cards = masters.read("cards").where(has("customer_id"))
-        owners = named_in(cards.select("card_id", "customer_id"), batch, "card_id")
+        used = masters.read_named_in("cards", batch, "card_id")
+        owners = used.where(has("customer_id")).select("card_id", "customer_id")
         owned = materialize(lookup(batch, owners, "card_id", "inner").drop("card_id"), "owned-rows")
         added = owned.groupBy("customer_id").agg(total("amount").alias("streamed"))
         stored = changes.store.read_or_empty(_STREAMED_AMOUNTS, like=added)
         stored = named_in(stored, owned, "customer_id").withColumnRenamed("streamed", "carried")
-        accounts = customer_totals(named_in(cards, owned, "customer_id"))
+        accounts = customer_totals(masters.read_named_in("cards", owned, "customer_id"))
         accounts = accounts.join(stored, "customer_id", "left")
         streamed = (F.col("streamed") + or_zero("carried")).cast(MONEY_TOTAL).alias("streamed")
         so_far = added.join(stored, "customer_id", "left").select("customer_id", streamed)
