@@ -1,8 +1,8 @@
 """From raw documents to a mix of training blocks, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the dataset folder. All
-but the last return the columns of `documents`. No stage needs a row, an id, a text or a source, and
-more columns pass through untouched.
+but the last return the columns of `documents`. More columns, of any name, pass through untouched.
+Every stage reads whole texts, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,28 +47,42 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, and a repeated row only once."""
+    """Keep the document with the smallest id of each group, and a repeated row only once.
+
+    A document without words or without an id is in no group, and stays.
+    """
     staying = find_near_duplicates(docs).where("kept").select(*KEY)
     return _unpacked(join_by_key(_packed(docs), staying, "left_semi").dropDuplicates(KEY), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out each passage that occurred earlier, and drop the documents that this leaves blank."""
-    trimmed = remove_repeats(_packed(docs), whole_characters=True, keep=("rest",))
-    text = F.col("kept").cast("string")
+    """Cut out each passage that occurred earlier, and drop the documents that this leaves blank.
+
+    Null and empty texts stay as they are, and so do rows that repeat both id and text.
+    """
+    packed = _packed(docs).withColumn("has_text", F.col("text").isNotNull())
+    trimmed = remove_repeats(packed, whole_characters=True, keep=("rest", "has_text"))
+    text = F.when(F.col("has_text"), F.col("kept").cast("string"))
     left = trimmed.where((F.size("spans") == 0) | text.rlike(r"\S"))
     return _unpacked(left, docs, text=text, n_chars=F.length(text).cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts are clean.
+    """
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     contaminated = materialize(found.where(F.size("hit_words") > 0).select(*KEY), "contaminated")
     return _unpacked(join_by_key(_packed(docs), contaminated, "left_anti"), docs)
 
 
 def mix_into_blocks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the words into blocks and draw shards of them, with the sources at their weights."""
+    """Pack the words into blocks and draw shards of them, with the sources at their weights.
+
+    Null is a source of its own, and texts without words add nothing. Each row of the result is one
+    block, as `cardflow.llm.mixing.Mix.blocks` describes it.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS).blocks()
 
 
