@@ -69,7 +69,7 @@ def remove_repeats(
 
     def build() -> DataFrame:
         unique = materialize(_unique_strings(corpus, length), "unique")
-        stretches = _distinct(_stretches(corpus, unique, length), "text")
+        stretches = materialize(_distinct(_stretches(corpus, unique, length), "text"), "stretches")
         parse = materialize(_parse(stretches, length, trigger_spacing), "parse")
         shares = _with_busy_triggers_split(parse, length, busy_phrases)
         return _per_document(unique.union(_first_strings(shares, length)))
