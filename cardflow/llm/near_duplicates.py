@@ -200,8 +200,9 @@ def _in_mixed(rows: DataFrame, key: str) -> DataFrame:
 def _undecided(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
     """The bucket members that might still link two groups, or None if there are none.
 
-    A linked document shares at least `percent` of its shingles with its partner, and so with all
-    documents of other groups together. That rules out those with just a passage in common.
+    A document shares with a partner at most what it shares with all other groups together, and the
+    partner adds to their union at least the shingles that it shares with none. That rules out
+    documents with just a passage in common, and most that narrowly miss the threshold.
     """
 
     def shingles(batch: pa.RecordBatch) -> Columns:
@@ -214,9 +215,14 @@ def _undecided(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     involved = texts.join(members.select("doc_id", "group").distinct(), "doc_id")
     elements = map_texts(involved, shingles, "doc_id long, group long, size long, shingle long")
     shared = _in_mixed(elements, "shingle").groupBy("doc_id", "size").count()
-    able = shared.where(100 * F.col("count") >= similarity.percent * F.col("size"))
-    left = members.join(able, "doc_id", "left_semi").groupBy("doc_id", "bucket", "group")
-    left = left.agg(F.max("weight").alias("weight"))
+
+    def can_reach(union: Column) -> Column:
+        return 100 * F.col("count") >= similarity.percent * union
+
+    able = materialize(members.join(shared.where(can_reach(F.col("size"))), "doc_id"), "able")
+    fewest = able.groupBy("bucket").agg(F.min(F.col("size") - F.col("count")).alias("unshared"))
+    left = lookup(able, fewest, "bucket").where(can_reach(F.col("size") + F.col("unshared")))
+    left = left.groupBy("doc_id", "bucket", "group").agg(F.max("weight").alias("weight"))
     left, seen = materialize_observing(left, "undecided", rows=F.count("*"))
     return left if seen["rows"] else None
 
