@@ -56,7 +56,7 @@ def outcomes() -> dict:
 
 @pytest.fixture
 def side_by_side(request, outcomes):
-    """Runs `check(name)` for a test that is parametrized by `name`.
+    """Runs `check` with the arguments by which a test is parametrized.
 
     Small Spark jobs leave most cores idle. So the first case runs all selected cases of the test
     in threads, and each case then reports its own outcome.
@@ -67,7 +67,7 @@ def side_by_side(request, outcomes):
             cases = (case for case in request.session.items if case.function is request.function)
             with ThreadPoolExecutor(6) as pool:
                 for case in cases:
-                    outcomes[case] = pool.submit(check, case.callspec.params["name"])
+                    outcomes[case] = pool.submit(check, *case.callspec.params.values())
         outcomes[request.node].result()
 
     return run
