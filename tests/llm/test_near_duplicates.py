@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -43,7 +45,11 @@ def test_odd_rows_the_threshold_and_a_chain(spark, tmp_path):
 
 
 @pytest.mark.parametrize("block_words", [2000, 200_000])
-def test_loose_copies_and_shared_passages_lose_no_link(spark, block_words):
+def test_loose_copies_and_shared_passages_lose_no_link(spark, side_by_side, block_words):
+    side_by_side(partial(compare_on_loose_copies, spark))
+
+
+def compare_on_loose_copies(spark, block_words: int) -> None:
     parts = [prose(seed, 25) for seed in range(20, 32)]
     texts = [edited(prose(10, 150), seed, 1 + seed % 6) for seed in range(150)]
     texts += [f"{prose(11, 80)} {prose(100 + seed // 2, 30)} {seed}" for seed in range(100)]

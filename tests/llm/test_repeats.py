@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,11 @@ def test_odd_rows_and_borders(spark, tmp_path):
 
 
 @pytest.mark.parametrize("length, busy_phrases", [(1, 4096), (14, 2), (40, 4096), (40, 3)])
-def test_busy_triggers_are_split_without_loss(spark, length, busy_phrases):
+def test_busy_triggers_are_split_without_loss(spark, side_by_side, length, busy_phrases):
+    side_by_side(partial(compare_around_a_common_line, spark))
+
+
+def compare_around_a_common_line(spark, length: int, busy_phrases: int) -> None:
     draw = random.Random(length)
 
     def noise() -> str:

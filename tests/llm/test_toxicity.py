@@ -101,7 +101,11 @@ def test_held_out_labels_are_not_learned_from(spark, tmp_path):
 
 
 @pytest.mark.parametrize("pattern", [[], [0], [1], [0, 1, None]])
-def test_odd_rows_with_any_labels(spark, tmp_path, pattern):
+def test_odd_rows_with_any_labels(spark, tmp_path_factory, side_by_side, pattern):
+    side_by_side(lambda pattern: score_odd_rows(spark, tmp_path_factory.mktemp("odd"), pattern))
+
+
+def score_odd_rows(spark, tmp_path, pattern: list) -> None:
     rows = with_odd_rows([sentence(0, "idiot")])
     labels = [*zip(range(len(rows)), pattern * len(rows))] * 2
     found = queries.toxicity_scores(spark, write_dataset(tmp_path, rows, labels=labels)).collect()
