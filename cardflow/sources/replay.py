@@ -28,13 +28,16 @@ class Replay:
     A file stream takes files in the order of their modification times, which says nothing about
     the rows in them. Here a whole delivery, written in parallel and without a shuffle, enters the
     stream's folder by one rename, so no micro-batch holds a row that precedes an earlier batch's.
+    A `delivery` number that never falls as `seq` rises takes the place of the even cuts.
     """
 
-    def __init__(self, rows: DataFrame, at_least: int = 2):
+    def __init__(self, rows: DataFrame, at_least: int = 2, delivery: Column | None = None):
         self._spark, self._schema = rows.sparkSession, rows.schema
         folder = ScratchFolder(self._spark, "replay")
         self._held, self._released = folder / "held", folder / "released"
-        numbered = rows.withColumn("delivery", delivery_number(rows, at_least))
+        if delivery is None:
+            delivery = delivery_number(rows, at_least)
+        numbered = rows.withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(self._held.path)
         numbers = (name.partition("delivery=")[2] for name in self._held.names())
         self.waiting = deque(sorted(int(number) for number in numbers if number))

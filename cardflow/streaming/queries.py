@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.operators.changes import versioned
-from cardflow.schemas import CUSTOMERS, ID
+from cardflow.plans.serve import latest_results, serve
+from cardflow.schemas import CUSTOMERS, ID, TIME
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.folder_store import FolderStore
 from cardflow.sources.replay import Replay
@@ -104,6 +105,34 @@ def stream_authorize_during_serving(
     return sink.store.read(authorization.LEDGER).select(*_JUDGED, "credit_limit")
 
 
+def stream_resume_on_served_balances(
+    spark: SparkSession, data_dir: str, stop_at: str = "2025-03-25"
+) -> DataFrame:
+    """The ledger of a live consumer that stops, has the card results served, and resumes.
+
+    It stops before the first message received at or after `stop_at`. A served card then starts
+    from its served limit and balance, and every other card goes on where the first run left it.
+    """
+    data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
+    store = sink.store.refresh(cards=data.cards, customers=data.customers)
+    later = data.transaction_messages.where(F.col("received_at") >= F.lit(stop_at).cast(TIME))
+    resume_at = later.agg(F.min("seq")).first()[0]
+    run_number = F.when(F.col("seq") >= F.lit(resume_at), 2).otherwise(1)
+    replay = Replay(data.transaction_messages, delivery=run_number)
+
+    def consume(run: int) -> None:
+        while replay.waiting and replay.waiting[0] <= run:
+            replay.release()
+        authorization.start_consumer(replay.stream, store, sink, live=True).awaitTermination()
+
+    consume(1)
+    serve(store, cards=latest_results(data.card_updates, "cards"))
+    consume(2)
+    faced = ["transaction_id", "card_id", "amount", "credit_limit"]
+    ledger = store.read(authorization.LEDGER)
+    return ledger.select("seq", run_number.alias("run_number"), *faced, *_VERDICT)
+
+
 def stream_hourly_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's row count, charges and credits per clock hour."""
     data, sink = Dataset(spark, data_dir), Sink.scratch(spark)
