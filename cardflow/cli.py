@@ -8,15 +8,19 @@ options, credentials included, come from the Spark settings `spark.cardflow.jdbc
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow import catalog
 from cardflow.operators.authorization import with_sequence
-from cardflow.plans import authorize, cycle, load, posting, publish, serve, settle
+from cardflow.operators.messages import encode
+from cardflow.plans import archive, authorize, cycle, daily, load, posting, publish, serve, settle
+from cardflow.plans.database_refresh import run_database_refresh
 from cardflow.schemas import LEDGER
 from cardflow.session import build_session
+from cardflow.sources.csv_drop import read_drop
 from cardflow.sources.csv_results import read_csv
 from cardflow.sources.files import Location
 from cardflow.sources.folder_store import FolderStore
@@ -63,6 +67,19 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load.run_load(spark, args.source, _store(spark, args.store), args.multiline).show()
 
 
+def _refresh_database(spark: SparkSession, args: Arguments) -> None:
+    """Refresh the master tables of a database, with foreign keys enforced."""
+    database = _store(spark, args.store)
+    if not isinstance(database, JdbcStore):
+        raise SystemExit("refresh-database needs a jdbc: URL as --store")
+    run_database_refresh(spark, args.source, database, args.multiline).show()
+
+
+def _load_transactions(spark: SparkSession, args: Arguments) -> None:
+    """Load transaction CSV files into a typed table."""
+    load.run_transaction_load(spark, args.source, _store(spark, args.store))
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the records of transaction CSV files as JSON messages."""
     publish.run_publish(spark, args.source, _topic(spark, args.topic), args.multiline)
@@ -103,6 +120,20 @@ def _serve(spark: SparkSession, args: Arguments) -> None:
         print("Nothing new to serve")
 
 
+def _day(spark: SparkSession, args: Arguments) -> None:
+    """Publish, authorize, settle and serve one day's transaction files, once."""
+    runs = daily.DailyRun(_store(spark, args.store), args.checkpoint, args.live)
+    if runs.is_closed(args.day):
+        print(f"{args.day} is closed already")
+    else:
+        runs.run(args.day, encode(read_drop(spark, args.source, args.multiline, ["transactions"])))
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Add what is new in a ledger to an archive that is stored by day of sale."""
+    archive.archive_delivery(_ledger(spark, args.ledger), args.archive)
+
+
 def _cycle(spark: SparkSession, args: Arguments) -> None:
     """Authorize a table of transactions, settle the ledger and serve the results."""
     transactions = with_sequence(spark.read.parquet(args.transactions), args.order_by)
@@ -142,6 +173,8 @@ _OPTIONS = {
     "cards": dict(help="CSV result files of cards"),
     "customers": dict(help="CSV result files of customers"),
     "base": dict(choices=cycle.POSTING_BASES, default="opening", help="balances to post onto"),
+    "day": dict(required=True, type=date.fromisoformat, help="the business day, as 2025-04-01"),
+    "archive": dict(required=True, help="folder of the ledger archive"),
     "data": dict(required=True, help="folder of <table>.parquet files"),
     "save": dict(help="new folder for the result as Parquet"),
 }
@@ -162,12 +195,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command("run", _run, "source", "store", "output", "multiline")
     command("load", _load, "source", "store", "multiline")
+    command("refresh-database", _refresh_database, "source", "store", "multiline")
+    command("load-transactions", _load_transactions, "source", "store")
     command("publish", _publish, "source", "topic", "multiline")
     command("consume", _consume, "topic", "store", "work", "checkpoint", "every", "live")
     command("authorize", _authorize, "transactions", "order-by", "store", "work")
     command("settle", _settle, "ledger", "store", "output")
     command("settle-in-place", _settle_in_place, "ledger", "store")
     command("serve", _serve, "store", "cards", "customers")
+    command("day", _day, "day", "source", "store", "checkpoint", "live", "multiline")
+    command("archive", _archive, "ledger", "archive")
     command("cycle", _cycle, "transactions", "order-by", "store", "work", "base")
     query, queries = command("query", _query, "data", "save"), catalog.queries()
     query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")

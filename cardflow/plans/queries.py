@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators import authorization, changes, csv_records, messages, settlement
-from cardflow.plans import authorize, cycle, load, posting, publish, serve, settle
+from cardflow.plans import authorize, cycle, daily, load, posting, publish, serve, settle
 from cardflow.reports.ledger import verdict_counts
-from cardflow.schemas import CARDS, CUSTOMERS, LEDGER_FILE, MASTER_TABLES
-from cardflow.session import run_together
+from cardflow.schemas import CARDS, CUSTOMERS, DAY_TOTALS, LEDGER_FILE, MASTER_TABLES
+from cardflow.session import empty_table, run_together
 from cardflow.sources.csv_results import read_csv, write_csv
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.folder_store import FolderStore
@@ -212,3 +212,19 @@ def files_to_served_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     target, output = FolderStore.scratch(spark), ScratchFolder(spark, "run").path
     result = cycle.run_system(spark, f"{data_dir}/csv_lines.parquet", target, output)
     return verdict_counts(serve.served_accounts(target), result.ledger)
+
+
+def run_daily_cycles(spark: SparkSession, data_dir: str, live: bool = False) -> DataFrame:
+    """Each day's control totals after the drop's transactions ran day by day against one store.
+
+    The first day is then settled and served once more, as after a retry, which changes nothing.
+    """
+    data = Dataset(spark, data_dir)
+    store = FolderStore.scratch(spark).refresh(cards=data.cards, customers=data.customers)
+    runs = daily.DailyRun(store, ScratchFolder(spark, "daily").path, live)
+    days = dict(daily.split_into_days(messages.encode(data.csv_lines)))
+    for day, records in days.items():
+        runs.run(day, records)
+    if days:
+        runs.close(min(days))
+    return store.read_or_empty(daily.DAILY_TOTALS, like=empty_table(spark, DAY_TOTALS))

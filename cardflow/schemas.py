@@ -85,5 +85,11 @@ CARD_UPDATES = _table(seq=ID, **_columns(CARDS), updated_at=TIME)
 CUSTOMER_UPDATES = _table(seq=ID, **_columns(CUSTOMERS), updated_at=TIME)
 CSV_LINES = _table(line_id=ID, file_name=TEXT, table_name=TEXT, line=TEXT)
 FRAUD_LABELS = _table(transaction_id=ID, is_fraud=BooleanType(), reviewed_at=TIME)
+DAY_TOTALS = _table(
+    day=DateType(),
+    **dict.fromkeys(["published", "quarantined", "approved", "declined"], LongType()),
+    **dict.fromkeys(["posted_amount", "total_balance", "total_limit"], MONEY_TOTAL),
+    total_score=LongType(),
+)
 
 MASTER_TABLES = {"customers": CUSTOMERS, "credit_card_types": CARD_TYPES, "cards": CARDS}

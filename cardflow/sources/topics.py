@@ -40,6 +40,10 @@ class FolderTopic:
         self.folder = Location(spark, folder)
         self._published = self.folder / "published"
 
+    def publications(self) -> int:
+        """How many publications the topic holds."""
+        return len(self._published.names())
+
     def last_seq(self) -> int | None:
         """The place of the newest message, after which each publication is named."""
         return max(map(int, self._published.names()), default=None)
