@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.llm import linear
-from cardflow.llm.arrays import offsets_of, ranges
+from cardflow.llm.arrays import mix, offsets_of, ranges
 from cardflow.llm.corpus import lottery
 from cardflow.llm.sentences import Sentences
 from cardflow.llm.string_kernel import Landmarks
@@ -26,6 +26,9 @@ from cardflow.llm.toxicity import ToxicityModel, document_evidence
 _STEM_LETTERS = (4, 5, 6, 7)
 _BLAME_ROUNDS = 30
 _FITS = 3
+# The share of an insult's uses that is taken to lie in toxic texts.
+_TELLING_SHARE = 0.99
+_CURVE_PENALTY = 0.1
 
 
 def with_labels(documents: DataFrame, labels: DataFrame, max_per_label: int = 20_000) -> DataFrame:
@@ -92,7 +95,8 @@ def train_toxicity_model(
     evidence = document_evidence(margins, sample.rows, len(sample.toxic))
     # One imagined clean text without evidence keeps the curve low there, whatever the sample.
     evidence, targets = np.pad(evidence, ((0, 1), (0, 0))), np.append(sample.toxic, 0.0)
-    return ToxicityModel(landmarks, machine, linear.fit(evidence, targets, linear.logistic, 0.3))
+    curve = linear.fit(evidence, targets, linear.logistic, _CURVE_PENALTY)
+    return ToxicityModel(landmarks, machine, curve)
 
 
 def _draw(labelled: DataFrame, max_characters: int) -> pa.Table:
@@ -159,30 +163,56 @@ def _cues(vocabulary: pa.Array) -> np.ndarray:
     return np.column_stack(columns)
 
 
+def _originality(sample: _Sample) -> np.ndarray:
+    """A weight for each text, such that a group of near copies weighs about as much as one text."""
+    n_texts = max(len(sample.toxic), 1)
+    hashes = np.add.reduceat(mix(sample.words.astype(np.uint64) + 1), sample.first_word)
+    sentence = pd.factorize(hashes)[0]
+    holders = np.bincount(pd.unique(sentence * n_texts + sample.rows) // n_texts)
+    own_words = np.bincount(sample.rows, sample.lengths / holders[sentence], n_texts)
+    return own_words / np.maximum(np.bincount(sample.rows, sample.lengths, n_texts), 1)
+
+
+def _telling(uses: np.ndarray, toxic_uses: np.ndarray) -> np.ndarray:
+    """Mark the cues that keep to toxic texts more than chance explains, among so many cues."""
+    chance = (toxic_uses.sum() + 1) / (uses.sum() + 2)
+    evidence = toxic_uses * np.log(_TELLING_SHARE / chance)
+    evidence += (uses - toxic_uses) * np.log((1 - _TELLING_SHARE) / (1 - chance))
+    return (evidence > np.log1p(np.count_nonzero(uses))) & (chance < _TELLING_SHARE)
+
+
 def _blamed(sample: _Sample) -> np.ndarray:
     """Mark the words that best explain why their text is toxic.
 
-    Each toxic text shares one unit of blame among its cues by their current guilt. A cue's guilt
-    becomes its blame per text that has it, clean ones included, and this is repeated. Words that
-    merely keep company with insults lose their share to them.
+    Each toxic text shares its weight, as blame, among its cues by their current guilt. A cue's
+    guilt becomes its blame per text that has it, clean ones included, and this is repeated. Words
+    that merely keep company with insults lose their share to them. So may an insult that mostly
+    comes with others, which is why `_telling` cues are blamed as well.
     """
-    cues, n_texts = _cues(sample.vocabulary), max(len(sample.toxic), 1)
+    cues, weights = _cues(sample.vocabulary), _originality(sample)
+    n_cues, n_texts = cues.size + 1, len(weights)
     text_of_word = np.repeat(sample.rows, sample.lengths)
     word, text = np.divmod(pd.unique(sample.words * np.int64(n_texts) + text_of_word), n_texts)
-    n_cues, texts_with, accused = cues.size + 1, 0, []
+    (uses, toxic_uses, texts_with), accused = np.zeros((3, n_cues)), []
     for column in cues.T:
-        pairs = pd.unique((column[word] * n_texts + text)[column[word] >= 0])
-        texts_with += np.bincount(pairs // n_texts, minlength=n_cues)
+        has_cue = column[word] >= 0
+        cue, holder = column[word][has_cue], text[has_cue]
+        uses += np.bincount(cue, weights[holder], n_cues)
+        toxic_uses += np.bincount(cue, weights[holder] * sample.toxic[holder], n_cues)
+        pairs = pd.unique(cue * n_texts + holder)
+        texts_with += np.bincount(pairs // n_texts, weights[pairs % n_texts], n_cues)
         accused.append(pairs[sample.toxic[pairs % n_texts]])
     cue, text = np.divmod(np.concatenate(accused), n_texts)
     guilt = np.ones(n_cues)
     for _ in range(_BLAME_ROUNDS):
-        shares = guilt[cue] / np.bincount(text, guilt[cue])[text]
+        shares = weights[text] * guilt[cue] / np.bincount(text, guilt[cue])[text]
         guilt = np.bincount(cue, shares, n_cues) / (texts_with + 2)
-    word_guilt = guilt[cues].sum(axis=1)[sample.words] * sample.toxic[text_of_word]
+    in_toxic_text = sample.toxic[text_of_word]
+    word_guilt = guilt[cues].sum(axis=1)[sample.words] * in_toxic_text
     highest = np.zeros(n_texts)
     np.maximum.at(highest, text_of_word, word_guilt)
-    return word_guilt > highest[text_of_word] / 4
+    telling = _telling(uses, toxic_uses)[cues].any(axis=1)[sample.words] & in_toxic_text
+    return (word_guilt > highest[text_of_word] / 4) | telling
 
 
 def _disguised(

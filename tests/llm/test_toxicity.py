@@ -82,6 +82,27 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert clean < 0.3 < 0.7 < toxic
 
 
+def test_an_insult_that_only_comes_with_another_is_learned_too(spark):
+    def rude(i: int) -> str:
+        return f"{sentence(i, 'idiot')} {sentence(i + 1000, 'clown' if i % 12 == 0 else '')}"
+
+    texts = [rude(i) if i % 4 == 0 else f"{sentence(i)} {sentence(i + 1000)}" for i in range(400)]
+    table = pa.table({"text": texts, "toxic": [int(i % 4 == 0) for i in range(400)]})
+    learned = train_toxicity_model(spark.createDataFrame(table))
+    assert scores(spark, learned, [sentence(900, "clown")])[0] >= 0.7
+
+
+def test_near_copies_of_a_toxic_text_dont_make_its_other_words_toxic(spark):
+    copied = " ".join([sentence(1, "idiot"), *(sentence(i, "lighthouse") for i in range(500, 530))])
+    texts = [sentence(i, "idiot" if i % 4 == 0 else "") for i in range(200)]
+    texts += [f"{copied} {word}." for word in NEUTRAL]
+    labels = [int(i % 4 == 0 or i >= 200) for i in range(len(texts))]
+    # Quoted in a few clean texts, the insult explains the copies less well than their own word.
+    table = pa.table({"text": [*texts, "An idiot?", "Idiot, no."], "toxic": [*labels, 0, 0]})
+    learned = train_toxicity_model(spark.createDataFrame(table))
+    assert scores(spark, learned, [sentence(900, "lighthouse")])[0] < 0.3
+
+
 def test_held_out_accuracy_on_sample_data(spark, data_root):
     folder = f"{data_root}/sf0.1"
     found = queries.toxicity_scores(spark, folder).where("held_out").collect()
