@@ -51,8 +51,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document without words or without an id is in no group, and stays.
     """
-    staying = find_near_duplicates(docs).where("kept").select(*KEY)
-    return _unpacked(join_by_key(_packed(docs), staying, "left_semi").dropDuplicates(KEY), docs)
+    staying = materialize(find_near_duplicates(docs).where("kept").groupBy(*KEY).count(), "staying")
+    # Reducing repeats takes a shuffle of its own, which the texts that occur once are spared.
+    single, repeated = (
+        join_by_key(_packed(docs), staying.where(copies).select(*KEY), "left_semi")
+        for copies in ("count = 1", "count > 1")
+    )
+    return _unpacked(single.union(repeated.dropDuplicates(KEY)), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
