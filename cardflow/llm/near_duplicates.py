@@ -116,10 +116,11 @@ def _sketched(corpus: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_id_links(sketched: DataFrame) -> DataFrame:
-    """Links from each id that has several texts to the originals of those texts."""
-    originals = sketched.groupBy("doc_id").agg(F.collect_set("original").alias("originals"))
-    links = originals.where(F.size("originals") > 1).select("doc_id", F.explode("originals"))
-    return links.toDF("high", "low")
+    """Links from each id that has several rows to the originals of their texts."""
+    originals = sketched.select("doc_id", F.col("original").alias("group")).dropna()
+    repeated = sketched.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    links = lookup(originals, repeated, "doc_id", "left_semi").where("doc_id != group")
+    return links.select("doc_id", "group").toDF("high", "low")
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
