@@ -57,8 +57,11 @@ def run_serve(spark: SparkSession, target: Store, **paths: str) -> bool:
     by those rows that they don't hold yet, which keeps what a live consumer has added meanwhile.
     If there is none, the results were served before, nothing changes and the result is false.
     """
-    files = {table: read_csv(spark, paths[table], _RESULT_SCHEMAS[table]) for table in paths}
-    results = {table: latest_results(rows, table) for table, rows in files.items()}
+
+    def read(table: str) -> DataFrame:
+        return latest_results(read_csv(spark, paths[table], _RESULT_SCHEMAS[table]), table)
+
+    results = dict(zip(paths, run_together(spark, *(partial(read, table) for table in paths))))
     settled = read_attachment(spark, paths["cards"], POSTINGS) if "cards" in paths else None
     with target.transaction() as changes:
         if settled is not None:
