@@ -82,11 +82,12 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         spokes = _verified_links(_star_tiles(members, similarity), texts, similarity)
         groups = _components(spokes.union(_shared_id_links(sketched)))
         undecided = _undecided(_labelled(members, groups, "doc_id"), texts, similarity)
-        labelled = _labelled(sketched.drop("buckets"), groups, "original")
+        nodes = sketched.drop("buckets").withColumn("original", F.coalesce("original", "doc_id"))
+        labelled = _labelled(nodes, groups, "original")
         if undecided is not None:
             links = _verified_links(_block_tiles(undecided, similarity), texts, similarity)
             labelled = _labelled(labelled, _components(links), "group")
-        component = F.coalesce("group", "doc_id").alias("component_id")
+        component = F.col("group").alias("component_id")
         kept = F.col("doc_id").eqNullSafe(component).alias("kept")
         return labelled.select(*KEY, "n_shingles", component, kept)
 

@@ -44,6 +44,13 @@ def test_odd_rows_the_threshold_and_a_chain(spark, tmp_path):
     assert bag(found) == brute_force.near_duplicates(rows)
 
 
+def test_an_id_with_a_third_of_the_rows_has_the_links_of_all_its_texts(spark):
+    texts = [prose(seed, 30) for seed in range(100, 180)]
+    rows = [*enumerate(texts), *((40, text) for text in texts[1::2]), (2, texts[2]), (40, None)]
+    found = find_near_duplicates(documents(spark, rows))
+    assert bag(found.drop("text_hash")) == brute_force.near_duplicates(rows)
+
+
 @pytest.mark.parametrize("block_words", [2000, 200_000])
 def test_loose_copies_and_shared_passages_lose_no_link(spark, side_by_side, block_words):
     side_by_side(partial(compare_on_loose_copies, spark))
