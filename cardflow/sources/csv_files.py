@@ -3,8 +3,19 @@
 Files are read as lines. A quote opens a field only at the field's start, so each line can tell on
 its own whether it ends inside a field, both if it begins inside one and if it doesn't. Chaining
 those answers along a file finds the lines that belong together.
+
+A task doesn't know whether its block of a file begins inside a field, so it follows both chains.
+They soon agree, and from there on the task joins the lines of each record as it reads them. One
+summary row per block then tells which chain was right. Only the lines that are still parts of a
+record, such as those at a block's edges, are shuffled.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +28,11 @@ from cardflow.sources.scratch import materialize, materialize_observing
 # A field that stays open for more lines than this is taken to lack its closing quote.
 MAX_RECORD_LINES = 10_000
 
+_BLOCK = ["table_name", "file_name", "block"]
 _RECORD = ["file_name", "record"]
+# Where a block may begin, with regard to a quoted field, and what follows from that for a line.
+_STARTS = ("outside", "inside")
+_STATES = {"continues": "boolean", "ends_open": "boolean", "record": "long"}
 
 
 def read_records(
@@ -43,14 +58,20 @@ def read_records(
         F.col("_metadata.file_block_start").alias("block"),
         F.explode(at_returns.otherwise(F.array(value))).alias("line"),
     ).withColumn("read_order", F.monotonically_increasing_id())
-    opened = F.count_if(ends_in_open_field(F.col("line")))
-    lines, seen = materialize_observing(lines, "lines", opened=opened)
-    if numbered:
-        lines = _number_lines(lines)
+    has_parts = False
+    if multiline:
+        opened = F.count_if("ends_open_outside")
+        lines, seen = materialize_observing(_join_within_blocks(lines), "lines", opened=opened)
+        has_parts = seen["opened"] > 0
     else:
-        lines = lines.withColumn("line_id", F.struct("block", "read_order"))
-    if multiline and seen["opened"]:
-        return materialize(_join_quoted_lines(lines), "records")
+        lines = materialize(lines.withColumn("size", F.lit(1)), "lines")
+    if numbered or has_parts:
+        # Written out, the summaries show their true size, so no line is shuffled to meet them.
+        lines = lookup(lines, materialize(_block_summaries(lines, has_parts), "blocks"), _BLOCK)
+    line_id = F.col("read_order") + F.col("shift") if numbered else F.struct("block", "read_order")
+    lines = lines.withColumn("line_id", line_id)
+    if has_parts:
+        return _join_parts(_with_quote_states(lines))
     return _as_records(lines, unclosed=F.lit(False))
 
 
@@ -59,56 +80,119 @@ def _as_records(lines: DataFrame, unclosed: Column) -> DataFrame:
     return trimmed.select(*CSV_LINES.names, unclosed.alias("unclosed"))
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines from the sizes of the file blocks, so that the text needn't be sorted."""
-    block, order = ["table_name", "file_name", "block"], F.col("read_order")
-    sizes = lines.groupBy(*block).agg(F.count("*").alias("size"), F.min(order).alias("start"))
-    offsets = Timelines.of(sizes, block[:1], block[1:]).scan(sizes, ahead=sum_before(F.col("size")))
-    line_id = F.col("ahead") + order - F.col("start") + 1
-    return lookup(lines, offsets, block).withColumn("line_id", line_id)
+def _join_within_blocks(lines: DataFrame) -> DataFrame:
+    """Join the lines that form a whole record however their block begins, without a shuffle.
 
-
-def _with_quote_states(lines: DataFrame) -> DataFrame:
-    """Add whether a line `continues` a field, whether it `ends_open`, and its `record`'s number.
-
-    A line leaves the state as it is, flips it, or sets it whatever it was. So the state follows
-    from the last line that set it and the number of flips since.
+    Each row gets its `size` in lines, and for both `_STARTS` whether it `continues` a field,
+    whether it `ends_open`, and its `record`: how many records of several rows the block has begun.
+    The functions are nested, so that executors don't need this package installed.
     """
-    line, opens, stays_open = F.col("line"), F.col("opens"), F.col("stays_open")
-    timelines = Timelines.of(lines, ["file_name"], ["line_id"])
-    lines = timelines.sliced(lines.select(*CSV_LINES.names)).withColumns(
-        {
-            "opens": ends_in_open_field(line),
-            "stays_open": ends_in_open_field(F.concat(F.lit('"'), line)),
-        }
-    )
-    lines = timelines.scan(lines, flips=sum_before((opens & ~stays_open).cast("int")))
+    line, most_lines = F.col("line"), MAX_RECORD_LINES
+    kept = [*_BLOCK, "read_order"]
+    states = {f"{name}_{start}": kind for start in _STARTS for name, kind in _STATES.items()}
+    added = {"line": "string", "size": "long", **states}
+
+    def follow(run: pa.RecordBatch, is_open: bool) -> np.ndarray:
+        """Whether a field is open before each line, and after the last."""
+        opens, stays = (run[n].to_numpy(zero_copy_only=False) for n in ("opens", "stays_open"))
+        flips = np.r_[0, np.cumsum(opens & ~stays)]
+        last_set = np.maximum.accumulate(np.r_[True, opens == stays] * np.arange(len(flips)))
+        return (np.r_[is_open, opens][last_set] + flips - flips[last_set]) % 2 == 1
+
+    def join(run: pa.RecordBatch, before: dict) -> pa.RecordBatch:
+        chains = [follow(run, before.get(f"ends_open_{s}", s == "inside")) for s in _STARTS]
+        ends = np.flatnonzero(~chains[0] & ~chains[1])
+        is_cut = np.ones(len(run) + 1, bool)
+        if len(ends):
+            sizes = np.diff(ends)
+            is_cut[ends[0] : ends[-1]] = np.repeat(sizes > most_lines, sizes)
+            is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), run["line"])
+        text = pc.binary_join(pieces, pa.scalar("", run["line"].type))
+        columns = [*run.select(kept).take(cuts[:-1]).columns, text, np.diff(cuts)]
+        for start, chain in zip(_STARTS, chains):
+            continues, ends_open = chain[cuts[:-1]], chain[cuts[1:]]
+            record = before.get(f"record_{start}", 0) + np.cumsum(ends_open & ~continues)
+            columns += [continues, ends_open, record]
+        return pa.record_batch(columns, names=[*kept, *added])
+
+    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_rows = {}
+        for batch in batches:
+            changes = (pc.run_end_encode(batch[name]).run_ends for name in ("file_name", "block"))
+            for first, end in pairwise([0, *np.union1d(*changes).tolist()]):
+                block = batch["file_name"][first].as_py(), batch["block"][first].as_py()
+                joined = join(batch[first:end], last_rows.get(block, {}))
+                last_rows = {block: {name: joined[name][-1].as_py() for name in states}}
+                yield joined
+
+    answers = {
+        "opens": ends_in_open_field(line),
+        "stays_open": ends_in_open_field(F.concat(F.lit('"'), line)),
+    }
+    result = lines.select(*kept, *(F.lit(None).cast(kind).alias(n) for n, kind in added.items()))
+    return lines.withColumns(answers).mapInArrow(join_all, result.schema)
+
+
+def _block_summaries(lines: DataFrame, has_parts: bool) -> DataFrame:
+    """Each block's `shift` from read order to line number, so that the text needn't be sorted.
+
+    With `has_parts`, also whether it `starts_inside` a field, and the `earlier` records of several
+    rows in its file. A block leaves the state as it is, flips it, or sets it whatever it was. So
+    the state follows from the last block that set it and the number of flips since.
+    """
+    figures = [F.sum("size").alias("size"), F.min("read_order").alias("start")]
+    if has_parts:
+        closing = (f"{name}_{start}" for name in ("ends_open", "record") for start in _STARTS)
+        figures += [F.max_by(name, "read_order").alias(name) for name in closing]
+    blocks = lines.groupBy(*_BLOCK).agg(*figures)
+    by_table = Timelines(("table_name",), ("file_name", "block"))
+    blocks = by_table.scan(blocks, ahead=sum_before(F.col("size")))
+    shift = (F.col("ahead") - F.col("start") + 1).alias("shift")
+    if not has_parts:
+        return blocks.select(*_BLOCK, shift)
+
+    by_file = Timelines(("table_name", "file_name"), ("block",))
+    opens, stays_open = F.col("ends_open_outside"), F.col("ends_open_inside")
+    blocks = by_file.scan(blocks, flips=sum_before((opens & ~stays_open).cast("int")))
     setting = F.when(opens == stays_open, opens.cast("int") + F.col("flips"))
-    lines = timelines.scan(lines, setting=last_before(setting))
-    continues = (F.coalesce("setting", F.lit(0)) + F.col("flips")) % 2 == 1
-    begins = (~continues).cast("int")
-    return timelines.scan(lines, earlier=sum_before(begins)).select(
+    blocks = by_file.scan(blocks, setting=last_before(setting))
+    starts_inside = (F.coalesce("setting", F.lit(0)) + F.col("flips")) % 2 == 1
+    blocks = blocks.withColumn("starts_inside", starts_inside)
+    blocks = by_file.scan(blocks, earlier=sum_before(_actual("record")))
+    return blocks.select(*_BLOCK, shift, "starts_inside", "earlier")
+
+
+def _actual(state: str) -> Column:
+    """One of the `_STATES`, as it follows from where the block really begins."""
+    inside = F.when(F.col("starts_inside"), F.col(f"{state}_inside"))
+    return inside.otherwise(F.col(f"{state}_outside"))
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add whether a row `continues` a field, whether it `ends_open`, and its `record`'s number."""
+    return lines.select(
         *CSV_LINES.names,
-        continues.alias("continues"),
-        F.when(continues, stays_open).otherwise(opens).alias("ends_open"),
-        (F.col("earlier") + begins).alias("record"),
+        _actual("continues").alias("continues"),
+        _actual("ends_open").alias("ends_open"),
+        (F.col("earlier") + _actual("record")).alias("record"),
     )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    lines = materialize(_with_quote_states(lines), "quote-states")
+def _join_parts(lines: DataFrame) -> DataFrame:
+    """The records, once the single lines that are still parts of one have been brought together."""
     is_part = F.col("continues") | F.col("ends_open")
     closes = ~F.bool_and("ends_open") & (F.count("*") <= MAX_RECORD_LINES)
     outcomes = lines.where(is_part).groupBy(*_RECORD).agg(closes.alias("closes"))
     parts = lookup(lines.where(is_part), outcomes, _RECORD)
+    # Each line of a record that never closes stays alone.
+    alone = F.when(~F.col("closes"), F.col("line_id")).alias("alone")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
-    joined = (
-        parts.where("closes")
-        .groupBy("table_name", *_RECORD)
-        .agg(F.min("line_id").alias("line_id"), F.array_join(in_order, "").alias("line"))
-    )
-    return (
-        _as_records(lines.where(~is_part), unclosed=F.lit(False))
-        .union(_as_records(joined, unclosed=F.lit(False)))
-        .union(_as_records(parts.where(~F.col("closes")), unclosed=~F.col("continues")))
+    joined = parts.groupBy("table_name", *_RECORD, alone).agg(
+        F.min("line_id").alias("line_id"),
+        F.array_join(in_order, "").alias("line"),
+        F.bool_or(~F.col("closes") & ~F.col("continues")).alias("unclosed"),
     )
+    joined = materialize(_as_records(joined, F.col("unclosed")), "joined-records")
+    return _as_records(lines.where(~is_part), unclosed=F.lit(False)).union(joined)
