@@ -7,8 +7,9 @@ through one summary row per slice, so results are exact wherever the cuts fall.
 busy, the plan is the plain window.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +20,8 @@ from cardflow.operators.keyed import join_onto
 
 SLICE_ROWS_SETTING = "spark.cardflow.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
+TASK_ROWS_SETTING = "spark.cardflow.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 32
 # Bounds everything that is broadcast here. Slices are made longer until the cuts fit.
 MAX_CUTS = 100_000
@@ -129,6 +132,7 @@ class Timelines:
         cuts: One row per busy key, with the positions at which its slices begin.
         most_slices: The number of slices of the busiest key.
         slice_rows: The number of rows that a slice is meant to hold.
+        tasks: The number of tasks over which the units are spread; None leaves that to Spark.
     """
 
     keys: tuple[str, ...]
@@ -136,6 +140,7 @@ class Timelines:
     cuts: DataFrame | None = None
     most_slices: int = 1
     slice_rows: int = DEFAULT_SLICE_ROWS
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -169,7 +174,26 @@ class Timelines:
 
     def uncut(self) -> Self:
         """The same keys and order without slices, for rows known to be of quiet keys."""
-        return Timelines(self.keys, self.order)
+        return Timelines(self.keys, self.order, tasks=self.tasks)
+
+    def sized_for(self, rows: DataFrame, copies: int) -> Self:
+        """The same timelines for a job in which each of `rows` becomes `copies` rows.
+
+        Spark sizes tasks by the bytes that are shuffled, and can't foresee rows that are made
+        behind the shuffle. Here a task gets about `spark.cardflow.taskRows` of those.
+        """
+        spark = rows.sparkSession
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        needed = math.ceil(rows.count() * copies / task_rows)
+        if needed <= 1:
+            return self
+        return replace(self, tasks=max(needed, spark.sparkContext.defaultParallelism))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Partition sliced rows by `unit`."""
+        if self.tasks is None:
+            return rows.repartition(*self.unit)
+        return rows.repartition(self.tasks, *self.unit)
 
     def refined(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Timelines of the same rows by the same or finer keys, in any order.
@@ -213,7 +237,7 @@ class Timelines:
             every_slice = F.explode(F.coalesce(numbers, F.array(F.lit(0))))
             per_key = _join_bounded(per_key, self.cuts, self.keys)
             per_key = per_key.withColumn(SLICE, every_slice).drop(_CUTS)
-        return join_onto(self.sliced(rows).repartition(*self.unit), per_key, self.unit, how)
+        return join_onto(self.spread(self.sliced(rows)), per_key, self.unit, how)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, computed along each key's timeline.

@@ -55,7 +55,7 @@ def threshold_replay(
 
     The rows are repeated for the thresholds only after the shuffle, which all replays share.
     """
-    timelines = arrival_order(transactions)
+    timelines = arrival_order(transactions).sized_for(transactions, copies=len(thresholds))
     rows = timelines.attach(transactions.where(can_be_judged()), terms)
     replays = {"threshold_pct": F.lit(list(thresholds))}
     return (
@@ -88,7 +88,7 @@ def limit_cut_impact(
         .where("new_limit != old_limit")
     )
 
-    timelines = arrival_order(transactions)
+    timelines = arrival_order(transactions).sized_for(transactions, copies=2)
     rows = timelines.attach(transactions.where(can_be_judged()), terms, "inner")
     runs = {"credit_limit": F.array("old_limit", "new_limit")}
 
