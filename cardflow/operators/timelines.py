@@ -264,5 +264,7 @@ class Timelines:
         carry = F.struct(*(m.over(F.col(name), across).alias(name) for name, m in measures.items()))
         carries = summaries.select(*self.unit, carry.alias("_carry"))
         merged = {name: m.merge(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
+        if self.tasks is not None:
+            rows = self.spread(rows)
         with_carry = _join_bounded(rows.withColumns(local), carries, self.unit)
         return with_carry.withColumns(merged).drop("_carry")

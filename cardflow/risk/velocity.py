@@ -17,6 +17,7 @@ from cardflow.operators.timelines import (
 from cardflow.schemas import MONEY_TOTAL
 
 FEATURES = ["count_1h", "count_24h", "amount_24h", "seconds_since_previous", "new_merchant"]
+_EVENTS_PER_ROW = 4
 
 
 def with_velocity(transactions: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def with_velocity(transactions: DataFrame) -> DataFrame:
     """
     rows = transactions.where(has("card_id", "timestamp", "amount"))
     events = _events(rows.select("card_id", "seq", "timestamp", "amount"))
-    return Timelines.of(events, ["card_id"], ["at", "is_change", "seq"]).apart(rows, _with_features)
+    by_card = Timelines.of(events, ["card_id"], ["at", "is_change", "seq"])
+    return by_card.sized_for(rows, copies=_EVENTS_PER_ROW).apart(rows, _with_features)
 
 
 def _events(rows: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def _with_features(rows: DataFrame, by_card: Timelines) -> DataFrame:
     by_merchant = by_card.refined(rows, ["card_id", "merchant_name"], ["timestamp", "seq"])
     if not by_card.has_busy_keys:
         # One shuffle then serves both scans, and the events are made behind it.
-        rows = rows.repartition("card_id")
+        rows = by_card.spread(rows)
 
     seen_before = F.coalesce(F.col("first_visit") < time, F.lit(False))
     visits = by_merchant.scan(rows, first_visit=min_before(time))
