run_daily_cycles: serve a day as a new table version

Symptom: Each day read and shuffled more of the card and customer tables than the day before.
Evidence: Serving stored all rows as one more patch, and every later read scanned the table and each patch twice. On day five, one read of 100,000 cards took 900,000 rows.
Fix: The daily run marks its update as bulk. A folder store then writes the updated table in place of a patch, in the same transaction. Databases and small updates work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1687 -> 897 s, shuffle 4.00 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.89 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 222 -> 143 MB; at 6 GB of input CPU 4016 -> 2418 s, shuffle 28.96 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 22.31 -> 10.83 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 1446 -> 880 s, shuffle 3.97 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 1.91 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 222 -> 143 MB.

@@ -108,7 +108,7 @@ class DailyRun:
             totals = changes.append(DAILY_TOTALS, self._totals(day, ledger, result)).first()
             if totals.published != totals.quarantined + totals.approved + totals.declined:
                 raise RuntimeError(f"{day} has messages without a verdict; consume them first")
-            stage_results(changes, cards=result.cards, customers=result.customers)
+            stage_results(changes, bulk=True, cards=result.cards, customers=result.customers)
             changes.set_mark(_SETTLED_SEQ, self.topic.last_seq())
             changes.set_mark(_closed_mark(day), 1)
             changes.set_mark(_OPEN_DAY, 0)

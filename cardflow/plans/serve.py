@@ -23,12 +23,15 @@ def _key_of(table: str) -> str:
     return MASTER_TABLES[table].names[0]
 
 
-def stage_results(changes: Transaction, **results: DataFrame) -> None:
-    """Update the served columns of `cards` and `customers` from results with one row per key."""
+def stage_results(changes: Transaction, *, bulk: bool = False, **results: DataFrame) -> None:
+    """Update the served columns of `cards` and `customers` from results with one row per key.
+
+    See `Transaction.update` for `bulk`.
+    """
 
     def update(table: str) -> None:
         key = _key_of(table)
-        changes.update(table, results[table].select(key, *SERVED_COLUMNS[table]), [key])
+        changes.update(table, results[table].select(key, *SERVED_COLUMNS[table]), [key], bulk)
 
     run_together(changes.store.spark, *(partial(update, table) for table in results))
 

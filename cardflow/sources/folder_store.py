@@ -7,12 +7,13 @@ with, and a failed job leaves the tables as they were.
 
 Upserts and updates write only the changed rows, as patches that a read lays over the table. Beyond
 `MAX_PATCHES`, the small recent ones are merged with each other. The table itself is rewritten only
-once the patches hold `REWRITE_SHARE` as many rows as it does.
+once the patches hold `REWRITE_SHARE` as many rows as it does, or by a `bulk` update, whose patch
+would be as large as the table and burden every later read.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardflow.operators.keyed import update_by_key
 from cardflow.sources.files import Location
 from cardflow.sources.scratch import ScratchFolder
 from cardflow.sources.store import Change, ChangeKind, CommitConflict, Store, Transaction
@@ -166,6 +168,14 @@ class _FolderTransaction(Transaction):
         self.began_at = began_at
         self.compacted: dict[str, dict] = {}
 
+    def update(self, table: str, rows: DataFrame, key: Sequence[str], bulk: bool = False) -> None:
+        if bulk and table in self.began_at["tables"]:
+            stored = self.store._rows(self.began_at["tables"][table])
+            columns = (F.col(f.name).cast(f.dataType) for f in stored.schema)
+            self.replace(table, update_by_key(stored, rows, key).select(*columns))
+        else:
+            super().update(table, rows, key)
+
     def _stage(self, kind: ChangeKind, table: str, rows: DataFrame, key: tuple[str, ...]) -> Change:
         entry = self.began_at["tables"].get(table)
         if entry is None or kind == "replace":

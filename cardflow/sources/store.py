@@ -70,8 +70,11 @@ class Transaction(ABC):
         """Add `rows` in place of all stored rows with the same non-null key."""
         return self._change("upsert", table, rows, key)
 
-    def update(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Set the columns of `rows`, which has one row per key, where keys match; never insert."""
+    def update(self, table: str, rows: DataFrame, key: Sequence[str], bulk: bool = False) -> None:
+        """Set the columns of `rows`, which has one row per key, where keys match; never insert.
+
+        `bulk` tells the store that most of the table will match. It affects only the cost.
+        """
         self._change("update", table, rows, key)
 
     def set_mark(self, name: str, value: int) -> None:

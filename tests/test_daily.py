@@ -8,7 +8,7 @@ from cardflow import catalog, cli
 from cardflow.operators.messages import encode
 from cardflow.plans.daily import DAILY_TOTALS, DailyRun
 from cardflow.plans.queries import run_daily_cycles
-from cardflow.schemas import CARDS, CUSTOMERS, DAY_TOTALS
+from cardflow.schemas import CARDS, CUSTOMERS, DAY_TOTALS, KEYED_MESSAGES
 from cardflow.sources.csv_drop import read_drop
 from cardflow.sources.dataset import Dataset
 from cardflow.sources.folder_store import FolderStore
@@ -80,3 +80,25 @@ def test_an_interrupted_day_resumes_and_a_day_without_charges_is_reviewed(spark,
         (first, 2, 1, 1, 0, 300, 300, 1000, 705),
         (second, 1, 0, 0, 1, 0, 300, 1000, 710),
     ]
+
+
+def test_a_day_leaves_one_version_of_each_master_table_and_keeps_odd_rows(spark, tmp_path):
+    columns = "card_id customer_id card_type_id credit_limit current_balance"
+    unnamed, ownerless, twice = (None, 1, 8, 1000, 900), (2, None, 9, None, None), (3, 4, 9, 50, 1)
+    store = FolderStore(spark, tmp_path / "store").refresh(
+        cards=table(spark, CARDS, columns, (1, 1, 7, 1000, 500), unnamed, ownerless, twice, twice),
+        customers=table(spark, CUSTOMERS, "customer_id credit_score", (1, 700), (None, 600)),
+    )
+    # Made up for the test.
+    sale = '{"transaction_id": 1, "card_id": 1, "amount": 300}'
+    messages = table(spark, KEYED_MESSAGES, "seq payload", (1, sale), (2, None))
+    DailyRun(store, str(tmp_path / "daily")).run(date(2025, 4, 1), messages)
+
+    # As in any join, each row of a repeated id meets each of its results.
+    served = [unnamed, (1, 1, 7, 800, 800), ownerless, *[twice] * 4]
+    assert tuples(store.read("cards"), columns) == served
+    assert tuples(store.read("customers"), "customer_id credit_score") == [(None, 600), (1, 675)]
+    for name, schema in {"cards": CARDS, "customers": CUSTOMERS}.items():
+        stored = store.read(name)
+        assert stored.schema == schema
+        assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == 1
