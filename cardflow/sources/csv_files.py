@@ -8,10 +8,13 @@ A task doesn't know whether its block of a file begins inside a field, so it fol
 They soon agree, and from there on the task joins the lines of each record as it reads them. One
 summary row per block then tells which chain was right. Only the lines that are still parts of a
 record, such as those at a block's edges, are shuffled.
+
+Summaries, parts and headers are each found by a filter on stored flags, for which Parquet skips
+the pages in the middle of a block.
 """
 
+import itertools
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +44,8 @@ def read_records(
     """The records of files, as `line_id`, `file_name`, `table_name`, `line` and `unclosed`.
 
     A record whose quote never closes ends with its first line and is marked `unclosed`. The lines
-    after it are records of their own.
+    after it are records of their own. With `multiline`, the further column `at_edge` marks the
+    records that begin or end a block, and so each file's header among them.
 
     Args:
         text: The files as `spark.read.text(..., lineSep="\\n")` gives them.
@@ -63,11 +67,12 @@ def read_records(
         opened = F.count_if("ends_open_outside")
         lines, seen = materialize_observing(_join_within_blocks(lines), "lines", opened=opened)
         has_parts = seen["opened"] > 0
+        edges = lines.where("at_edge")
     else:
-        lines = materialize(lines.withColumn("size", F.lit(1)), "lines")
+        edges = lines = materialize(lines.withColumn("size", F.lit(1)), "lines")
     if numbered or has_parts:
         # Written out, the summaries show their true size, so no line is shuffled to meet them.
-        lines = lookup(lines, materialize(_block_summaries(lines, has_parts), "blocks"), _BLOCK)
+        lines = lookup(lines, materialize(_block_summaries(edges, has_parts), "blocks"), _BLOCK)
     line_id = F.col("read_order") + F.col("shift") if numbered else F.struct("block", "read_order")
     lines = lines.withColumn("line_id", line_id)
     if has_parts:
@@ -77,7 +82,8 @@ def read_records(
 
 def _as_records(lines: DataFrame, unclosed: Column) -> DataFrame:
     trimmed = lines.withColumn("line", F.rtrim("line", F.lit("\r\n")))
-    return trimmed.select(*CSV_LINES.names, unclosed.alias("unclosed"))
+    marks = ["at_edge"] if "at_edge" in lines.columns else []
+    return trimmed.select(*CSV_LINES.names, unclosed.alias("unclosed"), *marks)
 
 
 def _join_within_blocks(lines: DataFrame) -> DataFrame:
@@ -85,12 +91,13 @@ def _join_within_blocks(lines: DataFrame) -> DataFrame:
 
     Each row gets its `size` in lines, and for both `_STARTS` whether it `continues` a field,
     whether it `ends_open`, and its `record`: how many records of several rows the block has begun.
+    The first and the last row of a block are marked `at_edge`.
     The functions are nested, so that executors don't need this package installed.
     """
     line, most_lines = F.col("line"), MAX_RECORD_LINES
     kept = [*_BLOCK, "read_order"]
     states = {f"{name}_{start}": kind for start in _STARTS for name, kind in _STATES.items()}
-    added = {"line": "string", "size": "long", **states}
+    added = {"line": "string", "size": "long", "at_edge": "boolean", **states}
 
     def follow(run: pa.RecordBatch, is_open: bool) -> np.ndarray:
         """Whether a field is open before each line, and after the last."""
@@ -99,7 +106,8 @@ def _join_within_blocks(lines: DataFrame) -> DataFrame:
         last_set = np.maximum.accumulate(np.r_[True, opens == stays] * np.arange(len(flips)))
         return (np.r_[is_open, opens][last_set] + flips - flips[last_set]) % 2 == 1
 
-    def join(run: pa.RecordBatch, before: dict) -> pa.RecordBatch:
+    def join(run: pa.RecordBatch, before: dict, is_last: bool) -> pa.RecordBatch:
+        """The run's rows. Lines behind its last whole record are left for the block's next run."""
         chains = [follow(run, before.get(f"ends_open_{s}", s == "inside")) for s in _STARTS]
         ends = np.flatnonzero(~chains[0] & ~chains[1])
         is_cut = np.ones(len(run) + 1, bool)
@@ -107,24 +115,39 @@ def _join_within_blocks(lines: DataFrame) -> DataFrame:
             sizes = np.diff(ends)
             is_cut[ends[0] : ends[-1]] = np.repeat(sizes > most_lines, sizes)
             is_cut[ends] = True
+            if ends[-1] > 0 and not is_last:
+                is_cut[ends[-1] + 1 :] = False
         cuts = np.flatnonzero(is_cut)
+        at_edge = np.zeros(len(cuts) - 1, bool)
+        at_edge[0] = not before
+        at_edge[-1] |= is_last
         pieces = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), run["line"])
         text = pc.binary_join(pieces, pa.scalar("", run["line"].type))
-        columns = [*run.select(kept).take(cuts[:-1]).columns, text, np.diff(cuts)]
+        columns = [*run.select(kept).take(cuts[:-1]).columns, text, np.diff(cuts), at_edge]
         for start, chain in zip(_STARTS, chains):
             continues, ends_open = chain[cuts[:-1]], chain[cuts[1:]]
             record = before.get(f"record_{start}", 0) + np.cumsum(ends_open & ~continues)
             columns += [continues, ends_open, record]
         return pa.record_batch(columns, names=[*kept, *added])
 
-    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_rows = {}
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The batches, cut wherever a block ends."""
         for batch in batches:
             changes = (pc.run_end_encode(batch[name]).run_ends for name in ("file_name", "block"))
-            for first, end in pairwise([0, *np.union1d(*changes).tolist()]):
-                block = batch["file_name"][first].as_py(), batch["block"][first].as_py()
-                joined = join(batch[first:end], last_rows.get(block, {}))
-                last_rows = {block: {name: joined[name][-1].as_py() for name in states}}
+            for first, end in itertools.pairwise([0, *np.union1d(*changes).tolist()]):
+                yield batch[first:end]
+
+    def block_of(run: pa.RecordBatch) -> tuple[str, int]:
+        return run["file_name"][0].as_py(), run["block"][0].as_py()
+
+    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in itertools.groupby(runs_of(batches), block_of):
+            before, left_over = {}, []
+            for run, following in itertools.pairwise(itertools.chain(runs, [None])):
+                waiting = pa.concat_batches([*left_over, run])
+                joined = join(waiting, before, is_last=following is None)
+                before = {name: joined[name][-1].as_py() for name in states}
+                left_over = [waiting.slice(pc.sum(joined["size"]).as_py())]
                 yield joined
 
     answers = {
@@ -141,8 +164,11 @@ def _block_summaries(lines: DataFrame, has_parts: bool) -> DataFrame:
     With `has_parts`, also whether it `starts_inside` a field, and the `earlier` records of several
     rows in its file. A block leaves the state as it is, flips it, or sets it whatever it was. So
     the state follows from the last block that set it and the number of flips since.
+
+    Of `lines`, only the first and the last row of each block are needed.
     """
-    figures = [F.sum("size").alias("size"), F.min("read_order").alias("start")]
+    first, end = F.min("read_order"), F.max(F.col("read_order") + F.col("size"))
+    figures = [(end - first).alias("size"), first.alias("start")]
     if has_parts:
         closing = (f"{name}_{start}" for name in ("ends_open", "record") for start in _STARTS)
         figures += [F.max_by(name, "read_order").alias(name) for name in closing]
@@ -171,9 +197,15 @@ def _actual(state: str) -> Column:
 
 
 def _with_quote_states(lines: DataFrame) -> DataFrame:
-    """Add whether a row `continues` a field, whether it `ends_open`, and its `record`'s number."""
+    """Add whether a row `continues` a field, whether it `ends_open`, and its `record`'s number.
+
+    A row `may_be_part` of a record if either start makes it one, which the scan alone can test.
+    """
+    outside, inside = (F.col(f"continues_{s}") | F.col(f"ends_open_{s}") for s in _STARTS)
     return lines.select(
         *CSV_LINES.names,
+        "at_edge",
+        (outside | inside).alias("may_be_part"),
         _actual("continues").alias("continues"),
         _actual("ends_open").alias("ends_open"),
         (F.col("earlier") + _actual("record")).alias("record"),
@@ -184,8 +216,8 @@ def _join_parts(lines: DataFrame) -> DataFrame:
     """The records, once the single lines that are still parts of one have been brought together."""
     is_part = F.col("continues") | F.col("ends_open")
     closes = ~F.bool_and("ends_open") & (F.count("*") <= MAX_RECORD_LINES)
-    outcomes = lines.where(is_part).groupBy(*_RECORD).agg(closes.alias("closes"))
-    parts = lookup(lines.where(is_part), outcomes, _RECORD)
+    parts = lines.where(F.col("may_be_part") & is_part)
+    parts = lookup(parts, parts.groupBy(*_RECORD).agg(closes.alias("closes")), _RECORD)
     # Each line of a record that never closes stays alone.
     alone = F.when(~F.col("closes"), F.col("line_id")).alias("alone")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
@@ -193,6 +225,7 @@ def _join_parts(lines: DataFrame) -> DataFrame:
         F.min("line_id").alias("line_id"),
         F.array_join(in_order, "").alias("line"),
         F.bool_or(~F.col("closes") & ~F.col("continues")).alias("unclosed"),
+        F.bool_or("at_edge").alias("at_edge"),
     )
     joined = materialize(_as_records(joined, F.col("unclosed")), "joined-records")
     return _as_records(lines.where(~is_part), unclosed=F.lit(False)).union(joined)

@@ -20,6 +20,12 @@ def written_bytes(spark) -> int:
     return sum(system.getBytesWritten() for system in systems)
 
 
+def read_bytes(spark) -> int:
+    """What the local session has read from files so far."""
+    systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(system.getBytesRead() for system in systems)
+
+
 @pytest.mark.parametrize("every", [1, 15_000], ids=["all have a line break", "few have one"])
 def test_a_load_makes_few_copies_and_shuffles_few_lines(spark, tmp_path, monkeypatch, every):
     grouped_lines = []
@@ -70,3 +76,44 @@ def test_records_are_whole_wherever_blocks_and_batches_end(
     with settings(spark, small):
         found = csv_files.read_records(spark.read.text(str(tmp_path), lineSep="\n"), F.lit("cards"))
     assert tuples(found, "line_id line unclosed") == expected
+
+
+def test_a_load_finds_headers_and_split_records_without_reading_all_lines(spark, tmp_path):
+    rng, store = random.Random(3), FolderStore(spark, tmp_path / "store")
+    rows = [(n, rng.randbytes(100).hex() + ",\nTroy") for n in range(20_000)]
+    source = tmp_path / "transactions.csv"
+    with source.open("w", newline="") as file:
+        csv.writer(file).writerows([("seq", "location"), *rows])
+    small = {
+        "spark.sql.files.maxPartitionBytes": 2_000_000,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 101,
+        "parquet.page.row.count.limit": 200,
+        # The file system doesn't count vectored reads.
+        "parquet.hadoop.vectored.io.enabled": False,
+    }
+    before = read_bytes(spark)
+    with settings(spark, small):
+        load.run_transaction_load(spark, str(source), store)
+    # One pass each over the file, its lines and its typed records.
+    assert 2 < (read_bytes(spark) - before) / source.stat().st_size < 4
+    assert tuples(store.read(load.LOADED_TRANSACTIONS), "seq location") == rows
+
+
+def test_odd_headers_and_rows_load_when_each_line_is_a_batch(spark, tmp_path):
+    files = {
+        "blank_header": "\nseq\n",
+        "broken_header": '"a\nb",seq,location\n,7,"x\ny"\n\n,7,\n,,z',
+        "empty": "",
+        "header_only": "seq,location\n",
+        "open_header": 'seq,"location\n8,w\n',
+    }
+    source, store = tmp_path / "files", FolderStore(spark, tmp_path / "store")
+    source.mkdir()
+    for name, text in files.items():
+        (source / f"{name}.csv").write_text(text)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        load.run_transaction_load(spark, str(source), store)
+    loaded = tuples(store.read(load.LOADED_TRANSACTIONS), "seq location")
+    assert loaded == [(2, None), (7, None), (7, "x\ny"), (8, "w")]
+    rejected = tuples(store.read(load.REJECTED_TRANSACTIONS), "line_id line bad_column")
+    assert rejected == [(9, ",,z", "seq")]
