@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardflow.functions.barriers import computed_once
@@ -114,12 +114,19 @@ def _join_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return joined.drop(*aliases.values())
 
 
-def _sample_cuts(positions: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+def rows_per_slice(spark: SparkSession) -> int:
+    """The intended length of a slice. A key with fewer rows needs no cut."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def _sample_cuts(
+    positions: DataFrame, keys: Sequence[str], slice_rows: int, one_in: int
+) -> DataFrame:
     """Positions that lie about `slice_rows` rows apart within their key."""
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("position"))
-    sample = positions.sample(fraction=stride / slice_rows, seed=0).withColumn("rank", rank)
-    return sample.where(F.col("rank") % stride == 0).drop("rank")
+    sample = positions.sample(fraction=one_in * stride / slice_rows, seed=0)
+    return sample.withColumn("rank", rank).where(F.col("rank") % stride == 0).drop("rank")
 
 
 @dataclass(frozen=True)
@@ -143,19 +150,22 @@ class Timelines:
     tasks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], one_in: int = 1
+    ) -> Self:
         """Find the busy keys and their cuts, in one pass over the key and order columns.
 
         Cuts affect only speed, so `rows` may be any cheap superset of the rows to be processed.
+        They may also be a sample of `one_in` so many, with at least `SAMPLES_PER_SLICE` to a slice.
         """
         spark = rows.sparkSession
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = rows_per_slice(spark)
         positions = rows.select(*keys, F.struct(*order).alias("position"))
         while True:
-            found = _sample_cuts(positions, keys, slice_rows).limit(MAX_CUTS + 1).toArrow()
+            found = _sample_cuts(positions, keys, slice_rows, one_in).limit(MAX_CUTS + 1).toArrow()
             if found.num_rows <= MAX_CUTS:
                 break
-            slice_rows = max(2 * slice_rows, 2 * positions.count() // MAX_CUTS)
+            slice_rows = max(2 * slice_rows, 2 * one_in * positions.count() // MAX_CUTS)
         if not found.num_rows:
             return cls(tuple(keys), tuple(order))
         in_order = F.sort_array(F.collect_list("position")).alias(_CUTS)

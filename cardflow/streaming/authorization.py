@@ -7,6 +7,7 @@ ledger rows that explain them.
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardflow.operators.authorization import (
     CARD_TERMS,
     LEDGER_COLUMNS,
+    arrival_order,
     authorize,
     authorize_as_of,
     card_terms,
@@ -23,13 +25,14 @@ from cardflow.operators.authorization import (
 )
 from cardflow.operators.messages import decode, unusable, usable
 from cardflow.operators.settlement import POSTED
+from cardflow.operators.timelines import SAMPLES_PER_SLICE, Timelines, rows_per_slice
 from cardflow.plans.authorize import LEDGER
 from cardflow.plans.posting_log import LAST_POSTINGS
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.session import observed, run_together
 from cardflow.sources.scratch import materialize, materialize_observing
 from cardflow.sources.store import Store, TableSource, Transaction
-from cardflow.streaming.sink import BatchStep, Sink
+from cardflow.streaming.sink import Sink
 
 BALANCES = "pending_balances"
 QUARANTINE = "rejected_messages"
@@ -58,7 +61,13 @@ def start_authorization(
             tables must be in the sink's store. The ledger rows are then marked as `posted`, so
             that settlement reviews scores and limits without adding their amounts again.
     """
-    return sink.start(transactions, _authorization_step(masters, sink, policy, live))
+    authorize_batch = _authorization_step(masters, sink, policy, live)
+
+    def step(batch: DataFrame, changes: Transaction) -> None:
+        card_ids, timelines = _card_ids_and_order(batch)
+        authorize_batch(batch, changes, card_ids, timelines)
+
+    return sink.start(transactions, step)
 
 
 def start_consumer(
@@ -103,14 +112,36 @@ def terms_of(cards: DataFrame, masters: TableSource) -> DataFrame:
     return card_terms(cards, masters.read_named_in("customers", cards, "customer_id"))
 
 
+def _card_ids_and_order(batch: DataFrame) -> tuple[DataFrame, Timelines]:
+    """All of a micro-batch's card ids, some repeated, and its `arrival_order`, from one pass.
+
+    Spark can't prune the columns of a micro-batch, so every pass reads the source in full. Here
+    the rows are counted by card, and a few keep their `seq` to show where to cut a busy card.
+    """
+    slice_rows = rows_per_slice(batch.sparkSession)
+    one_in = max(1, slice_rows // SAMPLES_PER_SLICE)
+    # Unlike a random draw, a hash puts a row into the same group when a task is run again.
+    drawn = F.when(F.xxhash64("card_id", "seq") % one_in == 0, F.col("seq"))
+    counts = batch.groupBy("card_id", drawn.alias("seq")).count()
+    counts, seen = materialize_observing(counts, "card-counts", most=F.max("count"))
+    may_be_busy = (seen["most"] or 0) + SAMPLES_PER_SLICE >= slice_rows
+    sample = counts.where(F.col("seq").isNotNull()) if may_be_busy else counts.limit(0)
+    return counts.select("card_id"), arrival_order(sample, one_in)
+
+
 def _authorization_step(
     masters: TableSource, sink: Sink, policy: Policy, live: bool, dated_limits: str | None = None
-) -> BatchStep:
+) -> Callable[..., None]:
     if live and masters is not sink.store:
         raise ValueError("live balances need the master tables and the ledger in the same store")
 
-    def authorize_batch(batch: DataFrame, changes: Transaction) -> None:
-        used = cards_used_by(batch, masters)
+    def authorize_batch(
+        batch: DataFrame,
+        changes: Transaction,
+        card_ids: DataFrame | None = None,
+        timelines: Timelines | None = None,
+    ) -> None:
+        used = cards_used_by(batch if card_ids is None else card_ids, masters)
         terms = terms_of(used, masters)
         if not live and sink.store.has(BALANCES):
             terms = _with_carried_balances(terms, used, masters, sink.store)
@@ -118,7 +149,7 @@ def _authorization_step(
             limits = masters.read_named_in(dated_limits, used, "card_id")
             judged = authorize_as_of(batch, terms, limits, policy, time="received_at")
         else:
-            judged = authorize(batch, terms, policy)
+            judged = authorize(batch, terms, policy, timelines)
         closing = closing_balances(_append_verdicts(judged, live, changes))
         if live:
             card_columns = masters.read("cards").columns
